@@ -1,8 +1,8 @@
 """Plain SQL definitions of the jobs whose results can be stated exactly.
 
 Each area keeps them in its ``sql`` folder, in DuckDB's dialect, one file per job. They say what a job
-returns in the most direct way, whatever that costs, and the tests hold the Spark code to them. A file
-whose name starts with an underscore is a shared part, which others include as ``{{name}}``.
+returns in the most direct way, whatever that costs, and the tests hold the Spark code to them.
+``{{name}}`` includes another file as a subquery. Files that start with an underscore are only such parts.
 """
 
 import re
@@ -11,9 +11,10 @@ from pathlib import Path
 
 def load_all() -> dict[str, str]:
     """Each job's complete query, by job name."""
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    texts = {path.stem.lstrip("_"): path.read_text(encoding="utf-8") for path in paths}
 
     def expand(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{expand('_' + part[1])})", texts[name])
+        return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{expand(part[1])})", texts[name])
 
-    return {name: expand(name) for name in sorted(texts) if not name.startswith("_")}
+    return {path.stem: expand(path.stem) for path in paths if not path.stem.startswith("_")}

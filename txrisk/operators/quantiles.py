@@ -19,7 +19,8 @@ from txrisk.operators.wide import melt
 _DIVISIONS = 4_096
 
 # 128 buckets per factor of e up to the range of a 64-bit integer; infinities get buckets of their own.
-_LOG_BUCKET = "int(signum(value) * 128 * if(abs(value) = double('inf'), 45, least(log1p(abs(double(value))), 44)))"
+_MAGNITUDE = "abs(double(value))"
+_LOG_BUCKET = f"int(signum(value) * 128 * if({_MAGNITUDE} = double('inf'), 45, least(log1p({_MAGNITUDE}), 44)))"
 
 
 class _Bucket(NamedTuple):

@@ -15,7 +15,7 @@ from txrisk.session import run_together
 from txrisk.sources.schemas import CSV_LINES, IDENTITY, KEY, TRANSACTIONS
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog
+from txrisk.streaming.runner import BatchLog, within_range_of
 
 _KINDS = (TRANSACTION_FILES, IDENTITY_FILES)
 _DERIVED = ", ".join([*(f"{name} int" for name in CALENDAR_COLUMNS), "has_identity boolean"])
@@ -33,7 +33,7 @@ def last_lines(lines: DataFrame) -> DataFrame:
 
 
 class DeliveryWriter:
-    """Upserts the updated groups of ``last_lines`` into ``delivered_transactions`` and ``delivery_quarantine``."""
+    """Upserts the updated groups of ``last_lines`` into ``delivered_transactions``; logs ``delivery_quarantine``."""
 
     def __init__(self, output: Folder):
         self._spark = output.spark
@@ -54,8 +54,10 @@ class DeliveryWriter:
             )
         )
         lines = updates.selectExpr("status", "coalesce(transaction, identity) AS line").select("status", "line.*")
+        bad = deliveries.rejected(lines)
+        known = within_range_of(self.quarantine.read(before=batch_no), bad, "delivered_at")
         run_together(
             self._spark,
             partial(self.transactions.append, batch_no, with_calendar(rows)),
-            partial(self.quarantine.append, batch_no, deliveries.rejected(lines)),
+            partial(self.quarantine.append, batch_no, bad.join(known, ["file_name", "line_no"], "left_anti")),
         )

@@ -65,12 +65,13 @@ class BatchLog:
     """
 
     def __init__(self, output: Folder, name: str, schema: StructType | str):
+        self.name = name
         self._folder = output.child(name)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        name = self._name(batch_no)
+        name = self._batch_name(batch_no)
         if not self._folder.versions(name):
             self._folder.write(name, rows.selectExpr(*self._schema.names, f"{batch_no}L AS batch_no"))
         return self._scan(self._folder.versions(name)).drop("batch_no")
@@ -79,7 +80,7 @@ class BatchLog:
         """The rows of all batches, or of those before one."""
         versions = self._folder.versions("batch-*")
         if before is not None:
-            versions = [path for path in versions if posixpath.basename(posixpath.dirname(path)) < self._name(before)]
+            versions = [path for path in versions if posixpath.basename(posixpath.dirname(path)) < self._batch_name(before)]
         return self._scan(versions).drop("batch_no")
 
     def current(self, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +93,7 @@ class BatchLog:
         return self._folder.spark.read.schema(StructType([*self._schema]).add("batch_no", "long")).parquet(*versions)
 
     @staticmethod
-    def _name(batch_no: int) -> str:
+    def _batch_name(batch_no: int) -> str:
         return f"batch-{batch_no:012d}"
 
 
