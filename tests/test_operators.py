@@ -90,7 +90,7 @@ def test_sums_before_in_two_orders(spark, rng):
 
 def exact_correlation(x: np.ndarray, y: np.ndarray) -> tuple[int, float | None]:
     both = ~np.isnan(x) & ~np.isnan(y)
-    dx, dy = (np.array([Fraction(value) for value in side[both]]) for side in (x, y))
+    dx, dy = (np.array([Fraction(value) for value in side[both].tolist()]) for side in (x, y))
     if len(set(dx)) < 2 or len(set(dy)) < 2:
         return both.sum(), None
     dx, dy = dx - dx.sum() / len(dx), dy - dy.sum() / len(dy)
@@ -102,6 +102,7 @@ def test_correlations_survive_large_offsets_and_constant_overlaps(spark, rng):
     columns = {
         "signal": signal,
         "shifted": 1e15 + signal + rng.integers(0, 30, 400),
+        "large_id": 2**62 + np.arange(400),
         "sparse": np.where(half, rng.normal(size=400) + signal, np.nan),
         "disjoint": np.where(half, np.nan, signal),
         "constant_on_half": np.where(half, 0.1, rng.normal(size=400)),

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.evaluation.scores import sum_tallies
+from txrisk.operators.joins import salted_join
 from txrisk.operators.ordering import running_totals
+from txrisk.sources.schemas import KEY
 from txrisk.sources.scratch import checkpoint
 
 # Bins are even in log-odds, which keeps them fine near 0 and 1, where scores crowd. There are at most 10,241.
@@ -130,5 +132,6 @@ def ranking_bounds(tallies: DataFrame, by: Sequence[str], max_width: float) -> D
     unsettled = bounds.where(too_wide).select(*by)
     if unsettled.isEmpty():
         return bounds
-    exact = ranking_metrics(curve_points(sum_tallies(tallies, by).join(unsettled, list(by), "left_semi"), by), by)
-    return bounds.where(~too_wide).union(exact.select(*by, "n_scored", "n_fraud", "pr_auc", "pr_auc", "roc_auc", "roc_auc"))
+    exact = ranking_metrics(curve_points(salted_join(tallies, unsettled, by, scatter_by=KEY), by), by)
+    as_bounds = exact.select(*by, "n_scored", "n_fraud", "pr_auc", "pr_auc", "roc_auc", "roc_auc")
+    return bounds.where(~too_wide).union(as_bounds)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.explain import attributions, local
-from txrisk.functions.decisions import BLOCKED, FLAGGED, LEGITIMATE
+from txrisk.functions.decisions import BLOCKED, FLAGGED
 from txrisk.models import scoring
 from txrisk.models.model import Model
 from txrisk.models.store import FULL, LINEAR, SURROGATE, load_model
@@ -72,16 +72,13 @@ def review_queue_reasons(
 ) -> DataFrame:
     """Give every flagged or blocked transaction its twelve main reasons. Writes ``review_queue`` and ``declines``."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
-    suspicious = model.score_inputs(rows).where(F.col("decision") != LEGITIMATE)
+    suspicious = model.score_inputs(rows).where(F.col("score") >= min(model.f2_threshold, model.hard_block_threshold))
     main = attributions.strongest("phi", attributions.N_REASONS)
     reasons = attributions.by_feature(attributions.attribute(suspicious, model, rows), model, main)
     reasons = checkpoint(reasons.select(KEY, "place", "score", "decision", "feature", "input_value", "phi"))
     routes = {"review_queue": FLAGGED, "declines": BLOCKED}
-    queue, declines = (
-        output_folder(spark, output_dir)
-        .write_all({table: reasons.where(F.col("decision") == decision) for table, decision in routes.items()})
-        .values()
-    )
+    tables = {table: reasons.where(F.col("decision") == decision) for table, decision in routes.items()}
+    queue, declines = output_folder(spark, output_dir).write_all(tables)
     return queue.union(declines)
 
 

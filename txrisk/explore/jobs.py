@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.explore import amounts, columns, fraud_rates
 from txrisk.explore.report import write_report
-from txrisk.ingest.snapshot import load_snapshot
-from txrisk.operators.wide import count_missing
+from txrisk.ingest.snapshot import load_snapshot, missing_in_snapshot
 from txrisk.sources.tables import output_folder, read_transactions
 
 
@@ -51,7 +50,7 @@ def category_fraud_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_missing_columns(spark: SparkSession, input_dir: str, count: int = columns.TOP_MISSING) -> DataFrame:
     """List the snapshot columns with most missing values, with their column family."""
-    return columns.most_missing(spark, *count_missing(load_snapshot(spark, input_dir)), count)
+    return columns.most_missing(spark, *missing_in_snapshot(spark, input_dir), count)
 
 
 def approx_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def fit_preprocessor(
 
 def encode_categories(spark: SparkSession, input_dir: str, training_ends: datetime.date = TRAINING_ENDS) -> DataFrame:
     """Fill and number every transaction's text features by the training rows; unseen values get -1."""
-    snapshot = load_snapshot(spark, input_dir)
+    snapshot = load_snapshot(spark, input_dir, text_only=True)
     texts = snapshot.select(KEY, TIME, *feature_columns(snapshot)[1])
     fitted = Preprocessor.fit(texts.where(splits.before(training_ends)))
     if not fitted.features:

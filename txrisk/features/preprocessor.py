@@ -137,7 +137,7 @@ class Preprocessor:
 
     def save(self, folder: Folder) -> None:
         with folder.new_version("preprocessor") as path:
-            small_frame(folder.spark, self.to_rows(), FEATURE_SCHEMA).coalesce(1).write.parquet(f"{path}/features.parquet")
+            small_frame(folder.spark, self.to_rows(), FEATURE_SCHEMA).write.parquet(f"{path}/features.parquet")
             if self.codes is not None:
                 self.codes.write.parquet(f"{path}/categories.parquet")
 

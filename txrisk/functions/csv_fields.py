@@ -61,8 +61,7 @@ def has_valid_numbers(plain_line: Column, schema: StructType) -> Column:
 def typed_fields_sql(fields: str, schema: StructType) -> list[str]:
     """One named, typed column per element of an array of fields; empty fields are null."""
     return [
-        f"nullif({fields}[{place}], '') AS {quoted(field.name)}"
-        if isinstance(field.dataType, StringType)
-        else f"try_cast({fields}[{place}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        f"try_cast(if({fields}[{place}] = '', NULL, {fields}[{place}]) AS {field.dataType.simpleString()})"
+        f" AS {quoted(field.name)}"
         for place, field in enumerate(schema)
     ]

@@ -9,14 +9,18 @@ from pyspark.sql.types import IntegralType, StructType
 
 from txrisk.functions import csv_fields
 from txrisk.ingest.checks import FULL_EXTRACT, REQUIRED_COLUMNS, Bounds
+from txrisk.operators.joins import broadcast_if_small
 from txrisk.sources import schemas
 from txrisk.sources.schemas import KEY, LABEL, TIME
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 # Of two lines for one transaction, the later in this order wins.
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
+_BYTES_PER_ID = 16
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -73,9 +77,9 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") != OK).select(*DELIVERY_ORDER, "status", "line_text")
 
 
-def typed_rows(lines: DataFrame, schema: StructType, keep: Sequence[str] = (), text: str = "line_text") -> DataFrame:
+def typed_rows(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns of accepted lines, followed by all their fields as typed columns."""
-    split = _computed_once(lines, "_fields", csv_fields.split_fields(F.col(text)))
+    split = _computed_once(lines, "_fields", csv_fields.split_fields(F.col("line_text")))
     return split.selectExpr(*keep, *csv_fields.typed_fields_sql("_fields", schema))
 
 
@@ -112,7 +116,22 @@ def check_files(lines: DataFrame, bounds: Bounds = FULL_EXTRACT) -> DataFrame:
     return files.withColumn("passed", passed.eqNullSafe(True))
 
 
+def last_changes(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each transaction's last good line, with the ``action`` that it means for the stored table."""
+    return (
+        accepted(classified)
+        .groupBy(KEY)
+        .agg(last_line().alias("line"))
+        .join(stored.select(KEY, F.lit(UPDATED).alias("action")), KEY, "left")
+        .select(KEY, F.coalesce("action", F.lit(INSERTED)).alias("action"), "line.*")
+    )
+
+
 def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows without a change, and the changed and new rows. ``changes`` has one line per id."""
-    kept = stored.join(changes.select(KEY), KEY, "left_anti")
+    """The stored rows without a change, and the changed and new rows.
+
+    Only corrected ids are matched, not new ones. They are usually few, and then no stored row is shuffled.
+    """
+    corrected = changes.where(F.col("action") == UPDATED).select(KEY)
+    kept = stored.join(broadcast_if_small(corrected, corrected.count() * _BYTES_PER_ID), KEY, "left_anti")
     return kept.unionByName(typed_rows(changes, schemas.TRANSACTIONS))

@@ -7,7 +7,6 @@ from txrisk.functions.missing import count_filled, present
 from txrisk.functions.sql import balanced_sum
 from txrisk.functions.times import CALENDAR_COLUMNS
 from txrisk.ingest import checks, deliveries, identity, labels, snapshot
-from txrisk.operators.joins import salted_join
 from txrisk.sources.schemas import AMOUNT, KEY, LABEL, TIME
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder, output_folder, read_table, read_transactions, small_frame
@@ -99,15 +98,11 @@ def _parse_files(
     lines = read_table(spark, input_dir, "csv_lines").distinct()
     classified = checkpoint(deliveries.classify(lines, kind))
     origin = ["file_name", "line_no"]
-    rows, quarantine = (
-        output_folder(spark, output_dir)
-        .write_all(
-            {
-                f"{kind.name}_rows": deliveries.typed_rows(deliveries.accepted(classified), kind.schema, origin),
-                f"{kind.name}_quarantine": deliveries.rejected(classified),
-            }
-        )
-        .values()
+    rows, quarantine = output_folder(spark, output_dir).write_all(
+        {
+            f"{kind.name}_rows": deliveries.typed_rows(deliveries.accepted(classified), kind.schema, origin),
+            f"{kind.name}_quarantine": deliveries.rejected(classified),
+        }
     )
     n_filled = count_filled(rows.dtypes[len(origin) :]).alias("n_filled")
     good = rows.select(*origin, F.lit(deliveries.OK).alias("status"), *shown, n_filled, *totals)
@@ -128,22 +123,19 @@ def upsert_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     output = output_folder(spark, output_dir)
     stored = read_transactions(spark, output.path if output.has("card_transactions") else input_dir)
-    classified = checkpoint(deliveries.classify(read_table(spark, input_dir, "csv_lines"), deliveries.TRANSACTION_FILES))
-    last_lines = (
-        deliveries.accepted(classified)
-        .groupBy(KEY)
-        .agg(deliveries.last_line().alias("line"))
-        .join(stored.select(KEY, F.lit("updated").alias("action")), KEY, "left")
-        .select(KEY, F.coalesce("action", F.lit("inserted")).alias("action"), "line.*")
-    )
+    lines = read_table(spark, input_dir, "csv_lines")
+    classified = checkpoint(deliveries.classify(lines, deliveries.TRANSACTION_FILES))
     changes, _ = output.write_all(
-        {"transaction_changes": last_lines, "transaction_quarantine": deliveries.rejected(classified).distinct()}
-    ).values()
+        {
+            "transaction_changes": deliveries.last_changes(classified, stored),
+            "transaction_quarantine": deliveries.rejected(classified).distinct(),
+        }
+    )
     merged = output.write("card_transactions", deliveries.merge(stored, changes))
     return (
         merged.select(KEY, LABEL, TIME, present(AMOUNT).alias(AMOUNT), count_filled(merged.dtypes).alias("n_filled"))
         .join(changes.select(KEY, "action", "file_name"), KEY, "left")
-        .fillna({"action": "kept"})
+        .fillna({"action": deliveries.KEPT})
     )
 
 
@@ -153,7 +145,7 @@ def upsert_confirmed_labels(spark: SparkSession, input_dir: str, output_dir: str
     Writes and returns ``labels``. Reports on unknown transactions go to ``orphan_reports``.
     """
     transactions, reports = read_transactions(spark, input_dir), read_table(spark, input_dir, "label_reports")
-    known = transactions.select(KEY, F.lit(True).alias("known"))
-    orphans = salted_join(reports, known, [KEY], "report_id", "left").where("known IS NULL").select(*reports.columns)
-    tables = {"labels": labels.confirmed_labels(transactions, reports), "orphan_reports": orphans.distinct()}
-    return output_folder(spark, output_dir).write_all(tables)["labels"]
+    confirmed, _ = output_folder(spark, output_dir).write_all(
+        {"labels": labels.confirmed_labels(transactions, reports), "orphan_reports": labels.orphans(transactions, reports)}
+    )
+    return confirmed

@@ -43,7 +43,7 @@ def is_sparse(n_missing: int, n_rows: int, max_missing_pct: float = MAX_MISSING_
 
 def _missing_after_join(transactions: DataFrame, identity: DataFrame) -> Mapping[str, int]:
     """Missing counts of the identity columns. Of the wide transaction table only the ids are joined."""
-    return count_missing(transactions.select(KEY).join(nan_as_null(identity).distinct(), KEY, "left").drop(KEY))[1]
+    return count_missing(transactions.select(KEY).join(nan_as_null(identity).distinct(), KEY, "left"))[1]
 
 
 def audit(transactions: DataFrame, identity: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
@@ -68,23 +68,28 @@ def audit(transactions: DataFrame, identity: DataFrame, max_missing_pct: float =
     )
 
 
+def _kept_columns(
+    transactions: DataFrame, identity: DataFrame, max_missing_pct: float = MAX_MISSING_PCT
+) -> tuple[int, dict[str, int]]:
+    """The number of transactions, and the missing counts of the raw columns that the snapshot keeps."""
+    (n_rows, n_missing), n_records = run_together(
+        transactions.sparkSession, lambda: count_missing(transactions), identity.count
+    )
+    if not is_sparse(n_rows - n_records, n_rows, max_missing_pct):
+        n_missing |= _missing_after_join(transactions, identity)
+    return n_rows, {name: count for name, count in n_missing.items() if not is_sparse(count, n_rows, max_missing_pct)}
+
+
 def build_snapshot(transactions: DataFrame, identity: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
-    """The snapshot as a view that can be scanned cheaply, column by column.
+    """The snapshot as a view of the extracts.
 
     Columns are audited before the join and dropped ones never enter it. When few transactions have
     identity records, no identity column survives and the wide table is not shuffled at all.
     """
-    (n_rows, own), n_records = run_together(
-        transactions.sparkSession, lambda: count_missing(transactions), identity.count
-    )
-
-    def kept(n_missing: Mapping[str, int]) -> list[str]:
-        return [name for name, count in n_missing.items() if not is_sparse(count, n_rows, max_missing_pct)]
-
-    snapshot = nan_as_null(transactions, kept(own))
-    too_few_records = is_sparse(n_rows - n_records, n_rows, max_missing_pct)
-    if signals := [] if too_few_records else kept(_missing_after_join(transactions, identity)):
-        snapshot = stage(snapshot.join(nan_as_null(identity, [KEY, *signals]).distinct(), KEY, "left"))
+    _, kept = _kept_columns(transactions, identity, max_missing_pct)
+    snapshot = nan_as_null(transactions, [name for name in transactions.columns if name in kept])
+    if signals := [name for name in identity.columns if name in kept and name != KEY]:
+        snapshot = snapshot.join(nan_as_null(identity, [KEY, *signals]).distinct(), KEY, "left")
     return with_calendar(snapshot)
 
 
@@ -124,11 +129,30 @@ def write_snapshot(
     return written
 
 
-def load_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The snapshot written to a folder or, in a folder of raw extracts, the one that they give."""
+def load_snapshot(spark: SparkSession, input_dir: str, text_only: bool = False) -> DataFrame:
+    """The snapshot written to a folder or, in a folder of raw extracts, the one that they give.
+
+    With ``text_only``, the numeric features of raw extracts are left out instead of being audited.
+    """
     folder = Folder(spark, input_dir)
     if folder.has(SNAPSHOT):
         return folder.read(SNAPSHOT)
+    transactions, identity = (
+        table.drop(*feature_columns(table)[0]) if text_only else table for table in _raw_extracts(folder)
+    )
+    snapshot = build_snapshot(transactions, identity)
+    # Jobs scan the snapshot many times, a few columns each, and should not repeat a join for that.
+    is_joined = not set(snapshot.columns) <= {*transactions.columns, *CALENDAR_COLUMNS}
+    return stage(snapshot) if is_joined else snapshot
+
+
+def missing_in_snapshot(spark: SparkSession, input_dir: str) -> tuple[int, dict[str, int]]:
+    """The snapshot's row count and missing counts. Raw extracts are scanned once, for audit and counts alike."""
+    folder = Folder(spark, input_dir)
+    return count_missing(folder.read(SNAPSHOT)) if folder.has(SNAPSHOT) else _kept_columns(*_raw_extracts(folder))
+
+
+def _raw_extracts(folder: Folder) -> tuple[DataFrame, DataFrame]:
     if not folder.has("card_transactions"):
         raise MissingInputError(f"no snapshot and no raw extracts in {folder.path}: run ingest_snapshot first")
-    return build_snapshot(folder.read("card_transactions"), folder.read("tx_identity"))
+    return folder.read("card_transactions"), folder.read("tx_identity")

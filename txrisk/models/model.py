@@ -45,8 +45,8 @@ class Model:
         """
         margin, trees = F.lit(self.base_margin), self.trees
         if any(self.weights):
-            terms = f"zip_with({inputs}, {sql.array(map(sql.number, self.weights))}, (input, weight) -> input * weight)"
-            margin += F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+            terms = [f"{sql.number(weight)} * {inputs}[{number}]" for number, weight in enumerate(self.weights)]
+            margin += F.expr(sql.balanced_sum(terms))
         if trees:
 
             @F.arrow_udf("double")

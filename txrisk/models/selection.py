@@ -101,7 +101,7 @@ def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budg
         "roc_curves": curves.roc_curve(points, [MODEL]),
         "pr_curves": curves.pr_curve(points, [MODEL]),
     }
-    comparison = output.write_all(tables)["model_metrics"]
+    comparison, *_ = output.write_all(tables)
     _record_choice(models, {card[MODEL]: card for card in comparison.collect()}, points, output)
     return comparison
 

@@ -42,7 +42,7 @@ def save_models(output: Folder, models: Sequence[Model]) -> str:
         "model_features": [row for model in models for row in _feature_rows(model)],
         "model_nodes": [row for model in models for row in _node_rows(model)],
     }
-    tables = {name: small_frame(output.spark, rows[name], schema).coalesce(1) for name, schema in _SCHEMAS.items()}
+    tables = {name: small_frame(output.spark, rows[name], schema) for name, schema in _SCHEMAS.items()}
     if coded := [model for model in models if model.preprocessor.codes is not None]:
         tables["model_categories"] = union_all(m.preprocessor.codes.withColumn("model_name", F.lit(m.name)) for m in coded)
     with output.new_version(MODELS) as path:

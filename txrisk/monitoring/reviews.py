@@ -25,7 +25,7 @@ def with_first_verdict(queue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each distinct queue entry with its earliest verdict that is not older than its score, if any."""
     queue = queue.distinct()
     first = (
-        salted_join(reviews, queue, [KEY], scatter_by="report_id")
+        salted_join(reviews.distinct(), queue, [KEY], scatter_by="report_id")
         .where("reported_at >= scored_at")
         .groupBy(KEY)
         .agg(F.min(F.struct("reported_at", "report_id", LABEL)).alias("verdict"))
@@ -37,7 +37,7 @@ def service_level(queue: DataFrame, reviews: DataFrame, policy: Policy) -> DataF
     """Per day of scoring: entries decided in time, late or not at all, confirmed frauds and the mean wait."""
     wait = seconds_between(F.col("scored_at"), F.col("reported_at"))
     return (
-        with_first_verdict(queue, reviews.distinct())
+        with_first_verdict(queue, reviews)
         .groupBy(F.to_date("scored_at").alias("queue_date"))
         .agg(
             F.count("*").alias("n_queued"),

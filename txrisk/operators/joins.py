@@ -49,6 +49,11 @@ def salted_join(
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame, table_bytes: int) -> DataFrame:
+    """The table, marked for broadcast if its known size allows."""
+    return F.broadcast(table) if table_bytes <= BROADCAST_BYTES.of(table.sparkSession) else table
+
+
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], scatter_by: str, table_bytes: int) -> DataFrame:
     """Left join with a table of known size: broadcast if it is small enough, salted if not."""
     if table_bytes <= BROADCAST_BYTES.of(facts.sparkSession):

@@ -81,10 +81,9 @@ class Folder:
             frame.write.parquet(version)
         return self.spark.read.schema(frame.schema).parquet(version)
 
-    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables concurrently."""
-        writes = (partial(self.write, name, frame) for name, frame in frames.items())
-        return dict(zip(frames, run_together(self.spark, *writes)))
+    def write_all(self, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables concurrently and return them in order."""
+        return run_together(self.spark, *(partial(self.write, name, frame) for name, frame in frames.items()))
 
     def write_json(self, name: str, document: Any) -> None:
         with self.new_version(name) as version:
@@ -112,7 +111,8 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A frame of rows already in memory, such as one per column or per trial. Reading it runs no Python task."""
+    """A one-partition frame of rows already in memory, such as one per column or per trial."""
     fields = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(fields)
-    return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names=fields.names), fields)
+    table = pa.table([pa.array(column) for column in columns], names=fields.names)
+    return spark.createDataFrame(table, fields).coalesce(1)

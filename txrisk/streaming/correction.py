@@ -61,7 +61,7 @@ class OnlineBooster:
                 step = F.when(F.col("inputs")[stump.feature_no] < stump.split_at, stump.left_value).otherwise(stump.right_value)
                 rows = rows.withColumn("margin", F.col("margin") + step)
                 stumps.append(stump)
-        self._stumps.append(batch_no, small_frame(self._spark, stumps, _STUMPS).coalesce(1))
+        self._stumps.append(batch_no, small_frame(self._spark, stumps, _STUMPS))
 
     def _training_rows(self, verdicts: DataFrame, model: Model) -> DataFrame:
         """The transactions with a verdict, and the unchallenged legitimate ones of the same period.
