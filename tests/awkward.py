@@ -80,7 +80,8 @@ def transactions(rng: random.Random) -> list[dict]:
             row.update({f"c{number}": float(key // 15) for number in range(3, 15)}, product_cd="C")
         row["v4"] = -2 * row["c1"] + rng.random()
         if key % 3 == 0:
-            row.update(card1=BUSY_CARD, transaction_dt=8_640_000 + rng.choice([0, 0, 0, -1, 300, 301, 3600, 3601, 86_400, 86_401]))
+            offset = rng.choice([0, 0, 0, -1, 300, 301, 3600, 3601, 86_400, 86_401])
+            row.update(card1=BUSY_CARD, transaction_dt=8_640_000 + offset)
         elif key % 3 == 1:
             row.update(card1=1_000 + key // 6 * 37 % 50, p_emaildomain=f"chain{(key + 3) // 6}.example")
         rows.append(row)
@@ -96,7 +97,7 @@ def identity(rng: random.Random) -> list[dict]:
             "id_02": rng.choice([None, _NAN, 3.0]),
             "id_31": rng.choice([None, None, "", "b"]),
             "device_type": rng.choice(["desktop", "mobile"]),
-            "device_info": rng.choice([None, None, None, "Common OS", "Common OS", f"phone {key % 150}", "chain3.example"]),
+            "device_info": rng.choice([*[None] * 3, *["Common OS"] * 2, f"phone {key % 150}", "chain3.example"]),
         }
         for key in range(40, N_TRANSACTIONS + 20)
     ]
@@ -120,7 +121,8 @@ def identity_line(key: object, **fields: object) -> str:
 
 def csv_lines(rng: random.Random) -> list[dict]:
     numbers = ["1e3", "-.5", "+2.", '"7"', '""', " 1", "1 ", "NaN", "inf", "0x1F", "1d", "1e", ".", '"1,5"', "١"]
-    texts = ['"a,b"', '"say ""hi"""', 'mid"quote', '"a"b', " pad ", '""', '"' + "é," * 4000 + '"', '"open, to the end', '"']
+    long_text = '"' + "é," * 4000 + '"'
+    texts = ['"a,b"', '"say ""hi"""', 'mid"quote', '"a"b', " pad ", '""', long_text, '"open, to the end', '"']
     broken = [
         *("", ",", transaction_line(900) + ",", transaction_line(901)[:200], transaction_line("")),
         *(transaction_line("9" * 20), transaction_line(902, card1="9" * 20), transaction_line(903, card1="1.5")),
@@ -130,15 +132,18 @@ def csv_lines(rng: random.Random) -> list[dict]:
         *(transaction_line(940 + n, p_emaildomain=text) for n, text in enumerate(texts)),
     ]
     header = ",".join(schemas.TRANSACTIONS.names)
+    corrections = [transaction_line(n % 3 + 904, transaction_amt=n) for n in range(40)]
+    delivered_early = [transaction_line(281, transaction_amt=1), transaction_line(5, transaction_amt="")]
+    odd_signals = [identity_line(270 + 2 * n, id_02=number) for n, number in enumerate(numbers)]
     files = {
         ("transaction_1.csv", 0): [header, *(transaction_line(280 + n, is_fraud=int(n == 0)) for n in range(30))],
         ("transaction_2.csv", 1): [header, *broken],
-        ("transaction_10.csv", 1): [header.upper(), *(transaction_line(n % 3 + 904, transaction_amt=n) for n in range(40))],
-        ("transaction_3.csv", -1): [None, transaction_line(281, transaction_amt=1), transaction_line(5, transaction_amt="")],
+        ("transaction_10.csv", 1): [header.upper(), *corrections],
+        ("transaction_3.csv", -1): [None, *delivered_early],
         ("transaction_4.csv", 2): [header],
         ("transactions.csv", 2): [header, transaction_line(6)],
         ("identity_1.csv", -2): ["", *(identity_line(280 + n, device_info=text) for n, text in enumerate(texts))],
-        ("identity_2.csv", 3): ["", identity_line(""), *(identity_line(270 + 2 * n, id_02=v) for n, v in enumerate(numbers))],
+        ("identity_2.csv", 3): ["", identity_line(""), *odd_signals],
     }
     rows = [
         {"file_name": name, "line_no": line_no, "delivered_at": CLOCK_CHANGE + days * _DAY, "line_text": text}

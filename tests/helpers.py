@@ -80,4 +80,5 @@ def nearest_by_brute_force(queries: pd.Series, candidates: pd.Series, k: int = 5
         distances = np.linalg.norm(matrix - vector, axis=1)
         nearest = [place for place in np.lexsort((ids, distances.round(9)))[: k + 1] if ids[place] != own_id][:k]
         rows += [(own_id, number, ids[place], distances[place]) for number, place in enumerate(nearest, 1)]
-    return pd.DataFrame(rows, columns=["id", "neighbour_no", "neighbour_id", "distance"]).astype({"neighbour_no": "int32"})
+    neighbours = pd.DataFrame(rows, columns=["id", "neighbour_no", "neighbour_id", "distance"])
+    return neighbours.astype({"neighbour_no": "int32"})

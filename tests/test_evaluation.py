@@ -1,9 +1,11 @@
+import numpy as np
 import pytest
 
-from tests.helpers import defined_result
+from tests.helpers import defined_result, read_pandas, to_pandas
 from txrisk.evaluation import curves, jobs
 from txrisk.evaluation.scores import as_tallies
-from txrisk.sources.tables import Folder, small_frame
+from txrisk.features.splits import fold_number
+from txrisk.sources.tables import Folder, read_transactions, small_frame
 
 
 def test_average_precision_is_not_interpolated(spark):
@@ -30,3 +32,25 @@ def test_bounds_hold_the_exact_metrics(spark, request, tables, max_width):
 def test_model_card_describes_the_best_model(spark, small_dir, tmp_path):
     best = jobs.model_report(spark, small_dir, str(tmp_path)).where("is_best").drop("is_best").first()
     assert Folder(spark, tmp_path).read_json("model_card") == {**best.asDict(), "baseline": "baseline"}
+
+
+def test_each_half_is_measured_at_the_other_halfs_threshold(spark, awkward_dir):
+    transactions = read_transactions(spark, awkward_dir)
+    halves = to_pandas(transactions.select("transaction_id", "is_fraud", fold_number(transactions, 2).alias("half")))
+    scores = read_pandas(awkward_dir, "score_log").dropna(subset="score").drop_duplicates().merge(halves)
+    groups = dict(list(scores.groupby(["model_name", "half"])))
+
+    def f2(rows, threshold: float) -> float:
+        flagged = rows["score"] >= threshold
+        return 5 * rows["is_fraud"][flagged].sum() / max(4 * rows["is_fraud"].sum() + flagged.sum(), 1)
+
+    def best_threshold(rows) -> float:
+        best = max(np.linspace(0.01, 0.99, 100), key=lambda threshold: f2(rows, threshold))
+        return best if f2(rows, best) else 0.5
+
+    found = jobs.threshold_holdout(spark, awkward_dir).collect()
+    assert sorted(row[:2] for row in found) == sorted(groups)
+    for name, half, *figures in found:
+        rows = groups[name, half]
+        own, other = best_threshold(rows), best_threshold(groups[name, 3 - half])
+        assert figures == pytest.approx([own, f2(rows, own), other, f2(rows, other), f2(rows, own) - f2(rows, other)])

@@ -68,7 +68,8 @@ def scored(awkward_dir) -> pd.DataFrame:
 def attributed(spark, awkward_dir, model) -> pd.DataFrame:
     """All attributions, each transaction's strongest first."""
     rows = to_pandas(jobs.tree_attributions(spark, awkward_dir))
-    rows = rows.assign(feature_no=rows["feature"].map(model.preprocessor.names.index), weakness=-rows["phi"].abs().round(9))
+    rows["feature_no"] = rows["feature"].map(model.preprocessor.names.index)
+    rows["weakness"] = -rows["phi"].abs().round(9)
     return rows.sort_values([KEY, "weakness", "feature_no"])
 
 
@@ -83,8 +84,16 @@ def test_model_explanation(spark, awkward_dir, attributed, scored, tmp_path):
     assert important["feature"].tolist() == list(expected.index)
     np.testing.assert_allclose(important["mean_abs_phi"], expected)
     assert set(zip(important["n_transactions"], important["n_features"])) == {(len(scored), 48)}
-    counts = [Folder(spark, tmp_path).read(name).count() for name in ("attributions", "beeswarm_points", "top_fraud_waterfall")]
-    assert counts == [len(attributed), 20 * len(scored), 15]
+    sizes = {"attributions": len(attributed), "beeswarm_points": 20 * len(scored), "top_fraud_waterfall": 15}
+    assert {name: Folder(spark, tmp_path).read(name).count() for name in sizes} == sizes
+
+
+def test_attributions_by_outcome(spark, awkward_dir, attributed, scored):
+    outcomes = (2 * (scored["decision"] != "legitimate") + scored["is_fraud"]).map(["TN", "FN", "FP", "TP"].__getitem__)
+    groups = attributed.groupby([attributed[KEY].map(outcomes), "feature"])["phi"]
+    found = to_pandas(jobs.attributions_by_outcome(spark, awkward_dir)).set_index(["outcome", "feature"]).sort_index()
+    assert list(found.index) == list(groups.size().index)
+    np.testing.assert_allclose(found, groups.agg(["size", "mean", lambda phi: phi.abs().mean()]), atol=1e-12)
 
 
 def test_beeswarm_shades(spark, awkward_dir, attributed):
@@ -93,7 +102,8 @@ def test_beeswarm_shades(spark, awkward_dir, attributed):
     assert points["phi_x"].abs().groupby(points["place"]).mean().is_monotonic_decreasing
     for _, rows in points.groupby("feature"):
         low, high = rows["input_value"].quantile([0.05, 0.95])
-        np.testing.assert_allclose(rows["shade"], ((rows["input_value"] - low) / (high - low + 1e-9)).clip(0, 1), atol=1e-9)
+        expected = ((rows["input_value"] - low) / (high - low + 1e-9)).clip(0, 1)
+        np.testing.assert_allclose(rows["shade"], expected, atol=1e-9)
 
 
 def test_waterfall(spark, awkward_dir, attributed, scored):
@@ -114,8 +124,8 @@ def test_review_queue_reasons(spark, awkward_dir, attributed, scored, tmp_path):
 
 def request_inputs(request: pd.Series, model) -> list[float] | None:
     sent = request.dropna().to_dict()
-    day = sent.get("day_name", "Monday")
-    if not (0.01 <= sent.get("transaction_amt", 1) <= 20_000 and 0 <= sent.get("tx_hour", 0) <= 23 and day in DAY_NAMES):
+    amount, hour, day = sent.get("transaction_amt", 1), sent.get("tx_hour", 0), sent.get("day_name", "Monday")
+    if not (0.01 <= amount <= 20_000 and 0 <= hour <= 23 and day in DAY_NAMES):
         return None
     if "day_name" in sent:
         sent["tx_day_of_week"] = DAY_NAMES.index(day)
@@ -132,7 +142,8 @@ def request_inputs(request: pd.Series, model) -> list[float] | None:
 def test_requests_are_answered_from_their_first_receipt(spark, awkward_dir, model):
     answers = {row.request_id: row for row in jobs.predict_requests(spark, awkward_dir).collect()}
     requests = read_pandas(awkward_dir, "score_requests").sort_values("received_at").drop_duplicates("request_id")
-    assert len(answers) == len(requests) and {"invalid", "flagged", "legitimate"} <= {row.decision for row in answers.values()}
+    assert len(answers) == len(requests)
+    assert {"invalid", "flagged", "legitimate"} <= {row.decision for row in answers.values()}
     for _, request in requests.iterrows():
         answer, inputs = answers[request["request_id"]], request_inputs(request, model)
         if inputs is None:
@@ -147,7 +158,8 @@ def test_requests_fall_back_to_the_surrogate(spark, small_dir, tmp_path):
     models, folder = load_models(spark, small_dir), Folder(spark, tmp_path)
     save_models(folder, [models["surrogate"], models["linear"]])
     fallback = jobs.predict_requests(spark, small_dir, models_dir=folder.path)
-    assert sorted(fallback.collect()) == sorted(jobs.predict_requests(spark, small_dir, model_name="surrogate").collect())
+    expected = jobs.predict_requests(spark, small_dir, model_name="surrogate")
+    assert sorted(fallback.collect()) == sorted(expected.collect())
     save_models(folder, [models["linear"]])
     with pytest.raises(MissingInputError, match="'full' or 'surrogate'"):
         jobs.predict_requests(spark, small_dir, models_dir=folder.path)

@@ -22,7 +22,8 @@ def test_split_holds_out_exactly_a_fifth_of_each_class(spark, medium_dir):
     for _, rows in split.groupby("is_fraud"):
         assert set(rows["n_class"]) == {len(rows)}
         assert set(rows["n_class_validation"]) == {round(len(rows) / 5)} == {(rows["split"] == "validation").sum()}
-    assert_evenly_drawn(read_pandas(medium_dir, "card_transactions"), split.query("split == 'validation'")["transaction_id"])
+    held_out = split.query("split == 'validation'")
+    assert_evenly_drawn(read_pandas(medium_dir, "card_transactions"), held_out["transaction_id"])
 
 
 def test_split_depends_on_the_seed_but_not_on_the_layout(spark, medium_dir):
@@ -49,7 +50,8 @@ def test_samples_have_exact_sizes(spark, small_dir, medium_dir):
     for sample in (uniform, stratified):
         assert_evenly_drawn(population, sample["transaction_id"])
     n_small = read_transactions(spark, small_dir).count()
-    assert jobs.uniform_sample(spark, small_dir).count() == jobs.stratified_subsample(spark, small_dir).count() == n_small
+    assert jobs.uniform_sample(spark, small_dir).count() == n_small
+    assert jobs.stratified_subsample(spark, small_dir).count() == n_small
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -65,7 +67,8 @@ def test_features_without_training_values(spark):
     rows = small_frame(spark, [(1, None, None), (2, 4.0, "new")], "transaction_id bigint, x double, t string")
 
     def inputs(training_ids: str) -> list[list[float]]:
-        return [row.inputs for row in Preprocessor.fit(rows.where(training_ids)).transform(rows, ["transaction_id"]).collect()]
+        fitted = Preprocessor.fit(rows.where(training_ids))
+        return [row.inputs for row in fitted.transform(rows, ["transaction_id"]).collect()]
 
     assert inputs("transaction_id = 1") == [[0.0, 0.0], [4.0, -1.0]]
     assert inputs("false") == [[0.0, -1.0], [4.0, -1.0]]

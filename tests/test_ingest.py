@@ -66,7 +66,8 @@ def test_a_missing_column_hides_no_other_check(spark):
 def test_identity_records_that_differ_stop_the_join(spark):
     transactions = small_frame(spark, [(1,), (2,)], "transaction_id bigint")
     schema = "transaction_id bigint, id_01 double, id_02 double"
-    check_join(transactions, small_frame(spark, [(1, 3.0, None), (1, 3.0, None), (9, 1.0, None), (9, 2.0, None)], schema))
+    copies_and_strays = [(1, 3.0, None), (1, 3.0, None), (9, 1.0, None), (9, 2.0, None)]
+    check_join(transactions, small_frame(spark, copies_and_strays, schema))
     with pytest.raises(DataQualityError, match="add 1 rows"):
         check_join(transactions, small_frame(spark, [(1, 3.0, None), (1, None, 3.0)], schema))
 
@@ -105,6 +106,8 @@ def test_merging_the_same_deliveries_again_changes_no_row(spark, awkward_dir, tm
 
 def test_reports_without_a_transaction_are_set_aside(spark, awkward_dir, tmp_path):
     jobs.upsert_confirmed_labels(spark, awkward_dir, str(tmp_path))
-    reports, known = read_pandas(awkward_dir, "label_reports"), read_pandas(awkward_dir, "card_transactions")["transaction_id"]
+    reports = read_pandas(awkward_dir, "label_reports")
+    known = read_pandas(awkward_dir, "card_transactions")["transaction_id"]
     orphans = sorted(set(reports["report_id"][~reports["transaction_id"].isin(known)]))
-    assert orphans and orphans == sorted(row.report_id for row in Folder(spark, tmp_path).read("orphan_reports").collect())
+    set_aside = Folder(spark, tmp_path).read("orphan_reports").collect()
+    assert orphans and orphans == sorted(row.report_id for row in set_aside)

@@ -54,7 +54,7 @@ def test_baseline_minimises_the_penalised_balanced_loss(spark, awkward_dir, tmp_
 
 def test_baseline_ranks_held_out_fraud(spark, medium_dir, tmp_path):
     scores = jobs.train_logistic_baseline(spark, medium_dir, str(tmp_path))
-    assert_same_rows(scores.drop("score"), stratified_split(spark, medium_dir).select("transaction_id", "is_fraud", "split"))
+    assert_same_rows(scores.drop("score"), stratified_split(spark, medium_dir).drop("n_class", "n_class_validation"))
     held_out = validation_rows(scores)
     assert roc_auc(held_out) >= 0.6
     assert Folder(spark, tmp_path).read_json("validation_metrics")["pr_auc"] == round(average_precision(held_out), 4)
@@ -142,9 +142,11 @@ def test_backtest_ignores_later_labels_and_reuses_its_models(spark, awkward_dir,
 
 def test_uplift_compares_both_feature_sets_on_the_same_rows(spark, awkward_dir, tmp_path):
     settings = replace(training.BOOSTED, n_trees=3)
-    rows = to_pandas(jobs.velocity_link_uplift(spark, awkward_dir, str(tmp_path), settings=settings)).set_index("feature_set")
+    uplift = jobs.velocity_link_uplift(spark, awkward_dir, str(tmp_path), settings=settings)
+    rows = to_pandas(uplift).set_index("feature_set")
     difference = rows.loc["extended"] - rows.loc["base"]
     assert difference[["n_train", "n_val", "n_features"]].tolist() == [0, 0, 9]
     assert rows["uplift"].to_dict() == {"base": 0, "extended": difference["pr_auc"]}
     for name, scores in to_pandas(Folder(spark, tmp_path).read("validation_scores")).groupby("feature_set"):
-        assert rows.loc[name, ["pr_auc", "roc_auc"]].tolist() == pytest.approx([average_precision(scores), roc_auc(scores)])
+        assert rows.loc[name, "pr_auc"] == pytest.approx(average_precision(scores))
+        assert rows.loc[name, "roc_auc"] == pytest.approx(roc_auc(scores))

@@ -42,7 +42,8 @@ def test_quantiles_are_exact(spark, rng):
     }
     series = Distributions(frame_of(spark, **columns), [*columns, "double(NULL)"])
     *found, of_nothing = series.quantiles([0, 0.05, 0.5, 1])
-    np.testing.assert_allclose(found, [np.quantile(values, [0, 0.05, 0.5, 1]) for values in columns.values()], rtol=1e-12)
+    expected = [np.quantile(values, [0, 0.05, 0.5, 1]) for values in columns.values()]
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
     assert of_nothing == [None] * 4
     assert series.moments(0) == pytest.approx((columns["smooth"].mean(), columns["smooth"].var()))
 
@@ -56,7 +57,7 @@ def test_ranks_tell_neighbouring_integers_and_infinities_apart(spark):
 
 
 def test_running_totals_cross_range_boundaries(spark, rng):
-    rows = pd.DataFrame({"g": rng.choice(["a", "a", "a", "b", "c"], 200), "k": rng.permutation(200), "x": rng.integers(0, 9, 200)})
+    rows = pd.DataFrame({"g": rng.choice(list("aaabc"), 200), "k": rng.permutation(200), "x": rng.integers(0, 9, 200)})
     found = to_pandas(running_totals(frame_of(spark, **rows), ["g"], ["k"], ["x"])).sort_values("k")
     groups = rows.sort_values("k").groupby("g")["x"]
     np.testing.assert_array_equal(found["x_so_far"], groups.cumsum())
@@ -75,14 +76,17 @@ def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(spark, how):
 
 def test_components_of_a_long_chain_a_large_star_and_loops(spark, rng):
     chain = rng.permutation(400) - 100
-    edges = [*zip(chain, chain[1:]), *((2_000, leaf) for leaf in range(1_000, 1_300)), (5_000, 5_000), (6_001, 6_000), (6_000, 6_001)]
+    star = [(2_000, leaf) for leaf in range(1_000, 1_300)]
+    edges = [*zip(chain, chain[1:]), *star, (5_000, 5_000), (6_001, 6_000), (6_000, 6_001)]
     node, other = np.array(edges).T
     found = dict(connected_components(frame_of(spark, node=node, other=other)).collect())
-    assert found == {**dict.fromkeys(range(-99, 300), -100), **dict.fromkeys([*range(1_001, 1_300), 2_000], 1_000), 6_001: 6_000}
+    members = {-100: range(-99, 300), 1_000: [*range(1_001, 1_300), 2_000], 6_000: [6_001]}
+    assert found == {node: root for root, nodes in members.items() for node in nodes}
 
 
 def test_sums_before_in_two_orders(spark, rng):
-    g, a, b, w = rng.choice([-2, 0, 0, 0, 0, 5, 9], 400), rng.permutation(400), rng.permutation(400), rng.integers(-50, 50, 400)
+    g, a, b = rng.choice([-2, 0, 0, 0, 0, 5, 9], 400), rng.permutation(400), rng.permutation(400)
+    w = rng.integers(-50, 50, 400)
     found = to_pandas(sums_before(frame_of(spark, g=g, a=a, b=b, w=w), "g", ["a"], ["b"], ["w"])).set_index("a")
     expected = ((g == g[:, None]) & (a < a[:, None]) & (b < b[:, None])) @ w
     np.testing.assert_array_equal(found.loc[a, "w_before"], expected)
@@ -141,7 +145,8 @@ def test_exact_neighbours_break_ties_by_id(spark, points, broadcast_bytes):
     with spark_settings(spark, {limits.BROADCAST_BYTES.key: str(broadcast_bytes)}):
         search, queries = search_frames(spark, points)
         found = search.exact(queries)
-    assert_same_rows(found.drop("neighbour_label"), pa.Table.from_pandas(nearest_by_brute_force(points.iloc[:200], points)))
+    expected = nearest_by_brute_force(points.iloc[:200], points)
+    assert_same_rows(found.drop("neighbour_label"), pa.Table.from_pandas(expected))
     assert found.where("neighbour_label != neighbour_id % 2").isEmpty()
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.helpers import assert_same_rows, defined_result, read_pandas, roc_auc, to_pandas
+from tests.helpers import assert_same_rows, defined_result, roc_auc, to_pandas
 from txrisk.models.store import load_model
 from txrisk.sources import schemas
 from txrisk.sources.tables import Folder
@@ -81,7 +81,8 @@ def check_stream(spark, monkeypatch, awkward_dir, tmp_path):
 def test_decisions(check_stream):
     read = check_stream("stream_predict_requests", ["score_requests"], "decisions")
     decisions, quarantine = read("decisions"), read("request_quarantine")
-    routes = {"flagged": read("review_queue"), "blocked": read("declines"), "invalid": quarantine.query("reason == 'invalid'")}
+    invalid = quarantine.query("reason == 'invalid'")
+    routes = {"flagged": read("review_queue"), "blocked": read("declines"), "invalid": invalid}
     for decision, routed in routes.items():
         assert sorted(routed["request_id"]) == sorted(decisions["request_id"][decisions["decision"] == decision])
     late = quarantine.query("reason == 'late'")
@@ -89,7 +90,8 @@ def test_decisions(check_stream):
 
 
 def test_velocity(check_stream):
-    assert check_stream("stream_card_velocity", ["score_requests"], "request_velocity")("request_velocity")["request_id"].is_unique
+    read = check_stream("stream_card_velocity", ["score_requests"], "request_velocity")
+    assert read("request_velocity")["request_id"].is_unique
 
 
 def test_weekly_monitoring(check_stream):
@@ -103,7 +105,8 @@ def test_review_verdicts(check_stream):
 def test_deliveries(check_stream, awkward_dir):
     read = check_stream("stream_ingest_deliveries", ["csv_lines"], "delivered_transactions")
     assert {*schemas.TRANSACTIONS.names, *schemas.IDENTITY.names, "tx_month"} <= set(read("delivered_transactions"))
-    lines = (line for kind in ("transaction", "identity") for line in defined_result(f"parse_{kind}_csv", awkward_dir).to_pylist())
+    parsed = (defined_result(f"parse_{kind}_csv", awkward_dir) for kind in ("transaction", "identity"))
+    lines = (line for table in parsed for line in table.to_pylist())
     bad = [list(line.values())[:3] for line in lines if line["status"] != "ok"]
     assert sorted(read("delivery_quarantine")[["file_name", "line_no", "status"]].values.tolist()) == sorted(bad)
 
@@ -116,7 +119,8 @@ def test_online_correction_learns_a_new_pattern(spark, small_dir, tmp_path):
         is_fraud = int(rng.random() < 0.2)
         product = "W" if rng.random() < (0.95 if is_fraud else 0.05) else "C"
         counts = {f"c{number}": float(rng.integers(6)) for number in range(1, 15)}
-        paid.append({"transaction_id": key, "is_fraud": is_fraud, "transaction_dt": key * 600, "product_cd": product, **counts})
+        facts = {"transaction_id": key, "is_fraud": is_fraud, "transaction_dt": key * 600, "product_cd": product}
+        paid.append(facts | counts)
     report = {"channel": "chargeback", "reported_at": awkward.CLOCK_CHANGE}
     reports = [{**row, **report, "report_id": row["transaction_id"]} for row in paid[:600] if row["is_fraud"]]
     awkward.write_table(source / "card_transactions.parquet", schemas.TRANSACTIONS, paid)
@@ -133,4 +137,5 @@ def test_online_correction_learns_a_new_pattern(spark, small_dir, tmp_path):
     later = to_pandas(scores).query("transaction_id >= 600")
     assert roc_auc(later) > max(0.85, roc_auc(later, "base_score") + 0.2)
     assert_same_rows(run(), scores)
-    assert len(load_model(spark, output, "corrected").trees) <= len(load_model(spark, output, "full").trees) + 5 * N_PARTS
+    corrected, saved = (load_model(spark, output, name) for name in ("corrected", "full"))
+    assert len(corrected.trees) <= len(saved.trees) + 5 * N_PARTS

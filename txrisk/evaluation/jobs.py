@@ -1,22 +1,24 @@
 """Evaluation jobs. Each pairs ``score_log`` with the labels of ``card_transactions`` and reports per model."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.evaluation import curves, report, thresholds
 from txrisk.evaluation.scores import MODEL, read_tallies
+from txrisk.features.splits import fold_number
 from txrisk.functions.decisions import LIVE_POLICY, Policy
+from txrisk.functions.draws import SEED
 from txrisk.functions.missing import present
 from txrisk.functions.rates import confusion_rates
 from txrisk.sources.schemas import AMOUNT, LABEL
-from txrisk.sources.tables import output_folder
+from txrisk.sources.tables import output_folder, read_transactions
 
 # The least that the business accepts of a model in production.
 QUALITY_GATES = {"recall": 0.8, "precision": 0.5, "f2": 0.7, "pr_auc": 0.75}
 
 # Dollars of customer service per false alarm, and how many false alarms one missed fraud is worth.
 FRICTION_LOW, FRICTION_HIGH = 8, 15
-MISS_WEIGHT = 5
+MISS_WEIGHT, HIGHEST_MISS_WEIGHT = 5, 20
 
 
 def _points(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,7 +39,9 @@ def model_report(
     return report.write_model_report(read_tallies(spark, input_dir), output_folder(spark, output_dir), baseline)
 
 
-def confusion_metrics(spark: SparkSession, input_dir: str, threshold: float = thresholds.DEFAULT_THRESHOLD) -> DataFrame:
+def confusion_metrics(
+    spark: SparkSession, input_dir: str, threshold: float = thresholds.DEFAULT_THRESHOLD
+) -> DataFrame:
     """Give confusion counts, precision, recall, F2 and accuracy at one threshold."""
     counts = read_tallies(spark, input_dir).groupBy(MODEL).agg(*thresholds.confusion_counts(threshold))
     return counts.withColumns(confusion_rates())
@@ -141,3 +145,41 @@ def error_costs(spark: SparkSession, input_dir: str, policy: Policy = LIVE_POLIC
             "cheapest.errors AS cheapest_errors",
         )
     )
+
+
+def cost_ratio_thresholds(
+    spark: SparkSession, input_dir: str, lowest: int = MISS_WEIGHT, highest: int = HIGHEST_MISS_WEIGHT
+) -> DataFrame:
+    """Show how the cheapest threshold moves as a missed fraud goes from costing 5 false alarms to 20."""
+    errors = F.col("miss_weight") * F.col("fn") + F.col("fp")
+    return (
+        thresholds.sweep(read_tallies(spark, input_dir), [MODEL], thresholds.TUNING_STEPS)
+        .withColumn("miss_weight", F.explode(F.sequence(F.lit(lowest), F.lit(highest))))
+        .groupBy(MODEL, "miss_weight")
+        .agg(F.min(F.struct(errors.alias("weighted_errors"), "threshold", "fp", "fn")).alias("cheapest"))
+        .select(MODEL, "miss_weight", "cheapest.*")
+    )
+
+
+def threshold_holdout(spark: SparkSession, input_dir: str, seed: int = SEED) -> DataFrame:
+    """Show how much F2 is overstated when it is reported on the same rows that the threshold was tuned on.
+
+    The transactions are halved within each class. Each half is measured at its own best threshold and
+    at the other half's; ``optimism`` is the difference.
+    """
+    halves = fold_number(read_transactions(spark, input_dir), 2, seed)
+    by = [MODEL, "half"]
+    swept = thresholds.tuning_sweep(read_tallies(spark, input_dir).withColumn("half", halves), by)
+    own, both = F.col("tuned.threshold"), Window.partitionBy(MODEL).orderBy("half")
+    return (
+        thresholds.operating_points(swept, by, thresholds.f2_by_threshold())
+        .withColumn("other_threshold", F.coalesce(F.lag(own).over(both), F.lead(own).over(both)))
+        .selectExpr(
+            *by,
+            "tuned.threshold AS own_threshold",
+            "tuned.f2 AS own_f2",
+            "other_threshold",
+            "f2_by_threshold[other_threshold] AS held_out_f2",
+        )
+        .withColumn("optimism", F.col("own_f2") - F.col("held_out_f2"))
+    )

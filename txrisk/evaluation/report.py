@@ -23,7 +23,8 @@ def scorecards(points: DataFrame, name: str = MODEL, listed: Sequence[str] = ())
     operating = operating.select(name, "tuned.*", thresholds.block_threshold().alias("hard_block_threshold"))
     place_in_list = F.array_position(F.lit(list(listed)).cast("array<string>"), F.col(name))
     by_merit = Window.orderBy(F.col("pr_auc").desc_nulls_last(), place_in_list, name)
-    return ranking_metrics(points, [name]).join(operating, name).withColumn("is_best", F.row_number().over(by_merit) == 1)
+    cards = ranking_metrics(points, [name]).join(operating, name)
+    return cards.withColumn("is_best", F.row_number().over(by_merit) == 1)
 
 
 def over_all_models(aggregate: Column) -> Column:

@@ -30,7 +30,10 @@ def has_score() -> Column:
 
 
 def label_scores(
-    score_log: DataFrame, transactions: DataFrame, from_log: Sequence[Column] = (), from_transactions: Sequence[str] = ()
+    score_log: DataFrame,
+    transactions: DataFrame,
+    from_log: Sequence[Column] = (),
+    from_transactions: Sequence[str] = (),
 ) -> DataFrame:
     """A tally for each model and transaction with a score and a label, with the extra columns asked for.
 

@@ -1,5 +1,6 @@
 -- Ranking metrics per model and period of an enclosing table "scored". ROC-AUC comes from mid-ranks.
-SELECT model_name, period, count(*) AS n_scored, count(*) FILTER (is_fraud = 1) AS n_fraud, n_fraud / n_scored AS base_rate,
+SELECT model_name, period, count(*) AS n_scored, count(*) FILTER (is_fraud = 1) AS n_fraud,
+       n_fraud / n_scored AS base_rate,
        avg(fraud_share_from_here) FILTER (is_fraud = 1) AS pr_auc,
        (avg(mid_rank) FILTER (is_fraud = 1) - (n_fraud + 1) / 2) / nullif(n_scored - n_fraud, 0) AS roc_auc
 FROM (

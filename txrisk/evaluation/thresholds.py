@@ -86,6 +86,11 @@ def operating_points(swept: DataFrame, by: Sequence[str], *extra: Column) -> Dat
     )
 
 
+def f2_by_threshold() -> Column:
+    """Aggregates a group's sweep to a map, for looking up its F2 at a threshold that was tuned elsewhere."""
+    return F.map_from_entries(F.collect_list(F.struct("threshold", "f2"))).alias("f2_by_threshold")
+
+
 def block_threshold(point: str = "highest_block") -> Column:
     """A blocking point's threshold, or the top of the grid if no threshold is precise enough."""
     return F.coalesce(F.col(point)["threshold"], F.lit(HIGHEST))

@@ -16,7 +16,8 @@ from txrisk.sources.tables import output_folder, read_table, read_transactions
 def _inputs(spark: SparkSession, input_dir: str, models_dir: str | None, model_name: str) -> tuple[DataFrame, Model]:
     model = load_model(spark, models_dir or input_dir, model_name)
     transactions = read_transactions(spark, input_dir)
-    return scoring.model_inputs(transactions, model, [name for name in (KEY, LABEL) if name in transactions.columns]), model
+    keep = [KEY, LABEL] if LABEL in transactions.columns else [KEY]
+    return scoring.model_inputs(transactions, model, keep), model
 
 
 def explain_model(
@@ -49,7 +50,17 @@ def linear_attributions(
     return tree_attributions(spark, input_dir, models_dir, model_name)
 
 
-def beeswarm_points(spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL) -> DataFrame:
+def attributions_by_outcome(
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+) -> DataFrame:
+    """Average each feature's attribution over caught frauds, missed frauds, false alarms and the rest."""
+    rows, model = _inputs(spark, input_dir, models_dir, model_name)
+    return attributions.by_outcome(attributions.attribute(model.score_inputs(rows), model), model)
+
+
+def beeswarm_points(
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+) -> DataFrame:
     """Pair each attribution of the twenty most important features with how high the feature's value is."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
     attributed = checkpoint(attributions.attribute(rows, model))
@@ -96,8 +107,9 @@ def predict_requests(
     model = load_model(spark, models_dir or input_dir, model_name, SURROGATE)
     answers = scoring.answer_requests(scoring.first_receipts(read_table(spark, input_dir, "score_requests")), model)
     main = attributions.strongest("phi", attributions.N_REASONS)
-    reasons = F.when(F.col("score").isNotNull(), F.transform(main, lambda number: attributions.feature_name(model, number)))
-    explained = attributions.attribute(answers, model).select(scoring.REQUEST_ID, "score", "decision", reasons.alias("reasons"))
+    names = F.transform(main, lambda number: attributions.feature_name(model, number))
+    reasons = F.when(F.col("score").isNotNull(), names).alias("reasons")
+    explained = attributions.attribute(answers, model).select(scoring.REQUEST_ID, "score", "decision", reasons)
     return output_folder(spark, output_dir).write("decisions", explained)
 
 
@@ -123,4 +135,5 @@ def explain_all_false_positives(
     """Give every false alarm the fifteen largest weights of a local approximation, to find what misleads the model."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
     rows = checkpoint(rows)
-    return local.explain_cases(local.false_alarms(rows, model), rows, model).select(KEY, "place", "score", "feature", "weight")
+    explained = local.explain_cases(local.false_alarms(rows, model), rows, model)
+    return explained.select(KEY, "place", "score", "feature", "weight")

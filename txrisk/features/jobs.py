@@ -12,7 +12,7 @@ from txrisk.functions import sql
 from txrisk.functions.draws import SEED
 from txrisk.ingest.snapshot import feature_columns, load_snapshot
 from txrisk.sources.schemas import AMOUNT, CARD, KEY, LABEL, TIME
-from txrisk.sources.tables import output_folder, read_table, read_transactions, small_frame
+from txrisk.sources.tables import output_folder, read_extracts, read_transactions, small_frame
 
 
 def uniform_sample(spark: SparkSession, input_dir: str, size: int = 1_000, seed: int = SEED) -> DataFrame:
@@ -76,7 +76,7 @@ def encode_categories(spark: SparkSession, input_dir: str, training_ends: dateti
     fitted = Preprocessor.fit(texts.where(splits.before(training_ends)))
     if not fitted.features:
         return small_frame(spark, [], f"{KEY} bigint, feature string, category string, code int")
-    cells = (f"{sql.text(feature.name)}, {feature.filled_sql()}, int({feature.input_sql()})" for feature in fitted.features)
+    cells = (f"{sql.text(text.name)}, {text.filled_sql()}, int({text.input_sql()})" for text in fitted.features)
     stacked = f"stack({len(fitted.features)}, {', '.join(cells)}) AS (feature, category, code)"
     return fitted.with_codes(texts).selectExpr(KEY, stacked)
 
@@ -114,9 +114,9 @@ def card_velocity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def link_degrees(spark: SparkSession, input_dir: str, hub_cards: int = links.HUB_CARDS) -> DataFrame:
     """Count each card's mail domains and devices, and the other cards that share a rare one with it."""
-    return links.link_degrees(read_transactions(spark, input_dir), read_table(spark, input_dir, "tx_identity"), hub_cards)
+    return links.link_degrees(*read_extracts(spark, input_dir), hub_cards)
 
 
 def card_networks(spark: SparkSession, input_dir: str, hub_cards: int = links.HUB_CARDS) -> DataFrame:
     """Group cards that chains of shared rare devices and domains connect, with each group's size and fraud."""
-    return links.card_networks(read_transactions(spark, input_dir), read_table(spark, input_dir, "tx_identity"), hub_cards)
+    return links.card_networks(*read_extracts(spark, input_dir), hub_cards)

@@ -1,9 +1,9 @@
 """Fill values, scaling and category codes: fitted on training rows, applied to any table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.functions import sql
@@ -44,11 +44,12 @@ class Feature:
     spread: float = 1.0
     n_categories: int = 0
     table_bytes: int = 0
+    is_given: bool = True
 
     def filled_sql(self) -> str:
-        if self.is_numeric:
-            return f"coalesce({_number_sql(self.name)}, {sql.number(self.fill_number)})"
-        return f"coalesce({_text_sql(self.name)}, {sql.text(self.fill_text)})"
+        value = _number_sql(self.name) if self.is_numeric else _text_sql(self.name)
+        fill = sql.number(self.fill_number) if self.is_numeric else sql.text(self.fill_text)
+        return f"coalesce({value}, {fill})" if self.is_given else fill
 
     def input_sql(self) -> str:
         if self.table_bytes:
@@ -76,7 +77,9 @@ class Preprocessor:
         """Fit on every feature column: numeric ones first, then text."""
         numeric, text = feature_columns(training_rows)
         numbers, (texts, codes) = run_together(
-            training_rows.sparkSession, lambda: _fit_numbers(training_rows, numeric), lambda: _fit_texts(training_rows, text)
+            training_rows.sparkSession,
+            lambda: _fit_numbers(training_rows, numeric),
+            lambda: _fit_texts(training_rows, text),
         )
         return cls((*numbers, *texts), codes)
 
@@ -94,6 +97,11 @@ class Preprocessor:
         """The same without standardising, which trees do not need."""
         return replace(self, features=tuple(replace(feature, center=0.0, spread=1.0) for feature in self.features))
 
+    def given_only(self, names: Collection[str]) -> "Preprocessor":
+        """The same for rows that have only these columns; the other features always take their fill value."""
+        features = (replace(feature, is_given=feature.name in names) for feature in self.features)
+        return replace(self, features=tuple(features))
+
     def with_codes(self, frame: DataFrame) -> DataFrame:
         """Join in the codes that ``inputs_sql`` needs from the code table. The first column must be a row key."""
         for feature in self.features:
@@ -113,7 +121,8 @@ class Preprocessor:
 
     def transform(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, of which the first is the row key, and the array ``inputs``."""
-        needed = frame.selectExpr(*map(sql.quoted, dict.fromkeys([*keep, *self.names])))
+        given = (feature.name for feature in self.features if feature.is_given)
+        needed = frame.selectExpr(*map(sql.quoted, dict.fromkeys([*keep, *given])))
         return self.with_codes(needed).selectExpr(*keep, f"{self.inputs_sql()} AS inputs")
 
     def to_rows(self) -> list[tuple]:
@@ -126,14 +135,22 @@ class Preprocessor:
     @classmethod
     def from_rows(cls, rows: Sequence[Row], codes: DataFrame | None) -> "Preprocessor":
         sizes = {} if codes is None else {row[0]: row[1:] for row in codes.groupBy("feature").agg(*_sizes()).collect()}
-        features = (
-            Feature(
-                *(row.feature, row.is_numeric, row.fill_number, row.fill_text, tuple(row.categories)),
-                *(row.center, row.spread, *sizes.get(row.feature, (len(row.categories), 0))),
+
+        def feature(row: Row) -> Feature:
+            n_categories, table_bytes = sizes.get(row.feature, (len(row.categories), 0))
+            return Feature(
+                name=row.feature,
+                is_numeric=row.is_numeric,
+                fill_number=row.fill_number,
+                fill_text=row.fill_text,
+                categories=tuple(row.categories),
+                center=row.center,
+                spread=row.spread,
+                n_categories=n_categories,
+                table_bytes=table_bytes,
             )
-            for row in sorted(rows, key=lambda row: row.feature_no)
-        )
-        return cls(tuple(features), codes if sizes else None)
+
+        return cls(tuple(map(feature, sorted(rows, key=lambda row: row.feature_no))), codes if sizes else None)
 
     def save(self, folder: Folder) -> None:
         with folder.new_version("preprocessor") as path:
@@ -156,12 +173,13 @@ def _text_sql(name: str) -> str:
     return f"string({sql.quoted(name)})"
 
 
-def _sizes():
+def _sizes() -> tuple[Column, Column]:
     return F.count("*").alias("n_categories"), F.sum(F.octet_length("category") + _ROW_OVERHEAD_BYTES).alias("n_bytes")
 
 
 def _fit_numbers(rows: DataFrame, names: Sequence[str]) -> list[Feature]:
     """Exact medians, and the mean and deviation that each column has once its gaps hold the median."""
+    # The last series is never missing, and so counts the rows.
     columns = Distributions(rows, [*map(_number_sql, names), "0D"] if names else [])
     features = []
     for number, (name, (median,)) in enumerate(zip(names, columns.quantiles([0.5]))):
@@ -180,6 +198,7 @@ def _fit_texts(rows: DataFrame, names: Sequence[str]) -> tuple[list[Feature], Da
     """Modes and sorted categories. Only lists that were counted and found short are collected."""
     if not names:
         return [], None
+    # The last series is never missing, and so shows whether there are any rows.
     values = melt(rows, [*map(_text_sql, names), "''"])
     counts = checkpoint(values.groupBy("series_no", F.col("value").alias("category")).count())
     mode = F.min(F.struct(-F.col("count"), "category"))["category"].alias("mode")

@@ -2,7 +2,7 @@
 WITH rare AS (
     SELECT * FROM (
         SELECT DISTINCT card1, kind, used
-        FROM (SELECT card1, p_emaildomain, device_info FROM card_transactions LEFT JOIN tx_identity USING (transaction_id))
+        FROM (SELECT * FROM card_transactions LEFT JOIN tx_identity USING (transaction_id))
              UNPIVOT (used FOR kind IN (p_emaildomain, device_info))
         WHERE card1 IS NOT NULL
     )

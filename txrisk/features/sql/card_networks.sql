@@ -1,5 +1,7 @@
 WITH RECURSIVE links AS MATERIALIZED {{card_links}},
-cards AS (SELECT card1, count(*) AS n, sum(is_fraud) AS frauds FROM card_transactions WHERE card1 IS NOT NULL GROUP BY ALL),
+cards AS (
+    SELECT card1, count(*) AS n, sum(is_fraud) AS frauds FROM card_transactions WHERE card1 IS NOT NULL GROUP BY ALL
+),
 reach (card1, reached) AS (
     SELECT card1, card1 FROM cards
     UNION

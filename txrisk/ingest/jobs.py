@@ -9,7 +9,7 @@ from txrisk.functions.times import CALENDAR_COLUMNS
 from txrisk.ingest import checks, deliveries, identity, labels, snapshot
 from txrisk.sources.schemas import AMOUNT, KEY, LABEL, TIME
 from txrisk.sources.scratch import checkpoint
-from txrisk.sources.tables import Folder, output_folder, read_table, read_transactions, small_frame
+from txrisk.sources.tables import Folder, output_folder, read_extracts, read_table, read_transactions, small_frame
 
 
 def ingest_snapshot(
@@ -37,7 +37,7 @@ def validate_raw_tables(spark: SparkSession, input_dir: str, strict: bool = Fals
 
     Returns one row per check. In strict mode, failed checks are raised by name instead.
     """
-    results = checks.check_extracts(read_transactions(spark, input_dir), read_table(spark, input_dir, "tx_identity"))
+    results = checks.check_extracts(*read_extracts(spark, input_dir))
     if strict:
         checks.require_passed(results)
     return small_frame(spark, results, checks.CHECKS_SCHEMA)
@@ -45,19 +45,19 @@ def validate_raw_tables(spark: SparkSession, input_dir: str, strict: bool = Fals
 
 def join_identity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attach the main identity signals to each transaction; fail if that would double any."""
-    transactions, records = read_transactions(spark, input_dir), read_table(spark, input_dir, "tx_identity")
+    transactions, records = read_extracts(spark, input_dir)
     identity.check_join(transactions, records)
     return identity.with_headline_signals(transactions, records)
 
 
 def identity_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per product how many transactions have identity signals, and fraud rates with and without."""
-    return identity.coverage(read_transactions(spark, input_dir), read_table(spark, input_dir, "tx_identity"))
+    return identity.coverage(*read_extracts(spark, input_dir))
 
 
 def missing_value_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count missing values in every column of the joined extracts, and say which columns are dropped."""
-    return snapshot.audit(read_transactions(spark, input_dir), read_table(spark, input_dir, "tx_identity"))
+    return snapshot.audit(*read_extracts(spark, input_dir))
 
 
 def snapshot_metadata(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -146,6 +146,9 @@ def upsert_confirmed_labels(spark: SparkSession, input_dir: str, output_dir: str
     """
     transactions, reports = read_transactions(spark, input_dir), read_table(spark, input_dir, "label_reports")
     confirmed, _ = output_folder(spark, output_dir).write_all(
-        {"labels": labels.confirmed_labels(transactions, reports), "orphan_reports": labels.orphans(transactions, reports)}
+        {
+            "labels": labels.confirmed_labels(transactions, reports),
+            "orphan_reports": labels.orphans(transactions, reports),
+        }
     )
     return confirmed

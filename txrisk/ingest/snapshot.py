@@ -17,7 +17,7 @@ from txrisk.operators.wide import count_missing
 from txrisk.session import run_together
 from txrisk.sources.schemas import KEY, LABEL, TIME
 from txrisk.sources.scratch import stage
-from txrisk.sources.tables import Folder, small_frame
+from txrisk.sources.tables import Folder, read_extracts, small_frame
 
 SNAPSHOT = "snapshot"
 MAX_MISSING_PCT = 50.0
@@ -115,7 +115,7 @@ def write_snapshot(
     max_missing_pct: float = MAX_MISSING_PCT,
 ) -> DataFrame:
     """Check the extracts, write the snapshot with its checks and metadata, and return it as read back."""
-    transactions, identity = source.read("card_transactions"), source.read("tx_identity")
+    transactions, identity = read_extracts(source.spark, source.path)
     checks = check_extracts(transactions, identity, bounds)
     output.write_json("raw_checks", [check._asdict() for check in checks])
     require_passed([check for check in checks if strict or check.check_name.endswith("missing_columns")])
@@ -155,4 +155,4 @@ def missing_in_snapshot(spark: SparkSession, input_dir: str) -> tuple[int, dict[
 def _raw_extracts(folder: Folder) -> tuple[DataFrame, DataFrame]:
     if not folder.has("card_transactions"):
         raise MissingInputError(f"no snapshot and no raw extracts in {folder.path}: run ingest_snapshot first")
-    return folder.read("card_transactions"), folder.read("tx_identity")
+    return read_extracts(folder.spark, folder.path)

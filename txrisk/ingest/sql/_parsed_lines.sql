@@ -15,7 +15,8 @@ WITH declared AS (
 )
 SELECT kind, file_name, line_no, delivered_at,
        CASE WHEN len(fields) <> len(types) THEN 'field_count'
-            WHEN fields[1] = '' OR (kind = 'transaction' AND (fields[3] = '' OR fields[2] NOT IN ('0', '1'))) THEN 'bad_value'
+            WHEN fields[1] = '' THEN 'bad_value'
+            WHEN kind = 'transaction' AND (fields[3] = '' OR fields[2] NOT IN ('0', '1')) THEN 'bad_value'
             WHEN list_bool_and([
                 fields[i] = '' OR CASE types[i]
                     WHEN 'VARCHAR' THEN true

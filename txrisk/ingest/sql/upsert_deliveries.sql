@@ -1,5 +1,6 @@
 WITH changes AS (SELECT * FROM {{last_lines}} WHERE kind = 'transaction')
-SELECT transaction_id, cells[2]::INT AS is_fraud, cells[3]::BIGINT AS transaction_dt, cells[4]::DOUBLE AS transaction_amt,
+SELECT transaction_id, cells[2]::INT AS is_fraud, cells[3]::BIGINT AS transaction_dt,
+       cells[4]::DOUBLE AS transaction_amt,
        list_count(cells)::INT AS n_filled,
        if(transaction_id IN (SELECT transaction_id FROM card_transactions), 'updated', 'inserted') AS action,
        file_name

@@ -1,6 +1,6 @@
 WITH files AS (
     SELECT file_name,
-           bool_or(line_no = 1 AND list_has_all(string_split(line_text, ','), ['transaction_id', 'is_fraud', 'transaction_dt']))
+           bool_or(line_no = 1 AND string_split(line_text, ',') @> ['transaction_id', 'is_fraud', 'transaction_dt'])
                AS has_required
     FROM csv_lines
     WHERE starts_with(file_name, 'transaction_')

@@ -1,7 +1,8 @@
 WITH observations (check_name, observed) AS (
     SELECT 'transaction_missing_columns', 3 - count(*)::DOUBLE FROM (DESCRIBE card_transactions)
     WHERE column_name IN ('transaction_id', 'is_fraud', 'transaction_dt')
-    UNION ALL SELECT 'identity_missing_columns', 1 - count(*) FROM (DESCRIBE tx_identity) WHERE column_name = 'transaction_id'
+    UNION ALL SELECT 'identity_missing_columns', 1 - count(*) FROM (DESCRIBE tx_identity)
+    WHERE column_name = 'transaction_id'
     UNION ALL SELECT 'transaction_repeated_ids', count(*) - count(DISTINCT transaction_id) FROM card_transactions
     UNION ALL SELECT 'transaction_rows', count(*) FROM card_transactions
     UNION ALL SELECT 'transaction_columns', count(*) FROM (DESCRIBE card_transactions)

@@ -12,10 +12,11 @@ from txrisk.functions.times import CALENDAR_COLUMNS, DAY_NAMES, with_calendar
 from txrisk.models.model import Model
 from txrisk.operators.ordering import top_rows
 from txrisk.operators.wide import spread
-from txrisk.sources.schemas import AMOUNT, KEY, LABEL, TIME
+from txrisk.sources.schemas import AMOUNT, KEY, LABEL, SCORE_REQUESTS, TIME
 
 INVALID = "invalid"
 REQUEST_ID = "request_id"
+REQUEST_FEATURES = (*SCORE_REQUESTS.names, "tx_day_of_week")
 
 # What a caller may enter, ends included.
 AMOUNT_RANGE = (0.01, 20_000.0)
@@ -37,8 +38,8 @@ def score_side_by_side(transactions: DataFrame, models: Sequence[Model], keep: S
     rows, results = _raw_features(transactions, models, keep), []
     for number, model in enumerate(models):
         inputs, margin = f"_inputs_{number}", f"_margin_{number}"
-        carried = map(sql.quoted, rows.columns)
-        rows = model.preprocessor.with_codes(rows).selectExpr(*carried, f"{model.preprocessor.inputs_sql()} AS {inputs}")
+        prepared = f"{model.preprocessor.inputs_sql()} AS {inputs}"
+        rows = model.preprocessor.with_codes(rows).selectExpr(*map(sql.quoted, rows.columns), prepared)
         score = probability(F.col(margin))
         results.append(
             F.struct(
@@ -52,6 +53,21 @@ def score_side_by_side(transactions: DataFrame, models: Sequence[Model], keep: S
     return rows.select(*keep, *margins).select(*keep, F.array(*results).alias("results"))
 
 
+def agreement(transactions: DataFrame, first: Model, second: Model) -> DataFrame:
+    """Per pair of decisions, named after the models: transactions, frauds and how far the scores lie apart."""
+    one, other = F.col("results")[0], F.col("results")[1]
+    return (
+        score_side_by_side(transactions, [first, second], [KEY, LABEL])
+        .groupBy(one["decision"].alias(f"{first.name}_decision"), other["decision"].alias(f"{second.name}_decision"))
+        .agg(
+            F.count("*").alias("n_total"),
+            F.sum(LABEL).alias("n_fraud"),
+            F.expr("count(*) / sum(count(*)) OVER ()").alias("share"),
+            F.avg(F.abs(one["score"] - other["score"])).alias("mean_abs_gap"),
+        )
+    )
+
+
 def first_receipts(requests: DataFrame) -> DataFrame:
     """Each request once, as it was first received."""
     return top_rows(requests, [REQUEST_ID], ["received_at"], 1).drop("place")
@@ -60,17 +76,18 @@ def first_receipts(requests: DataFrame) -> DataFrame:
 def is_valid_request() -> Column:
     """Whether every value that the caller entered is in range; a missing one is."""
     in_range = (
-        present(AMOUNT).between(*AMOUNT_RANGE) & F.col("tx_hour").between(*HOUR_RANGE) & F.col("day_name").isin(*DAY_NAMES)
+        present(AMOUNT).between(*AMOUNT_RANGE)
+        & F.col("tx_hour").between(*HOUR_RANGE)
+        & F.col("day_name").isin(*DAY_NAMES)
     )
     return F.coalesce(in_range, F.lit(True))
 
 
 def answer_requests(requests: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
-    """Request id, ``keep`` columns, ``inputs``, ``score`` and ``decision``. What a request lacks takes the fill value."""
+    """Request id, ``keep`` columns, ``inputs``, ``score`` and ``decision``. Absent features take their fill value."""
     weekday = F.array_position(F.lit(list(DAY_NAMES)), F.col("day_name")) - 1
     known = requests.withColumns({"tx_day_of_week": weekday, "is_valid": is_valid_request()})
-    absent = (f"NULL AS {sql.quoted(name)}" for name in model.preprocessor.names if name not in known.columns)
-    inputs = model.preprocessor.transform(known.selectExpr("*", *absent), [REQUEST_ID, *keep, "is_valid"])
+    inputs = model.preprocessor.given_only(known.columns).transform(known, [REQUEST_ID, *keep, "is_valid"])
     return model.score_inputs(inputs).select(
         REQUEST_ID,
         *keep,

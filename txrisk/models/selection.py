@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from txrisk.errors import DataQualityError
 from txrisk.evaluation import curves, thresholds
 from txrisk.evaluation.report import METRICS, rounded, scorecards
 from txrisk.evaluation.scores import MODEL, as_tallies
@@ -68,6 +69,8 @@ def with_thresholds(model: Model, card: dict | Row) -> Model:
 
 def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budget: tuning.Budget) -> DataFrame:
     """Train the baseline and tune both tree families side by side; save all three and name the best."""
+    if not sum(validation.n_drawn):
+        raise DataQualityError(f"{sum(validation.n_rows)} transactions leave no validation rows to select a model on")
     spark = snapshot.sparkSession
     rows = split_rows(snapshot, validation)
     preprocessor = Preprocessor.fit(rows[0])
@@ -76,7 +79,8 @@ def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budg
     )
 
     def tuned(family: tuning.Family) -> Model:
-        return tuning.best_trial(tuning.search(family, unscaled.training, unscaled.validation, budget, validation.seed)).model
+        trials = tuning.search(family, unscaled.training, unscaled.validation, budget.halved(), validation.seed)
+        return tuning.best_trial(trials).model
 
     models = run_together(
         spark,
@@ -84,7 +88,7 @@ def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budg
         lambda: tuned(tuning.BOOSTED_FAMILY),
         lambda: tuned(tuning.LEAF_LIMITED_FAMILY),
     )
-    scores = union_all(named_scores(model, held.validation) for model, held in zip(models, (scaled, unscaled, unscaled)))
+    scores = union_all(map(named_scores, models, (scaled.validation, unscaled.validation, unscaled.validation)))
     points = curves.curve_points(as_tallies(output.write(VALIDATION_SCORES, scores)), [MODEL])
     comparison = scorecards(points, listed=[model.name for model in models]).select(
         MODEL,

@@ -5,7 +5,6 @@ that are too long for a row are kept in a fourth table, ``model_categories``, an
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import count
@@ -36,15 +35,14 @@ _SCHEMAS = {
 def save_models(output: Folder, models: Sequence[Model]) -> str:
     """Replace the folder's models, all tables in one step, and return where they are."""
     rows = {
-        "model_configs": [
-            (m.name, m.kind, m.base_margin, m.f2_threshold, m.hard_block_threshold, json.dumps(m.settings)) for m in models
-        ],
+        "model_configs": map(_config_row, models),
         "model_features": [row for model in models for row in _feature_rows(model)],
         "model_nodes": [row for model in models for row in _node_rows(model)],
     }
     tables = {name: small_frame(output.spark, rows[name], schema) for name, schema in _SCHEMAS.items()}
     if coded := [model for model in models if model.preprocessor.codes is not None]:
-        tables["model_categories"] = union_all(m.preprocessor.codes.withColumn("model_name", F.lit(m.name)) for m in coded)
+        codes = (model.preprocessor.codes.withColumn("model_name", F.lit(model.name)) for model in coded)
+        tables["model_categories"] = union_all(codes)
     with output.new_version(MODELS) as path:
         run_together(output.spark, *(partial(tables[name].write.parquet, f"{path}/{name}.parquet") for name in tables))
     return path
@@ -56,22 +54,17 @@ def load_models(spark: SparkSession, models_dir: str) -> dict[str, Model]:
     if folder.versions(MODELS):
         folder = folder.latest(MODELS)
 
-    def rows_by_model(table: str) -> Mapping[str, list[Row]]:
-        grouped = defaultdict(list)
-        for row in folder.read(table).collect():
-            grouped[row.model_name].append(row)
-        return grouped
-
-    needed = [table for table in _SCHEMAS if table != "model_nodes" or folder.has(table)]
-    tables = dict(zip(needed, run_together(spark, *(partial(rows_by_model, table) for table in needed))))
+    # Linear models need no table of nodes.
+    has_nodes = folder.has("model_nodes")
+    configs, features, nodes = run_together(
+        spark,
+        lambda: folder.read("model_configs").collect(),
+        lambda: folder.read("model_features").collect(),
+        lambda: folder.read("model_nodes").collect() if has_nodes else [],
+    )
     codes = folder.read("model_categories") if folder.has("model_categories") else None
-    if "model_nodes" not in tables:
-        linear = {name: rows for name, rows in tables["model_configs"].items() if rows[0].model_kind == "linear"}
-        tables.update(model_configs=linear, model_nodes=defaultdict(list))
-    return {
-        name: _assemble(config, tables["model_features"][name], tables["model_nodes"][name], codes)
-        for name, (config,) in tables["model_configs"].items()
-    }
+    complete = (config for config in configs if has_nodes or config.model_kind == "linear")
+    return {config.model_name: _assemble(config, features, nodes, codes) for config in complete}
 
 
 def choose(models: Mapping[str, Model], *names: str) -> Model:
@@ -86,6 +79,11 @@ def load_model(spark: SparkSession, models_dir: str, *names: str) -> Model:
     return choose(load_models(spark, models_dir), *names)
 
 
+def _config_row(model: Model) -> tuple:
+    thresholds = model.f2_threshold, model.hard_block_threshold
+    return model.name, model.kind, model.base_margin, *thresholds, json.dumps(model.settings)
+
+
 def _feature_rows(model: Model) -> Iterator[tuple]:
     for number, row in enumerate(model.preprocessor.to_rows()):
         yield model.name, *row, model.weights[number] if model.weights else 0.0
@@ -102,11 +100,12 @@ def _node_rows(model: Model) -> Iterator[tuple]:
             yield model.name, tree_no, node_no, *split, node.value, node.cover
 
 
-def _assemble(config: Row, feature_rows: Sequence[Row], node_rows: Sequence[Row], codes: DataFrame | None) -> Model:
+def _assemble(config: Row, all_features: Sequence[Row], all_nodes: Sequence[Row], codes: DataFrame | None) -> Model:
+    feature_rows = [row for row in all_features if row.model_name == config.model_name]
     own_codes = None if codes is None else codes.where(F.col("model_name") == config.model_name).drop("model_name")
     preprocessor = Preprocessor.from_rows(feature_rows, own_codes)
     numbers = {name: number for number, name in enumerate(preprocessor.names)}
-    nodes = {(row.tree_no, row.node_no): row for row in node_rows}
+    nodes = {(row.tree_no, row.node_no): row for row in all_nodes if row.model_name == config.model_name}
 
     def subtree(tree_no: int, node_no: int) -> Node:
         row = nodes[tree_no, node_no]

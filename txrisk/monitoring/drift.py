@@ -52,10 +52,8 @@ def retrain_triggers(tallies: DataFrame, policy: Policy) -> DataFrame:
 def threshold_stability(tallies: DataFrame) -> DataFrame:
     """Per model and month: its best threshold and F2, and the F2 at the threshold of the month before."""
     by = [MODEL, MONTH]
-    swept = thresholds.tuning_sweep(tallies, by)
-    f2_by_threshold = F.map_from_entries(F.collect_list(F.struct("threshold", "f2"))).alias("f2_by_threshold")
     return (
-        thresholds.operating_points(swept, by, f2_by_threshold)
+        thresholds.operating_points(thresholds.tuning_sweep(tallies, by), by, thresholds.f2_by_threshold())
         .withColumn("carried_threshold", _of_month_before("tuned.threshold", [MODEL]))
         .selectExpr(
             *by,

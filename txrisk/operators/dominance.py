@@ -57,7 +57,11 @@ def _with_strips(frame: DataFrame, order: Sequence[str], position: str) -> DataF
     return numbered.withColumn(f"{position}_strip", F.expr(f"{position} div {ROWS_PER_KEY.of(frame.sparkSession)}"))
 
 
-def _add_sums(table: pa.Table, by: str, first: Sequence[str], second: Sequence[str], weights: Sequence[str]) -> pa.Table:
+def _add_sums(
+    table: pa.Table, by: str, first: Sequence[str], second: Sequence[str], weights: Sequence[str]
+) -> pa.Table:
+    """Add the sums within one table. A leading minus reverses a column of an order."""
+
     def sort(*order: str) -> np.ndarray:
         keys = [-table[name[1:]].to_numpy() if name.startswith("-") else table[name].to_numpy() for name in order]
         return np.lexsort(keys[::-1])

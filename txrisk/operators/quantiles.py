@@ -99,7 +99,9 @@ class Distributions:
             for probability in probabilities
             if count
         }
-        found = self.at_ranks((no, end(place)) for (no, _), place in positions.items() for end in (math.floor, math.ceil))
+        found = self.at_ranks(
+            (no, rank) for (no, _), place in positions.items() for rank in (math.floor(place), math.ceil(place))
+        )
 
         def quantile(series_no: int, probability: float) -> float | None:
             position = positions.get((series_no, probability))

@@ -45,7 +45,9 @@ def count_missing(frame: DataFrame) -> tuple[int, dict[str, int]]:
     counts = [f"count({present_sql(name, dtype)})" for name, dtype in frame.dtypes]
     groups = union_all(
         frame.selectExpr(
-            f"{start} AS start", "count(*) AS n_rows", f"{sql.array(counts[start : start + _COUNTED_TOGETHER])} AS filled"
+            f"{start} AS start",
+            "count(*) AS n_rows",
+            f"{sql.array(counts[start : start + _COUNTED_TOGETHER])} AS filled",
         )
         for start in range(0, len(counts), _COUNTED_TOGETHER)
     ).collect()

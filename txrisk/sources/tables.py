@@ -6,6 +6,7 @@ one, never a mix, a job may replace the table that it reads, and nothing is ever
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -25,6 +26,8 @@ from txrisk.sources.scratch import fresh_path, stage
 COMMIT_MARK = "_COMMITTED"
 _VERSIONS = "v[0-9]*-*"
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """The tables and documents under one path. ``written`` lists what this object has written."""
@@ -74,6 +77,7 @@ class Folder:
         yield version
         files.create_text(self.spark, f"{version}/{COMMIT_MARK}", "")
         self.written.append(version)
+        _log.info("wrote %s", version)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
@@ -105,6 +109,11 @@ def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "card_transactions")
 
 
+def read_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The transactions and the identity records."""
+    return read_transactions(spark, folder), read_table(spark, folder, "tx_identity")
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder at ``path``; without one, a new folder under the session's checkpoint folder."""
     return Folder(spark, path or fresh_path(spark, "output"))

@@ -7,10 +7,11 @@ outgrows the model however long the stream runs.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import probability
@@ -34,7 +35,27 @@ _LEAF_PRIOR = 5.0
 
 _SIDES = ("left", "right")
 _SUMS = [f"{side}_{name}" for side in _SIDES for name in ("residual", "curvature", "cover")]
-_STUMPS = "feature_no int, split_at double, left_value double, right_value double, left_cover double, right_cover double"
+
+
+class Stump(NamedTuple):
+    feature_no: int
+    split_at: float
+    left_value: float
+    right_value: float
+    left_cover: float
+    right_cover: float
+
+    def margin(self) -> Column:
+        return F.when(F.col("inputs")[self.feature_no] < self.split_at, self.left_value).otherwise(self.right_value)
+
+    def as_tree(self) -> Node:
+        left, right = Node(self.left_cover, self.left_value), Node(self.right_cover, self.right_value)
+        return Node(left.cover + right.cover, 0.0, self.feature_no, self.split_at, left, right)
+
+
+_SPLIT = "feature_no bigint, split_at double"
+_LEAVES = Stump._fields[2:]
+_STUMPS = ", ".join([_SPLIT, *(f"{name} double" for name in _LEAVES)])
 
 
 class OnlineBooster:
@@ -47,19 +68,19 @@ class OnlineBooster:
         self._stumps = BatchLog(output, "correction_stumps", _STUMPS)
 
     def corrected_model(self, before: int | None = None) -> Model:
-        stumps = self._stumps.read(before)
-        merged = stumps.groupBy("feature_no", "split_at").agg(*(F.sum(name).alias(name) for name in stumps.columns[2:]))
-        return replace(self._model, name=CORRECTED, trees=self._model.trees + tuple(map(_as_tree, sorted(merged.collect()))))
+        """The saved model with the stumps of all batches, or of those before one."""
+        merged = self._stumps.read(before).groupBy("feature_no", "split_at").sum(*_LEAVES)
+        stumps = tuple(Stump(*row).as_tree() for row in sorted(merged.collect()))
+        return replace(self._model, name=CORRECTED, trees=self._model.trees + stumps)
 
     def __call__(self, reports: DataFrame, batch_no: int) -> None:
         rows = self._training_rows(checkpoint(latest_verdicts(reports)), self.corrected_model(before=batch_no))
         counts, stumps = count_classes(rows), []
         if self._splits and all(counts):
-            # The classes count equally, as in the saved model, and together as much as the verdicts can support.
+            # The classes count equally, as in the saved model, and each as much as the rarer one's rows.
             rows = rows.withColumn("weight", balanced_weight(counts) * 2 * min(counts) / sum(counts))
             while len(stumps) < STUMPS_PER_BATCH and (stump := _best_stump(rows, self._splits)):
-                step = F.when(F.col("inputs")[stump.feature_no] < stump.split_at, stump.left_value).otherwise(stump.right_value)
-                rows = rows.withColumn("margin", F.col("margin") + step)
+                rows = rows.withColumn("margin", F.col("margin") + stump.margin())
                 stumps.append(stump)
         self._stumps.append(batch_no, small_frame(self._spark, stumps, _STUMPS))
 
@@ -78,12 +99,7 @@ class OnlineBooster:
         return checkpoint(labelled.withColumn("margin", model.margin()))
 
 
-def _as_tree(stump: Row) -> Node:
-    left, right = Node(stump.left_cover, stump.left_value), Node(stump.right_cover, stump.right_value)
-    return Node(left.cover + right.cover, 0.0, stump.feature_no, stump.split_at, left, right)
-
-
-def _best_stump(rows: DataFrame, splits: Sequence[tuple[int, float]]) -> Row | None:
+def _best_stump(rows: DataFrame, splits: Sequence[tuple[int, float]]) -> Stump | None:
     """The split whose Newton step lowers the loss most. Each task sums its rows for all splits at once."""
     feature_nos, thresholds = (np.array(part) for part in zip(*splits))
 
@@ -93,24 +109,20 @@ def _best_stump(rows: DataFrame, splits: Sequence[tuple[int, float]]) -> Row | N
             goes_left = to_matrix(batch["inputs"])[:, feature_nos] < thresholds
             terms = np.stack([batch["residual"].to_numpy(), batch["curvature"].to_numpy(), np.ones(batch.num_rows)])
             sums += np.vstack([terms @ goes_left, terms @ ~goes_left])
-        yield pa.record_batch({"feature_no": feature_nos.astype(np.int32), "split_at": thresholds, **dict(zip(_SUMS, sums))})
+        yield pa.record_batch({"feature_no": feature_nos, "split_at": thresholds, **dict(zip(_SUMS, sums))})
 
     score, weight = probability(F.col("margin")), F.col("weight")
-    steps = {side: F.col(f"{side}_residual") / (F.col(f"{side}_curvature") + _LEAF_PRIOR) for side in _SIDES}
-    gain = sum(step * F.col(f"{side}_residual") for side, step in steps.items())
-    return (
-        rows.select("inputs", (weight * (F.col(LABEL) - score)).alias("residual"), (weight * score * (1 - score)).alias("curvature"))
-        .mapInArrow(sum_sides, ", ".join(["feature_no int", *(f"{name} double" for name in ("split_at", *_SUMS))]))
+    residual, curvature = weight * (F.col(LABEL) - score), weight * score * (1 - score)
+    steps = [F.col(f"{side}_residual") / (F.col(f"{side}_curvature") + _LEAF_PRIOR) for side in _SIDES]
+    gain = sum(step * F.col(f"{side}_residual") for side, step in zip(_SIDES, steps))
+    best = (
+        rows.select("inputs", residual.alias("residual"), curvature.alias("curvature"))
+        .mapInArrow(sum_sides, ", ".join([_SPLIT, *(f"{name} double" for name in _SUMS)]))
         .groupBy("feature_no", "split_at")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where("left_cover > 0 AND right_cover > 0")
         .orderBy(gain.desc(), "feature_no", "split_at")
-        .select(
-            "feature_no",
-            "split_at",
-            *((LEARNING_RATE * step).alias(f"{side}_value") for side, step in steps.items()),
-            "left_cover",
-            "right_cover",
-        )
+        .select("feature_no", "split_at", *(LEARNING_RATE * step for step in steps), "left_cover", "right_cover")
         .first()
     )
+    return Stump(*best) if best else None

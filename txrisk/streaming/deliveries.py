@@ -29,7 +29,8 @@ def last_lines(lines: DataFrame) -> DataFrame:
     classified = union_all(deliveries.classify(lines, kind).select(*CSV_LINES.names, KEY, "status") for kind in _KINDS)
     is_ok = F.col("status") == deliveries.OK
     group = F.when(is_ok, F.col(KEY)).alias(KEY), F.when(~is_ok, F.struct("file_name", "line_no")).alias("bad_line")
-    return classified.groupBy("status", *group).agg(*(deliveries.last_line(kind.matches()).alias(kind.name) for kind in _KINDS))
+    latest = (deliveries.last_line(kind.matches()).alias(kind.name) for kind in _KINDS)
+    return classified.groupBy("status", *group).agg(*latest)
 
 
 class DeliveryWriter:

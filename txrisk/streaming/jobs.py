@@ -57,7 +57,8 @@ def stream_weekly_monitoring(
     """Keep each model's weekly error counts, rates, average precision and alert up to date as scores come in."""
     output = output_folder(spark, output_dir)
     monitor = monitors.WeeklyMonitor(read_transactions(spark, input_dir), policy, output)
-    run_stream(monitors.new_scores(read_stream(spark, input_dir, "score_log", pace)), monitor, output, "weekly_quality", pace)
+    scores = monitors.new_scores(read_stream(spark, input_dir, "score_log", pace))
+    run_stream(scores, monitor, output, "weekly_quality", pace)
     return monitor.weeks.current([MODEL, WEEK])
 
 

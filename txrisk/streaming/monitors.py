@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.evaluation.scores import MODEL, as_tallies, has_score, sum_tallies
+from txrisk.evaluation.thresholds import COUNTS
 from txrisk.functions.decisions import Policy
 from txrisk.functions.times import hours
 from txrisk.monitoring import reviews
@@ -26,11 +27,9 @@ class WeeklyMonitor:
         self._labels, self._policy = transactions.select(KEY, LABEL), policy
         week = f"{MODEL} string, {WEEK} date"
         self._tallies = BatchLog(output, "score_tallies", f"{week}, score double, frauds bigint, legits bigint")
-        self.weeks = BatchLog(
-            output,
-            "weekly_quality",
-            f"{week}, tp bigint, fp bigint, fn bigint, tn bigint, recall double, fpr double, pr_auc double, alert boolean",
-        )
+        counts = ", ".join(f"{name} bigint" for name in COUNTS)
+        rates = "recall double, fpr double, pr_auc double"
+        self.weeks = BatchLog(output, "weekly_quality", f"{week}, {counts}, {rates}, alert boolean")
 
     def __call__(self, scores: DataFrame, batch_no: int) -> None:
         scores = checkpoint(scores)
@@ -42,7 +41,8 @@ class WeeklyMonitor:
 
 def review_events(score_log: DataFrame, reports: DataFrame, policy: Policy) -> DataFrame:
     """Queue entries and analyst verdicts as one stream; only a verdict has a report_id."""
-    return reviews.queue_entries(score_log, policy).unionByName(reviews.analyst_verdicts(reports), allowMissingColumns=True)
+    entries, verdicts = reviews.queue_entries(score_log, policy), reviews.analyst_verdicts(reports)
+    return entries.unionByName(verdicts, allowMissingColumns=True)
 
 
 class ReviewTracker:
@@ -53,14 +53,16 @@ class ReviewTracker:
 
     def __init__(self, policy: Policy, output: Folder):
         self._policy = policy
-        entry, verdict = f"{KEY} bigint, score double, scored_at timestamp_ntz", "report_id bigint, reported_at timestamp_ntz"
+        entry = f"{KEY} bigint, score double, scored_at timestamp_ntz"
+        verdict = "report_id bigint, reported_at timestamp_ntz"
         self._events = BatchLog(output, "review_events", f"{entry}, {verdict}, {LABEL} int")
         self.statuses = BatchLog(output, "review_status", f"{entry}, status string, {verdict}")
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         added = self._events.append(batch_no, batch.distinct())
         events = within_range_of(self._events.read(), added, KEY)
-        queue = events.where("report_id IS NULL").select(KEY, "score", "scored_at").join(added.select(KEY).distinct(), KEY)
+        entries = events.where("report_id IS NULL").select(KEY, "score", "scored_at")
+        queue = entries.join(added.select(KEY).distinct(), KEY)
         matched = reviews.with_first_verdict(queue, events.where("report_id IS NOT NULL").drop("score", "scored_at"))
 
         in_time = F.col("reported_at") <= F.col("scored_at") + hours(self._policy.review_hours)

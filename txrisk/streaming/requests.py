@@ -77,7 +77,8 @@ class VelocityWriter:
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         earlier = self.payments.read(before=batch_no)
         requests = _new_requests(batch.select(REQUEST_ID, CARD, AMOUNT, "requested_at", "received_at"), earlier)
-        payments = requests.withColumns({"paid_micros": epoch_micros(F.col("requested_at")), **split_amount(F.col(AMOUNT))})
+        paid_micros = epoch_micros(F.col("requested_at"))
+        payments = requests.withColumns({"paid_micros": paid_micros, **split_amount(F.col(AMOUNT))})
         carded = payments.where(F.col(CARD).isNotNull())
 
         oldest = F.lit(carded.agg(F.min("paid_micros")).first()[0]) - max(VELOCITY_HOURS) * _MICROS_PER_HOUR
@@ -109,7 +110,8 @@ def velocity_on_arrival(payments: DataFrame, history: DataFrame) -> DataFrame:
             *(F.when(hours_back == 0, F.col(name)).otherwise(0).cast("bigint").alias(name) for name in weights),
         )
     )
-    by_arrival, by_time = ["received_at", REQUEST_ID, "markers_first"], ["moment", "markers_first", "received_at", REQUEST_ID]
+    by_arrival = ["received_at", REQUEST_ID, "markers_first"]
+    by_time = ["moment", "markers_first", "received_at", REQUEST_ID]
     summed = sums_before(points, CARD, by_arrival, by_time, weights)
 
     def within(name: str, span: int) -> Column:

@@ -1,8 +1,8 @@
 """Reading tables as streams, and writing micro-batches exactly once."""
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,12 @@ def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace) ->
 
 
 def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output: Folder, name: str, pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
+    output: Folder,
+    name: str,
+    pace: Pace,
+    mode: str = "append",
 ) -> None:
     """Pass each micro-batch to the handler, starting after the last one that was completed in this folder."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -80,7 +85,7 @@ class BatchLog:
         """The rows of all batches, or of those before one."""
         versions = self._folder.versions("batch-*")
         if before is not None:
-            versions = [path for path in versions if posixpath.basename(posixpath.dirname(path)) < self._batch_name(before)]
+            versions = [path for path in versions if PurePosixPath(path).parent.name < self._batch_name(before)]
         return self._scan(versions).drop("batch_no")
 
     def current(self, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH requests AS (
-    SELECT *, list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], day_name) - 1
-                  AS tx_day_of_week,
+    SELECT *,
+           list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], day_name) - 1
+               AS tx_day_of_week,
            (transaction_amt IS NULL OR isnan(transaction_amt) OR transaction_amt BETWEEN 0.01 AND 20000)
                AND (tx_hour IS NULL OR tx_hour BETWEEN 0 AND 23)
                AND (day_name IS NULL OR tx_day_of_week IS NOT NULL) AS is_valid
