@@ -72,12 +72,23 @@ def check_stream(spark, monkeypatch, awkward_dir, tmp_path):
         feed = Feed(awkward_dir, tmp_path / "in", streamed)
         result = run_with_a_crash(spark, monkeypatch, getattr(jobs, name), feed, output.path, last_log)
         assert_same_rows(result, defined_result(name, awkward_dir))
-        assert len(output.versions(f"{last_log}/*")) == N_PARTS
-        return lambda log: to_pandas(spark.read.parquet(*output.versions(f"{log}/*")))
+        assert len(output.versions(f"{last_log}/batch-*")) == N_PARTS
+        return lambda log: to_pandas(spark.read.parquet(*output.versions(f"{log}/batch-*")))
 
     return check
 
 
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txrisk.streaming.runner._MERGED_TOGETHER", 3)
+    log = BatchLog(Folder(spark, tmp_path), "log", "id bigint, parity bigint")
+    for batch_no in [*range(9), *range(8, 14)]:
+        log.append(batch_no, spark.range(batch_no, batch_no + 1, 1, 1).selectExpr("id", "id % 2 AS parity"))
+    for before in (0, 1, 8, 9, 14):
+        assert sorted(row.id for row in log.read(before).collect()) == list(range(before))
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 4
+    assert sorted(row.id for row in log.current(["parity"]).collect()) == [12, 13]
+
+
 def test_decisions(check_stream):
     read = check_stream("stream_predict_requests", ["score_requests"], "decisions")
     decisions, quarantine = read("decisions"), read("request_quarantine")
@@ -136,6 +147,7 @@ def test_online_correction_learns_a_new_pattern(spark, small_dir, tmp_path):
     scores = run()
     later = to_pandas(scores).query("transaction_id >= 600")
     assert roc_auc(later) > max(0.85, roc_auc(later, "base_score") + 0.2)
+    assert later["correction"].min() < 0 < later["correction"].max()
     assert_same_rows(run(), scores)
     corrected, saved = (load_model(spark, output, name) for name in ("corrected", "full"))
     assert len(corrected.trees) <= len(saved.trees) + 5 * N_PARTS

@@ -11,6 +11,7 @@ from txrisk.features.splits import TRAINING_ENDS, VALIDATION_SHARE
 from txrisk.functions import sql
 from txrisk.functions.draws import SEED
 from txrisk.ingest.snapshot import feature_columns, load_snapshot
+from txrisk.operators.wide import spread
 from txrisk.sources.schemas import AMOUNT, CARD, KEY, LABEL, TIME
 from txrisk.sources.tables import output_folder, read_extracts, read_transactions, small_frame
 
@@ -86,7 +87,7 @@ def feature_matrix(spark: SparkSession, input_dir: str, training_ends: datetime.
     snapshot = load_snapshot(spark, input_dir)
     fitted = Preprocessor.fit(snapshot.where(splits.before(training_ends)))
     return (
-        fitted.with_codes(snapshot)
+        fitted.with_codes(spread(snapshot))
         .withColumn("is_train", splits.before(training_ends))
         .selectExpr(
             KEY,

@@ -7,6 +7,7 @@ from txrisk.functions.missing import count_filled, present
 from txrisk.functions.sql import balanced_sum
 from txrisk.functions.times import CALENDAR_COLUMNS
 from txrisk.ingest import checks, deliveries, identity, labels, snapshot
+from txrisk.operators.wide import spread
 from txrisk.sources.schemas import AMOUNT, KEY, LABEL, TIME
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder, output_folder, read_extracts, read_table, read_transactions, small_frame
@@ -131,7 +132,7 @@ def upsert_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
             "transaction_quarantine": deliveries.rejected(classified).distinct(),
         }
     )
-    merged = output.write("card_transactions", deliveries.merge(stored, changes))
+    merged = output.write("card_transactions", deliveries.merge(spread(stored), changes))
     return (
         merged.select(KEY, LABEL, TIME, present(AMOUNT).alias(AMOUNT), count_filled(merged.dtypes).alias("n_filled"))
         .join(changes.select(KEY, "action", "file_name"), KEY, "left")

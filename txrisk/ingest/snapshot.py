@@ -1,6 +1,6 @@
 """The snapshot: transactions with identity and calendar columns, minus the mostly empty columns."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from txrisk.functions.missing import nan_as_null
 from txrisk.functions.times import CALENDAR_COLUMNS, transaction_date, with_calendar
 from txrisk.ingest.checks import FULL_EXTRACT, Bounds, check_extracts, require_passed
 from txrisk.ingest.identity import check_join
-from txrisk.operators.wide import count_missing
+from txrisk.operators.wide import count_missing, spread
 from txrisk.session import run_together
 from txrisk.sources.schemas import KEY, LABEL, TIME
 from txrisk.sources.scratch import stage
@@ -80,13 +80,12 @@ def _kept_columns(
     return n_rows, {name: count for name, count in n_missing.items() if not is_sparse(count, n_rows, max_missing_pct)}
 
 
-def build_snapshot(transactions: DataFrame, identity: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
+def _assemble(transactions: DataFrame, identity: DataFrame, kept: Collection[str]) -> DataFrame:
     """The snapshot as a view of the extracts.
 
     Columns are audited before the join and dropped ones never enter it. When few transactions have
     identity records, no identity column survives and the wide table is not shuffled at all.
     """
-    _, kept = _kept_columns(transactions, identity, max_missing_pct)
     snapshot = nan_as_null(transactions, [name for name in transactions.columns if name in kept])
     if signals := [name for name in identity.columns if name in kept and name != KEY]:
         snapshot = snapshot.join(nan_as_null(identity, [KEY, *signals]).distinct(), KEY, "left")
@@ -119,12 +118,12 @@ def write_snapshot(
     checks = check_extracts(transactions, identity, bounds)
     output.write_json("raw_checks", [check._asdict() for check in checks])
     require_passed([check for check in checks if strict or check.check_name.endswith("missing_columns")])
-    snapshot, _ = run_together(
+    (_, kept), _ = run_together(
         source.spark,
-        lambda: build_snapshot(transactions, identity, max_missing_pct),
+        lambda: _kept_columns(transactions, identity, max_missing_pct),
         lambda: check_join(transactions, identity),
     )
-    written = output.write(SNAPSHOT, snapshot)
+    written = output.write(SNAPSHOT, _assemble(spread(transactions), identity, kept))
     output.write_json("snapshot_metadata", describe(written).first().asDict())
     return written
 
@@ -140,7 +139,8 @@ def load_snapshot(spark: SparkSession, input_dir: str, text_only: bool = False)
     transactions, identity = (
         table.drop(*feature_columns(table)[0]) if text_only else table for table in _raw_extracts(folder)
     )
-    snapshot = build_snapshot(transactions, identity)
+    _, kept = _kept_columns(transactions, identity)
+    snapshot = _assemble(transactions, identity, kept)
     # Jobs scan the snapshot many times, a few columns each, and should not repeat a join for that.
     is_joined = not set(snapshot.columns) <= {*transactions.columns, *CALENDAR_COLUMNS}
     return stage(snapshot) if is_joined else snapshot

@@ -20,10 +20,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= cores else frame
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with too few splits, by its first column; larger scans are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    row_key = scan.columns[0]
+    return scan.repartition(cores, row_key) if scan.select(row_key).rdd.getNumPartitions() <= cores else scan
 
 
 def melted_groups(frame: DataFrame, expressions: Sequence[str]) -> list[DataFrame]:

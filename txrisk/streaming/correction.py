@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import probability
 from txrisk.functions.matrices import to_matrix
-from txrisk.imbalance.weights import balanced_weight, count_classes
 from txrisk.ingest.labels import latest_verdicts
 from txrisk.models.model import Model
 from txrisk.models.scoring import model_inputs
@@ -75,10 +74,13 @@ class OnlineBooster:
 
     def __call__(self, reports: DataFrame, batch_no: int) -> None:
         rows = self._training_rows(checkpoint(latest_verdicts(reports)), self.corrected_model(before=batch_no))
-        counts, stumps = count_classes(rows), []
-        if self._splits and all(counts):
-            # The classes count equally, as in the saved model, and each as much as the rarer one's rows.
-            rows = rows.withColumn("weight", balanced_weight(counts) * 2 * min(counts) / sum(counts))
+        is_fraud, score = F.col(LABEL) == 1, probability(F.col("margin"))
+        missed, raised = rows.agg(F.sum(F.when(is_fraud, 1 - score)), F.sum(F.when(~is_fraud, score))).first()
+        stumps = []
+        if self._splits and missed and raised:
+            # Under these weights the model's overall level is already right. The stumps then reorder
+            # transactions instead of raising all scores, and the thresholds keep their meaning.
+            rows = rows.withColumn("weight", F.when(is_fraud, 1.0).otherwise(missed / raised))
             while len(stumps) < STUMPS_PER_BATCH and (stump := _best_stump(rows, self._splits)):
                 rows = rows.withColumn("margin", F.col("margin") + stump.margin())
                 stumps.append(stump)

@@ -36,7 +36,8 @@ class WeeklyMonitor:
         labelled = as_tallies(scores.join(within_range_of(self._labels, scores, KEY), KEY))
         added = self._tallies.append(batch_no, sum_tallies(labelled, [MODEL, WEEK]))
         changed = [row[WEEK] for row in added.select(WEEK).distinct().collect()]
-        self.weeks.append(batch_no, weekly_quality(self._tallies.read().where(F.col(WEEK).isin(changed)), self._policy))
+        tallies = self._tallies.read(before=batch_no + 1).where(F.col(WEEK).isin(changed))
+        self.weeks.append(batch_no, weekly_quality(tallies, self._policy))
 
 
 def review_events(score_log: DataFrame, reports: DataFrame, policy: Policy) -> DataFrame:
@@ -60,7 +61,7 @@ class ReviewTracker:
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         added = self._events.append(batch_no, batch.distinct())
-        events = within_range_of(self._events.read(), added, KEY)
+        events = within_range_of(self._events.read(before=batch_no + 1), added, KEY)
         entries = events.where("report_id IS NULL").select(KEY, "score", "scored_at")
         queue = entries.join(added.select(KEY).distinct(), KEY)
         matched = reviews.with_first_verdict(queue, events.where("report_id IS NOT NULL").drop("score", "scored_at"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from txrisk.operators.ordering import top_rows
 from txrisk.sources import files, schemas
 from txrisk.sources.tables import Folder
 
+_MERGED_TOGETHER = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -63,10 +64,11 @@ def run_stream(
 
 
 class BatchLog:
-    """A table to which each micro-batch adds its rows once.
+    """A table to which each micro-batch adds its rows once, as ``batch-<number>``.
 
     Spark hands the last batch over again after a crash. A batch that is already committed here is
-    not written twice, and a half-written one is never read.
+    not written twice, and a half-written one is never read. Every 32 batches are also copied into one
+    ``merged`` folder, and so are every 32 of those, so that reading a long log opens few folders.
     """
 
     def __init__(self, output: Folder, name: str, schema: StructType | str):
@@ -76,30 +78,50 @@ class BatchLog:
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        name = self._batch_name(batch_no)
-        if not self._folder.versions(name):
-            self._folder.write(name, rows.selectExpr(*self._schema.names, f"{batch_no}L AS batch_no"))
-        return self._scan(self._folder.versions(name)).drop("batch_no")
+        self._write_once(batch_no, 1, rows.selectExpr(*self._schema.names, f"{batch_no}L AS batch_no"))
+        end, size = batch_no + 1, _MERGED_TOGETHER
+        while end % size == 0:
+            self._write_once(end - size, size, self._scan(self._covering(end - size, size, end)))
+            size *= _MERGED_TOGETHER
+        return self._scan(self._covering(batch_no, 1, end)).drop("batch_no")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        versions = self._folder.versions("batch-*")
-        if before is not None:
-            versions = [path for path in versions if PurePosixPath(path).parent.name < self._batch_name(before)]
-        return self._scan(versions).drop("batch_no")
+        """The rows of the batches before one or, at the price of listing them, of all batches."""
+        return self._numbered_rows(self._count_batches() if before is None else before).drop("batch_no")
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """The log as an upserted table: each key's row from the last batch that has one."""
-        versions = self._folder.versions("batch-*")
-        rows = self._scan(versions)
-        return (top_rows(rows, keys, [F.desc("batch_no")], 1) if len(versions) > 1 else rows).drop("batch_no", "place")
+        n_batches = self._count_batches()
+        rows = self._numbered_rows(n_batches)
+        return (top_rows(rows, keys, [F.desc("batch_no")], 1) if n_batches > 1 else rows).drop("batch_no", "place")
+
+    def _count_batches(self) -> int:
+        return len(self._folder.versions("batch-*"))
+
+    def _numbered_rows(self, n_batches: int) -> DataFrame:
+        size = 1
+        while size < n_batches:
+            size *= _MERGED_TOGETHER
+        return self._scan(self._covering(0, size, n_batches))
+
+    def _covering(self, start: int, size: int, end: int) -> list[str]:
+        """The fewest committed folders that hold ``size`` batches from ``start``, but none from ``end`` on."""
+        whole = self._folder.versions(_folder_name(start, size)) if start + size <= end else []
+        if whole or size == 1:
+            return whole[-1:]
+        step = size // _MERGED_TOGETHER
+        return [path for part in range(start, min(start + size, end), step) for path in self._covering(part, step, end)]
+
+    def _write_once(self, start: int, size: int, rows: DataFrame) -> None:
+        if not self._folder.versions(_folder_name(start, size)):
+            self._folder.write(_folder_name(start, size), rows)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self._folder.spark.read.schema(StructType([*self._schema]).add("batch_no", "long")).parquet(*paths)
 
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        return self._folder.spark.read.schema(StructType([*self._schema]).add("batch_no", "long")).parquet(*versions)
 
-    @staticmethod
-    def _batch_name(batch_no: int) -> str:
-        return f"batch-{batch_no:012d}"
+def _folder_name(start: int, size: int) -> str:
+    return f"batch-{start:09d}" if size == 1 else f"merged-{start:09d}-{start + size - 1:09d}"
 
 
 def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
