@@ -52,7 +52,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         limits.BROADCAST_BYTES.key: "0",
         limits.INLINE_CATEGORIES.key: "12",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         "spark.sql.session.timeZone": "America/New_York",
     }

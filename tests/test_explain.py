@@ -156,13 +156,13 @@ def test_requests_are_answered_from_their_first_receipt(spark, awkward_dir, mode
 
 def test_requests_fall_back_to_the_surrogate(spark, small_dir, tmp_path):
     models, folder = load_models(spark, small_dir), Folder(spark, tmp_path)
-    save_models(folder, [models["surrogate"], models["linear"]])
-    fallback = jobs.predict_requests(spark, small_dir, models_dir=folder.path)
-    expected = jobs.predict_requests(spark, small_dir, model_name="surrogate")
-    assert sorted(fallback.collect()) == sorted(expected.collect())
     save_models(folder, [models["linear"]])
     with pytest.raises(MissingInputError, match="'full' or 'surrogate'"):
         jobs.predict_requests(spark, small_dir, models_dir=folder.path)
+    save_models(folder, [models["surrogate"]])
+    fallback = jobs.predict_requests(spark, small_dir, models_dir=folder.path)
+    expected = jobs.predict_requests(spark, small_dir, model_name="surrogate")
+    assert sorted(fallback.collect()) == sorted(expected.collect())
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])

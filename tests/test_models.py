@@ -25,7 +25,8 @@ def validation_rows(scores):
 
 def test_saved_models_round_trip(spark, small_dir, tmp_path):
     models = store.load_models(spark, small_dir)
-    store.save_models(Folder(spark, tmp_path), list(models.values()))
+    store.save_models(Folder(spark, tmp_path), [models["linear"], replace(models["full"], base_margin=9.0)])
+    store.save_models(Folder(spark, tmp_path), [models["full"], models["surrogate"]])
     assert store.load_models(spark, str(tmp_path)) == models
     with pytest.raises(MissingInputError, match="'other'"):
         store.choose(models, "other")

@@ -25,6 +25,9 @@ FEATURE_SCHEMA = (
 # What a row of the code table takes in memory beside its text.
 _ROW_OVERHEAD_BYTES = 64
 
+# A list of categories becomes part of the query plan, so even a short one may not be larger than this.
+_MAX_LIST_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -206,7 +209,7 @@ def _fit_texts(rows: DataFrame, names: Sequence[str]) -> tuple[list[Feature], Da
     has_rows = found.pop(len(names), None) is not None
 
     limit = INLINE_CATEGORIES.of(rows.sparkSession)
-    lists = {number: [] for number, summary in found.items() if summary.n_categories <= limit}
+    lists = {no: [] for no, size in found.items() if size.n_categories <= limit and size.n_bytes <= _MAX_LIST_BYTES}
     for number, category, _ in counts.where(F.col("series_no").isin(list(lists))).collect():
         lists[number].append(category)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from txrisk.errors import MissingInputError
 from txrisk.functions import sql
-from txrisk.functions.missing import nan_as_null
+from txrisk.functions.missing import nan_as_null, present_sql
 from txrisk.functions.times import CALENDAR_COLUMNS, transaction_date, with_calendar
 from txrisk.ingest.checks import FULL_EXTRACT, Bounds, check_extracts, require_passed
 from txrisk.ingest.identity import check_join
@@ -42,8 +42,10 @@ def is_sparse(n_missing: int, n_rows: int, max_missing_pct: float = MAX_MISSING_
 
 
 def _missing_after_join(transactions: DataFrame, identity: DataFrame) -> Mapping[str, int]:
-    """Missing counts of the identity columns. Of the wide transaction table only the ids are joined."""
-    return count_missing(transactions.select(KEY).join(nan_as_null(identity).distinct(), KEY, "left"))[1]
+    """Missing counts of the identity columns. Only ids, and whether each signal is there, enter the join."""
+    signals = (column for column in identity.dtypes if column[0] != KEY)
+    marks = (f"if({present_sql(name, dtype)} IS NULL, NULL, true) AS {sql.quoted(name)}" for name, dtype in signals)
+    return count_missing(transactions.select(KEY).join(identity.selectExpr(KEY, *marks).distinct(), KEY, "left"))[1]
 
 
 def audit(transactions: DataFrame, identity: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from txrisk.evaluation.thresholds import DEFAULT_THRESHOLD, HIGHEST
 from txrisk.features.preprocessor import Preprocessor
-from txrisk.functions import sql
 from txrisk.functions.decisions import decision, probability
 from txrisk.functions.matrices import to_matrix
 from txrisk.models.trees import Node, sum_of_leaves
@@ -40,26 +39,20 @@ class Model:
     def margin(self, inputs: str = "inputs") -> Column:
         """The margin of an array column of inputs.
 
-        Trees are evaluated on Arrow batches: as nested CASE expressions, a few hundred of them
-        outgrow what the JVM will compile.
+        It is computed on Arrow batches. As a SQL expression, forty trees or two hundred weights
+        already make a method that is too long for the JVM to compile.
         """
-        margin, trees = F.lit(self.base_margin), self.trees
-        if any(self.weights):
-            terms = [f"{sql.number(weight)} * {inputs}[{number}]" for number, weight in enumerate(self.weights)]
-            margin += F.expr(sql.balanced_sum(terms))
-        if trees:
+        parts = self.base_margin, self.weights, self.trees
 
-            @F.arrow_udf("double")
-            def tree_margin(rows: pa.Array) -> pa.Array:
-                return pa.array(sum_of_leaves(trees, to_matrix(rows)))
+        @F.arrow_udf("double")
+        def model_margin(rows: pa.Array) -> pa.Array:
+            return pa.array(_margins(*parts, to_matrix(rows)))
 
-            margin += tree_margin(inputs)
-        return margin
+        return model_margin(inputs)
 
     def score_matrix(self, inputs: np.ndarray) -> np.ndarray:
         """The scores of a few rows of inputs that are already in memory."""
-        margins = self.base_margin + sum_of_leaves(self.trees, inputs) + (inputs @ self.weights if self.weights else 0)
-        return (1 + np.tanh(margins / 2)) / 2
+        return (1 + np.tanh(_margins(self.base_margin, self.weights, self.trees, inputs) / 2)) / 2
 
     def decide(self, score: Column) -> Column:
         return decision(score, self.f2_threshold, self.hard_block_threshold)
@@ -72,3 +65,9 @@ class Model:
     def score(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of raw rows, of which the first is the row key, and their ``score``."""
         return self.score_inputs(self.preprocessor.transform(frame, keep)).select(*keep, "score")
+
+
+def _margins(base: float, weights: Sequence[float], trees: Sequence[Node], inputs: np.ndarray) -> np.ndarray:
+    # Unlike a matrix product, this sum rounds a row the same way wherever it stands in the batch.
+    linear = (inputs * weights).sum(axis=1) if any(weights) else 0.0
+    return base + linear + sum_of_leaves(trees, inputs)

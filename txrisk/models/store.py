@@ -33,7 +33,12 @@ _SCHEMAS = {
 
 
 def save_models(output: Folder, models: Sequence[Model]) -> str:
-    """Replace the folder's models, all tables in one step, and return where they are."""
+    """Add models to a folder, replacing those of the same name, and return where they are.
+
+    All tables change in one step. Several training jobs can thus fill one folder for serving.
+    """
+    saved = load_models(output.spark, output.path) if output.versions(MODELS) else {}
+    models = list((saved | {model.name: model for model in models}).values())
     rows = {
         "model_configs": map(_config_row, models),
         "model_features": [row for model in models for row in _feature_rows(model)],

@@ -39,7 +39,7 @@ class Node(NamedTuple):
 
 def sum_of_leaves(trees: Sequence[Node], inputs: np.ndarray) -> np.ndarray:
     """For each row of a matrix of inputs, the sum of the leaves that it reaches."""
-    columns = np.ascontiguousarray(inputs.T)
+    columns = np.ascontiguousarray(inputs.T) if trees else None
 
     def reached(node: Node) -> np.ndarray | float:
         if node.is_leaf:
