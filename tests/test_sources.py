@@ -3,7 +3,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from txrisk.errors import MissingInputError
+from txrisk.errors import DataQualityError, MissingInputError
 from txrisk.sources.scratch import CHECKPOINT_SETTING, shared_root, stage
 from txrisk.sources.tables import Folder, output_folder
 
@@ -32,6 +32,15 @@ def test_documents_round_trip(spark, tmp_path):
         assert folder.read_json("facts") == document
 
 
+def test_csv_columns_are_found_by_their_header(spark, tmp_path):
+    (tmp_path / "tx_identity.csv").write_text('DeviceInfo,TransactionID,id-01\n"10"" tab, grey",7,\n')
+    (row,) = Folder(spark, tmp_path).read("tx_identity").collect()
+    assert list(row.asDict().items()) == [("transaction_id", 7), ("id_01", None), ("device_info", '10" tab, grey')]
+    (tmp_path / "card_transactions.csv").write_text("transaction_id,colour\n7,red\n")
+    with pytest.raises(DataQualityError, match="colour"):
+        Folder(spark, tmp_path).read("card_transactions")
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="score_log"):
         Folder(spark, tmp_path).read("score_log")

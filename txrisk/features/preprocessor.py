@@ -10,7 +10,7 @@ from txrisk.functions import sql
 from txrisk.ingest.snapshot import feature_columns
 from txrisk.limits import INLINE_CATEGORIES
 from txrisk.operators.joins import look_up
-from txrisk.operators.ordering import running_totals
+from txrisk.operators.ordering import numbered
 from txrisk.operators.quantiles import Distributions
 from txrisk.operators.wide import melt
 from txrisk.session import run_together
@@ -228,6 +228,5 @@ def _fit_texts(rows: DataFrame, names: Sequence[str]) -> tuple[list[Feature], Da
 
 
 def _code_table(categories: DataFrame, names: Sequence[str]) -> DataFrame:
-    numbered = running_totals(categories.withColumn("one", F.lit(1)), ["series_no"], ["category"], ["one"])
     feature = f"{sql.array(map(sql.text, names))}[series_no] AS feature"
-    return stage(numbered.selectExpr(feature, "category", "one_so_far - 1 AS code"))
+    return stage(numbered(categories, ["series_no"], ["category"]).selectExpr(feature, "category", "place - 1 AS code"))

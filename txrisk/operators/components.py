@@ -53,13 +53,13 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace each block of edges by stars that connect the same nodes, pointing from larger to smaller."""
     block_rows = ROWS_PER_KEY.of(edges.sparkSession)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_rows):
             nodes, ends = np.unique(np.stack([column.to_numpy() for column in block.columns]), return_inverse=True)
             roots = nodes[_smallest_reachable(len(nodes), ends.reshape(2, -1))]
             yield pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
 
-    return checkpoint(edges.select("node", "other").mapInArrow(contract, "node bigint, other bigint").distinct())
+    return checkpoint(edges.select("node", "other").mapInArrow(to_stars, "node bigint, other bigint").distinct())
 
 
 def _smallest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:

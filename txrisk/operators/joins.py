@@ -6,29 +6,34 @@ not when one side is an aggregate on the join key, which is the usual case here,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.draws import SEED, uniform
 from txrisk.limits import BROADCAST_BYTES, ROWS_PER_KEY
 
 # Bounds the broadcast list of salted keys. A key beyond it has under 1/100,000 of the rows and joins unsalted.
 _MAX_SALTED_KEYS = 100_000
 
+# Key sizes are estimated from this many of a task's worth of rows, which is right to about 3%.
+_PROBES_PER_TASK = 1_000
+
 
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], scatter_by: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join in which no task gets much more than ``ROWS_PER_KEY`` facts of one key.
 
-    A narrow count finds the hot keys, null included. Their facts are scattered by a hash of column
-    ``scatter_by``, and their row of ``table`` is repeated once per salt. ``facts`` is read twice.
+    A first, narrow pass over ``facts`` estimates which keys are hot, null included. Their facts are
+    scattered by a hash of BIGINT column ``scatter_by``, and their row of ``table`` is repeated per salt.
     """
     spark = facts.sparkSession
     limit = ROWS_PER_KEY.of(spark)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = (
-        facts.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / limit).alias("_salts"))
+        facts.where(uniform("hot keys", SEED, scatter_by) * limit < _PROBES_PER_TASK)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / min(limit, _PROBES_PER_TASK)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(_MAX_SALTED_KEYS)
@@ -40,7 +45,7 @@ def salted_join(
     hot = F.broadcast(spark.createDataFrame(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def with_salt(frame: DataFrame, salt) -> DataFrame:
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.select("*", key_hash).join(hot, "_key_hash", "left").select(*frame.columns, salt.alias("_salt"))
 
     same_types = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})

@@ -1,4 +1,4 @@
-"""Running totals and top rows within groups of any size."""
+"""Running totals, row numbers and top rows within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -45,6 +45,12 @@ def running_totals(
     return ranged.join(offsets, keys).select(*frame.columns, *added)
 
 
+def numbered(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, in the manner of ``running_totals``."""
+    counted = running_totals(frame.withColumn("_rows", F.lit(1)), by, order, ["_rows"])
+    return counted.select(*frame.columns, F.col("_rows_so_far").alias("place"))
+
+
 def _sort_key(order: Sequence[Column | str]) -> Column | str:
     """A single key stays bare, which lets Spark aggregate by hashing where a struct needs a sort."""
     return order[0] if len(order) == 1 else F.struct(*order)

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from txrisk.errors import MissingInputError
 from txrisk.session import run_together
 from txrisk.sources import files, schemas
-from txrisk.sources.scratch import fresh_path, stage
+from txrisk.sources.csv_files import read_csv
+from txrisk.sources.scratch import fresh_path
 
 COMMIT_MARK = "_COMMITTED"
 _VERSIONS = "v[0-9]*-*"
@@ -53,10 +54,9 @@ class Folder:
         path = self._find(name)
         if path is None:
             raise MissingInputError(f"no table '{name}' in {self.path}")
-        if not path.endswith(".csv"):
-            return self.spark.read.parquet(path)
-        # Text is parsed once; the jobs then scan the columns that they need.
-        return stage(self.spark.read.csv(path, schemas.BY_TABLE[name], header=True, escape='"', mode="FAILFAST"))
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, schemas.BY_TABLE[name])
+        return self.spark.read.parquet(path)
 
     def read_json(self, name: str) -> Any:
         return json.loads(files.read_text(self.spark, f"{self.latest(name).path}/{name}.json"))
