@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.helpers import assert_same_rows, defined_result, roc_auc, to_pandas
+from tests.helpers import assert_same_rows, defined_result, roc_auc, spark_settings, to_pandas
 from txrisk.models.store import load_model
 from txrisk.sources import schemas
 from txrisk.sources.tables import Folder
@@ -70,7 +70,8 @@ def check_stream(spark, monkeypatch, awkward_dir, tmp_path):
 
     def check(name: str, streamed: list[str], last_log: str):
         feed = Feed(awkward_dir, tmp_path / "in", streamed)
-        result = run_with_a_crash(spark, monkeypatch, getattr(jobs, name), feed, output.path, last_log)
+        with spark_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+            result = run_with_a_crash(spark, monkeypatch, getattr(jobs, name), feed, output.path, last_log)
         assert_same_rows(result, defined_result(name, awkward_dir))
         assert len(output.versions(f"{last_log}/batch-*")) == N_PARTS
         return lambda log: to_pandas(spark.read.parquet(*output.versions(f"{log}/batch-*")))
@@ -106,7 +107,7 @@ def test_velocity(check_stream):
 
 
 def test_weekly_monitoring(check_stream):
-    check_stream("stream_weekly_monitoring", ["score_log"], "score_tallies")
+    check_stream("stream_weekly_monitoring", ["score_log"], "labelled_scores")
 
 
 def test_review_verdicts(check_stream):

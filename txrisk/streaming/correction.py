@@ -23,7 +23,7 @@ from txrisk.models.trees import Node
 from txrisk.sources.schemas import KEY, LABEL, TIME
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder, small_frame
-from txrisk.streaming.runner import BatchLog, within_range_of
+from txrisk.streaming.runner import BatchLog, range_of
 
 CORRECTED = "corrected"
 STUMPS_PER_BATCH = 5
@@ -91,8 +91,8 @@ class OnlineBooster:
 
         Verdicts alone would mislead: a payment with a low score is reported only if it was fraud.
         """
-        judged = within_range_of(self._transactions, verdicts, KEY).join(verdicts, KEY, "left_semi")
-        period = model_inputs(within_range_of(self._transactions, judged, TIME), model)
+        judged = self._transactions.where(range_of(verdicts, KEY)).join(verdicts, KEY, "left_semi")
+        period = model_inputs(self._transactions.where(range_of(judged, TIME)), model)
         labelled = (
             period.join(verdicts.select(KEY, F.col(LABEL).alias("verdict")), KEY, "left")
             .where(f"verdict IS NOT NULL OR {LABEL} = 0")

@@ -15,7 +15,7 @@ from txrisk.session import run_together
 from txrisk.sources.schemas import CSV_LINES, IDENTITY, KEY, TRANSACTIONS
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog, within_range_of
+from txrisk.streaming.runner import BatchLog, range_of
 
 _KINDS = (TRANSACTION_FILES, IDENTITY_FILES)
 _DERIVED = ", ".join([*(f"{name} int" for name in CALENDAR_COLUMNS), "has_identity boolean"])
@@ -56,7 +56,7 @@ class DeliveryWriter:
         )
         lines = updates.selectExpr("status", "coalesce(transaction, identity) AS line").select("status", "line.*")
         bad = deliveries.rejected(lines)
-        known = within_range_of(self.quarantine.read(before=batch_no), bad, "delivered_at")
+        known = self.quarantine.read(before=batch_no).where(range_of(bad, "delivered_at"))
         run_together(
             self._spark,
             partial(self.transactions.append, batch_no, with_calendar(rows)),

@@ -43,7 +43,8 @@ def stream_card_velocity(
     """Give each payment request its card's count and spend over the last hour and day, as known when it arrives."""
     output = output_folder(spark, output_dir)
     writer = requests.VelocityWriter(output)
-    run_stream(read_stream(spark, input_dir, "score_requests", pace), writer, output, "request_velocity", pace)
+    stream = read_stream(spark, input_dir, "score_requests", pace).select(*requests.VELOCITY_INPUTS)
+    run_stream(stream, writer, output, "request_velocity", pace)
     return writer.payments.read().where(F.col(CARD).isNotNull()).select(REQUEST_ID, CARD, *requests.VELOCITY_COLUMNS)
 
 
@@ -57,8 +58,7 @@ def stream_weekly_monitoring(
     """Keep each model's weekly error counts, rates, average precision and alert up to date as scores come in."""
     output = output_folder(spark, output_dir)
     monitor = monitors.WeeklyMonitor(read_transactions(spark, input_dir), policy, output)
-    scores = monitors.new_scores(read_stream(spark, input_dir, "score_log", pace))
-    run_stream(scores, monitor, output, "weekly_quality", pace)
+    run_stream(read_stream(spark, input_dir, "score_log", pace), monitor, output, "weekly_quality", pace)
     return monitor.weeks.current([MODEL, WEEK])
 
 

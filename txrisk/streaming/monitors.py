@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.evaluation.scores import MODEL, as_tallies, has_score, sum_tallies
+from txrisk.evaluation.scores import MODEL, as_tallies, label_scores
 from txrisk.evaluation.thresholds import COUNTS
 from txrisk.functions.decisions import Policy
 from txrisk.functions.times import hours
 from txrisk.monitoring import reviews
 from txrisk.monitoring.drift import WEEK, scoring_period, weekly_quality
 from txrisk.sources.schemas import KEY, LABEL
-from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog, within_range_of
-
-
-def new_scores(score_log: DataFrame) -> DataFrame:
-    """Each model's score of a transaction, the first time that it comes. No watermark: no row is too late."""
-    return score_log.where(has_score()).select(KEY, MODEL, "score", scoring_period("week")).dropDuplicates([KEY, MODEL])
+from txrisk.streaming.runner import BatchLog, range_of
 
 
 class WeeklyMonitor:
-    """Logs each batch of ``new_scores`` as ``score_tallies`` and upserts its weeks into ``weekly_quality``."""
+    """Logs each batch's new scores as ``labelled_scores`` and upserts their weeks into ``weekly_quality``.
+
+    Repeats are removed within the batch and then against the log. A streaming ``dropDuplicates`` would
+    send all copies of a row to one task first.
+    """
 
     def __init__(self, transactions: DataFrame, policy: Policy, output: Folder):
-        self._labels, self._policy = transactions.select(KEY, LABEL), policy
+        self._transactions, self._policy = transactions, policy
         week = f"{MODEL} string, {WEEK} date"
-        self._tallies = BatchLog(output, "score_tallies", f"{week}, score double, frauds bigint, legits bigint")
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
         rates = "recall double, fpr double, pr_auc double"
+        self._scores = BatchLog(output, "labelled_scores", f"{week}, {KEY} bigint, score double, {LABEL} int")
         self.weeks = BatchLog(output, "weekly_quality", f"{week}, {counts}, {rates}, alert boolean")
 
-    def __call__(self, scores: DataFrame, batch_no: int) -> None:
-        scores = checkpoint(scores)
-        labelled = as_tallies(scores.join(within_range_of(self._labels, scores, KEY), KEY))
-        added = self._tallies.append(batch_no, sum_tallies(labelled, [MODEL, WEEK]))
+    def __call__(self, batch: DataFrame, batch_no: int) -> None:
+        in_batch_range = range_of(batch, KEY)
+        labelled = label_scores(batch, self._transactions.where(in_batch_range), [scoring_period("week")])
+        known = self._scores.read(before=batch_no).where(in_batch_range)
+        added = self._scores.append(batch_no, labelled.join(known, [KEY, MODEL], "left_anti"))
+
         changed = [row[WEEK] for row in added.select(WEEK).distinct().collect()]
-        tallies = self._tallies.read(before=batch_no + 1).where(F.col(WEEK).isin(changed))
-        self.weeks.append(batch_no, weekly_quality(tallies, self._policy))
+        scores = self._scores.read(before=batch_no + 1).where(F.col(WEEK).isin(changed))
+        self.weeks.append(batch_no, weekly_quality(as_tallies(scores), self._policy))
 
 
 def review_events(score_log: DataFrame, reports: DataFrame, policy: Policy) -> DataFrame:
@@ -61,7 +61,7 @@ class ReviewTracker:
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         added = self._events.append(batch_no, batch.distinct())
-        events = within_range_of(self._events.read(before=batch_no + 1), added, KEY)
+        events = self._events.read(before=batch_no + 1).where(range_of(added, KEY))
         entries = events.where("report_id IS NULL").select(KEY, "score", "scored_at")
         queue = entries.join(added.select(KEY).distinct(), KEY)
         matched = reviews.with_first_verdict(queue, events.where("report_id IS NOT NULL").drop("score", "scored_at"))

@@ -17,10 +17,11 @@ from txrisk.session import run_together
 from txrisk.sources.schemas import AMOUNT, CARD, SCORE_REQUESTS
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog, within_range_of
+from txrisk.streaming.runner import BatchLog, range_of
 
 MAX_DELAY_HOURS = 24
 VELOCITY_HOURS = (1, 24)
+VELOCITY_INPUTS = (REQUEST_ID, CARD, AMOUNT, "requested_at", "received_at")
 VELOCITY_COLUMNS = tuple(f"{measure}_{span}h" for measure in ("n", "amount") for span in VELOCITY_HOURS)
 
 _MICROS_PER_HOUR = HOUR * 1_000_000
@@ -37,7 +38,7 @@ def _new_requests(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would keep any one of a batch's copies, and a watermark would forget old ids.
     """
-    known = within_range_of(earlier, batch, REQUEST_ID).select(REQUEST_ID)
+    known = earlier.where(range_of(batch, REQUEST_ID)).select(REQUEST_ID)
     return checkpoint(first_receipts(batch.where(~_is_late())).join(known, REQUEST_ID, "left_anti"))
 
 
@@ -76,7 +77,7 @@ class VelocityWriter:
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         earlier = self.payments.read(before=batch_no)
-        requests = _new_requests(batch.select(REQUEST_ID, CARD, AMOUNT, "requested_at", "received_at"), earlier)
+        requests = _new_requests(batch, earlier)
         paid_micros = epoch_micros(F.col("requested_at"))
         payments = requests.withColumns({"paid_micros": paid_micros, **split_amount(F.col(AMOUNT))})
         carded = payments.where(F.col(CARD).isNotNull())

@@ -1,9 +1,10 @@
 """Reading tables as streams, and writing micro-batches exactly once."""
 
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,7 +87,7 @@ class BatchLog:
         return self._scan(self._covering(batch_no, 1, end)).drop("batch_no")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the batches before one or, at the price of listing them, of all batches."""
+        """The rows of all batches, or of those before one."""
         return self._numbered_rows(self._count_batches() if before is None else before).drop("batch_no")
 
     def current(self, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +97,8 @@ class BatchLog:
         return (top_rows(rows, keys, [F.desc("batch_no")], 1) if n_batches > 1 else rows).drop("batch_no", "place")
 
     def _count_batches(self) -> int:
-        return len(self._folder.versions("batch-*"))
+        """Batch numbers have no gaps, so the first missing one is found by bisection instead of a listing."""
+        return bisect(range(10**9), False, key=lambda batch_no: not self._folder.versions(_folder_name(batch_no, 1)))
 
     def _numbered_rows(self, n_batches: int) -> DataFrame:
         size = 1
@@ -124,7 +126,9 @@ def _folder_name(start: int, size: int) -> str:
     return f"batch-{start:09d}" if size == 1 else f"merged-{start:09d}-{start + size - 1:09d}"
 
 
-def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows whose value lies in the batch's range. Parquet statistics then skip most of a long history."""
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+def range_of(batch: DataFrame, column: str) -> Column:
+    """Whether a row's value lies in the batch's range. By this, Parquet statistics skip most of a long history."""
+    # The bounds travel as text, which keeps a timestamp clear of the time zones of Python and the session.
+    low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    dtype = batch.schema[column].dataType
+    return F.col(column).between(F.lit(low).cast(dtype), F.lit(high).cast(dtype))
