@@ -69,6 +69,7 @@ def _at_origin(value: float, elsewhere: Column) -> Column:
 
 
 def pr_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Precision and recall at every distinct score, and the end point that flags nothing."""
     return _with_origin(points, by).select(
         *by,
         (F.col("tp") + F.col("fp")).alias("n_flagged"),

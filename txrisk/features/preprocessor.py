@@ -50,11 +50,13 @@ class Feature:
     is_given: bool = True
 
     def filled_sql(self) -> str:
+        """The raw value, or the fill value if it is missing or the column is not given."""
         value = _number_sql(self.name) if self.is_numeric else _text_sql(self.name)
         fill = sql.number(self.fill_number) if self.is_numeric else sql.text(self.fill_text)
         return f"coalesce({value}, {fill})" if self.is_given else fill
 
     def input_sql(self) -> str:
+        """The model input, a DOUBLE that is never missing."""
         if self.table_bytes:
             return f"double(coalesce({sql.quoted(self.code_column)}, -1))"
         if not self.is_numeric:
@@ -120,6 +122,7 @@ class Preprocessor:
         return frame
 
     def inputs_sql(self) -> str:
+        """The array of all inputs, for a frame that has been through ``with_codes``."""
         return sql.array(feature.input_sql() for feature in self.features)
 
     def transform(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -137,6 +140,7 @@ class Preprocessor:
 
     @classmethod
     def from_rows(cls, rows: Sequence[Row], codes: DataFrame | None) -> "Preprocessor":
+        """The inverse of ``to_rows``. The code table is measured, not collected."""
         sizes = {} if codes is None else {row[0]: row[1:] for row in codes.groupBy("feature").agg(*_sizes()).collect()}
 
         def feature(row: Row) -> Feature:
@@ -156,6 +160,7 @@ class Preprocessor:
         return cls(tuple(map(feature, sorted(rows, key=lambda row: row.feature_no))), codes if sizes else None)
 
     def save(self, folder: Folder) -> None:
+        """Store features and code table as one version of ``preprocessor``."""
         with folder.new_version("preprocessor") as path:
             small_frame(folder.spark, self.to_rows(), FEATURE_SCHEMA).write.parquet(f"{path}/features.parquet")
             if self.codes is not None:

@@ -60,6 +60,7 @@ class Lottery:
         return [Draw(self._purpose, self._seed, self.n_rows, list(quota), cut_offs(quota)) for quota in quotas]
 
     def share(self, share: float) -> list[int]:
+        """The quota that takes this share of each class."""
         return [nearest_count(share * n) for n in self.n_rows]
 
 
@@ -86,6 +87,7 @@ def split_name(is_validation: Column) -> Column:
 
 
 def draw_validation(transactions: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> Draw:
+    """The validation rows of the stratified split: a share of each class, to the nearest row."""
     lottery = Lottery(transactions, VALIDATION, seed)
     return lottery.draw(lottery.share(share))[0]
 
@@ -115,6 +117,7 @@ def sample(transactions: DataFrame, size: int, seed: int = SEED) -> DataFrame:
 
 
 def stratified_sample(transactions: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` rows, or all if there are fewer, with the same fraud rate."""
     lottery = Lottery(transactions, "subsample", seed)
     if size >= sum(lottery.n_rows):
         return transactions
@@ -122,6 +125,7 @@ def stratified_sample(transactions: DataFrame, size: int, seed: int = SEED) -> D
 
 
 def before(day: datetime.date) -> Column:
+    """Whether a transaction was made before a day began."""
     return F.col(TIME) < offset_of(day)
 
 

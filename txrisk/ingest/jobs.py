@@ -96,6 +96,7 @@ def _parse_files(
     shown: list[str],
     *totals: Column,
 ) -> DataFrame:
+    """Write one kind of file as typed rows and a quarantine, and report on each line as stored."""
     lines = read_table(spark, input_dir, "csv_lines").distinct()
     classified = checkpoint(deliveries.classify(lines, kind))
     origin = ["file_name", "line_no"]

@@ -111,6 +111,7 @@ def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budg
 
 
 def _record_choice(models: Sequence[Model], cards: dict[str, Row], points: DataFrame, output: Folder) -> None:
+    """Save the models with their thresholds, and write what describes the best one."""
     best = next(model for model in models if cards[model.name].is_best)
     card = cards[best.name]
     sweep = thresholds.sweep(points.where(F.col(MODEL) == best.name), [MODEL], thresholds.CHART_STEPS)

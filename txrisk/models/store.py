@@ -95,6 +95,7 @@ def _feature_rows(model: Model) -> Iterator[tuple]:
 
 
 def _node_rows(model: Model) -> Iterator[tuple]:
+    """Nodes are numbered breadth first, so children take the next two free numbers."""
     names = model.preprocessor.names
     for tree_no, tree in enumerate(model.trees):
         children = count(1)
@@ -106,6 +107,7 @@ def _node_rows(model: Model) -> Iterator[tuple]:
 
 
 def _assemble(config: Row, all_features: Sequence[Row], all_nodes: Sequence[Row], codes: DataFrame | None) -> Model:
+    """One model from its rows of the saved tables."""
     feature_rows = [row for row in all_features if row.model_name == config.model_name]
     own_codes = None if codes is None else codes.where(F.col("model_name") == config.model_name).drop("model_name")
     preprocessor = Preprocessor.from_rows(feature_rows, own_codes)

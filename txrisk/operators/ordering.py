@@ -42,7 +42,8 @@ def running_totals(
             F.coalesce(F.lead(name).over(rows), f"_{name}_after").alias(f"{name}_next"),
         ]
     offsets = ranged.groupBy(*keys).agg(*subtotals).select(*keys, *carried)
-    return ranged.join(offsets, keys).select(*frame.columns, *added)
+    # Every row has a match. As a left join, it is optimised away for readers that need no added column.
+    return ranged.join(offsets, keys, "left").select(*frame.columns, *added)
 
 
 def numbered(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -113,6 +113,7 @@ class Distributions:
         return [[quantile(no, probability) for probability in probabilities] for no in range(len(self.counts))]
 
     def _divide(self, mixed: Sequence[tuple[int, _Bucket]]) -> dict[tuple[int, _Bucket], list[_Bucket]]:
+        """In one pass, a finer histogram of each of the (series_no, bucket) pairs."""
         members = [
             f"if({self._series[no]} >= {sql.number(bucket.low)} AND {self._series[no]} <= {sql.number(bucket.high)},"
             f" {self._series[no]}, NULL)"

@@ -37,6 +37,8 @@ _SUMS = [f"{side}_{name}" for side in _SIDES for name in ("residual", "curvature
 
 
 class Stump(NamedTuple):
+    """A tree with one split."""
+
     feature_no: int
     split_at: float
     left_value: float
