@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.helpers import assert_same_rows, defined_result, roc_auc, spark_settings, to_pandas
+from tests.helpers import assert_same_rows, defined_result, read_pandas, roc_auc, spark_settings, to_pandas
 from txrisk.models.store import load_model
 from txrisk.sources import schemas
 from txrisk.sources.tables import Folder
@@ -90,15 +91,26 @@ def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
     assert sorted(row.id for row in log.current(["parity"]).collect()) == [12, 13]
 
 
-def test_decisions(check_stream):
+def test_decisions(check_stream, awkward_dir):
     read = check_stream("stream_predict_requests", ["score_requests"], "decisions")
     decisions, quarantine = read("decisions"), read("request_quarantine")
     invalid = quarantine.query("reason == 'invalid'")
     routes = {"flagged": read("review_queue"), "blocked": read("declines"), "invalid": invalid}
     for decision, routed in routes.items():
         assert sorted(routed["request_id"]) == sorted(decisions["request_id"][decisions["decision"] == decision])
-    late = quarantine.query("reason == 'late'")
-    assert len(late) and (late["received_at"] - late["requested_at"] > datetime.timedelta(days=1)).all()
+    sent = read_pandas(awkward_dir, "score_requests").drop_duplicates(["request_id", "received_at"])
+    late = sent[sent["received_at"] - sent["requested_at"] > datetime.timedelta(days=1)]
+    assert len(late) and sorted(quarantine.query("reason == 'late'")["request_id"]) == sorted(late["request_id"])
+
+
+def test_a_file_of_requests_sent_twice_adds_nothing(spark, small_dir, tmp_path):
+    arrivals, output = tmp_path / "score_requests.parquet", Folder(spark, tmp_path / "out")
+    arrivals.mkdir()
+    for name in ("first.parquet", "again.parquet"):
+        shutil.copyfile(f"{small_dir}/score_requests.parquet", arrivals / name)
+        jobs.stream_predict_requests(spark, str(tmp_path), output.path, models_dir=small_dir)
+    for log in ("decisions", "request_quarantine"):
+        assert [spark.read.parquet(path).isEmpty() for path in output.versions(f"{log}/batch-*")] == [False, True]
 
 
 def test_velocity(check_stream):

@@ -56,9 +56,9 @@ class DeliveryWriter:
         )
         lines = updates.selectExpr("status", "coalesce(transaction, identity) AS line").select("status", "line.*")
         bad = deliveries.rejected(lines)
-        known = self.quarantine.read(before=batch_no).where(range_of(bad, "delivered_at"))
+        bad = self.quarantine.unseen(bad, ["file_name", "line_no"], batch_no, within=range_of(bad, "delivered_at"))
         run_together(
             self._spark,
             partial(self.transactions.append, batch_no, with_calendar(rows)),
-            partial(self.quarantine.append, batch_no, bad.join(known, ["file_name", "line_no"], "left_anti")),
+            partial(self.quarantine.append, batch_no, bad),
         )

@@ -30,10 +30,9 @@ class WeeklyMonitor:
         self.weeks = BatchLog(output, "weekly_quality", f"{week}, {counts}, {rates}, alert boolean")
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        in_batch_range = range_of(batch, KEY)
-        labelled = label_scores(batch, self._transactions.where(in_batch_range), [scoring_period("week")])
-        known = self._scores.read(before=batch_no).where(in_batch_range)
-        added = self._scores.append(batch_no, labelled.join(known, [KEY, MODEL], "left_anti"))
+        ids = range_of(batch, KEY)
+        labelled = label_scores(batch, self._transactions.where(ids), [scoring_period("week")])
+        added = self._scores.append(batch_no, self._scores.unseen(labelled, [KEY, MODEL], batch_no, within=ids))
 
         changed = [row[WEEK] for row in added.select(WEEK).distinct().collect()]
         scores = self._scores.read(before=batch_no + 1).where(F.col(WEEK).isin(changed))

@@ -33,13 +33,12 @@ def _is_late() -> Column:
     return F.col("received_at") > F.col("requested_at") + hours(MAX_DELAY_HOURS)
 
 
-def _new_requests(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def _new_requests(batch: DataFrame, batch_no: int, log: BatchLog, ids: Column) -> DataFrame:
     """The timely requests of a batch, without retries of each other or of earlier ones.
 
     ``dropDuplicates`` would keep any one of a batch's copies, and a watermark would forget old ids.
     """
-    known = earlier.where(range_of(batch, REQUEST_ID)).select(REQUEST_ID)
-    return checkpoint(first_receipts(batch.where(~_is_late())).join(known, REQUEST_ID, "left_anti"))
+    return checkpoint(log.unseen(first_receipts(batch.where(~_is_late())), [REQUEST_ID], batch_no, within=ids))
 
 
 class DecisionWriter:
@@ -53,12 +52,14 @@ class DecisionWriter:
         self.quarantine = BatchLog(output, "request_quarantine", StructType([*SCORE_REQUESTS]).add("reason", "string"))
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        requests = _new_requests(batch, self.decisions.read(before=batch_no))
+        ids = range_of(batch, REQUEST_ID)
+        requests = _new_requests(batch, batch_no, self.decisions, ids)
         due = F.when(F.col("decision") == FLAGGED, F.col("received_at") + hours(self._policy.review_hours))
         answers = answer_requests(requests, self._model, ["requested_at", "received_at"]).withColumn("review_due", due)
         decided = self.decisions.append(batch_no, answers)
 
         late = batch.where(_is_late()).distinct().withColumn("reason", F.lit("late"))
+        late = self.quarantine.unseen(late, [REQUEST_ID, "received_at"], batch_no, within=ids)
         invalid = requests.where(~is_valid_request()).withColumn("reason", F.lit(INVALID))
         run_together(
             self._spark,
@@ -76,14 +77,13 @@ class VelocityWriter:
         self.payments = BatchLog(output, "request_velocity", f"{_PAYMENTS}, {features}")
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self.payments.read(before=batch_no)
-        requests = _new_requests(batch, earlier)
+        requests = _new_requests(batch, batch_no, self.payments, range_of(batch, REQUEST_ID))
         paid_micros = epoch_micros(F.col("requested_at"))
         payments = requests.withColumns({"paid_micros": paid_micros, **split_amount(F.col(AMOUNT))})
         carded = payments.where(F.col(CARD).isNotNull())
 
         oldest = F.lit(carded.agg(F.min("paid_micros")).first()[0]) - max(VELOCITY_HOURS) * _MICROS_PER_HOUR
-        recent = earlier.where(F.col("paid_micros") >= oldest).drop(*VELOCITY_COLUMNS)
+        recent = self.payments.read(before=batch_no).where(F.col("paid_micros") >= oldest).drop(*VELOCITY_COLUMNS)
         history = salted_join(recent, carded.select(CARD).distinct(), [CARD], REQUEST_ID)
         self.payments.append(batch_no, payments.join(velocity_on_arrival(carded, history), REQUEST_ID, "left"))
 

@@ -90,6 +90,10 @@ class BatchLog:
         """The rows of all batches, or of those before one."""
         return self._numbered_rows(self._count_batches() if before is None else before).drop("batch_no")
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_no: int, within: Column) -> DataFrame:
+        """The rows whose keys no earlier batch has logged. Only the part of the log ``within`` a range is read."""
+        return rows.join(self.read(before=batch_no).where(within).select(*keys), list(keys), "left_anti")
+
     def current(self, keys: Sequence[str]) -> DataFrame:
         """The log as an upserted table: each key's row from the last batch that has one."""
         n_batches = self._count_batches()
