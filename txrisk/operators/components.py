@@ -55,13 +55,18 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_rows):
-            nodes, ends = np.unique(np.stack([column.to_numpy() for column in block.columns]), return_inverse=True)
-            roots = nodes[_smallest_reachable(len(nodes), ends.reshape(2, -1))]
-            yield pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
+            yield stars(np.stack([column.to_numpy() for column in block.columns]))
 
     return checkpoint(edges.select("node", "other").mapInArrow(to_stars, "node bigint, other bigint").distinct())
 
 
+def stars(edges: np.ndarray) -> pa.RecordBatch:
+    """At most one edge (node, other) per node that connect what the columns of a 2-row array connect."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    roots = nodes[_smallest_reachable(len(nodes), ends.reshape(edges.shape))]
+    return pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
+
+
 def _smallest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
     roots = np.arange(n_nodes)
     while ((joined := roots[ends])[0] != joined[1]).any():
