@@ -19,6 +19,10 @@ def ticket(purpose: str, seed: int, key: str = "transaction_id") -> Column:
     return F.expr(ticket_sql(purpose, seed, key))
 
 
-def uniform(purpose: str, seed: int, key: str) -> Column:
+def uniform_sql(purpose: str, seed: int, key: str) -> str:
     """A random double from 0 up to, but not including, 1."""
-    return F.shiftrightunsigned(ticket(purpose, seed, key), 11) / float(1 << 53)
+    return f"(shiftrightunsigned({ticket_sql(purpose, seed, key)}, 11) / {1 << 53}D)"
+
+
+def uniform(purpose: str, seed: int, key: str) -> Column:
+    return F.expr(uniform_sql(purpose, seed, key))

@@ -24,6 +24,12 @@ def fraction_sort_key(part: str, whole: str) -> Column:
     return F.expr(f"array({scaled} div {whole}, CAST({scaled} % {whole} AS DECIMAL(18,0)) * {scale} div {whole})")
 
 
+def f_beta(beta: float) -> Column:
+    """From columns tp, fp and fn: the F-score that counts recall as ``beta`` times as important as precision."""
+    weighted_hits = (1 + beta**2) * F.col("tp")
+    return share_or_zero(weighted_hits, weighted_hits + beta**2 * F.col("fn") + F.col("fp"))
+
+
 def confusion_rates() -> dict[str, Column]:
     """Precision, recall, F2 and accuracy from columns tp, fp, fn and tn; 0 where undefined.
 
@@ -33,6 +39,6 @@ def confusion_rates() -> dict[str, Column]:
     return {
         "precision": share_or_zero(tp, tp + fp),
         "recall": share_or_zero(tp, tp + fn),
-        "f2": share_or_zero(5 * tp, 5 * tp + 4 * fn + fp),
+        "f2": f_beta(2),
         "accuracy": share_or_zero(tp + tn, tp + fp + fn + tn),
     }

@@ -14,6 +14,7 @@ from txrisk.functions.missing import present_sql
 
 _COUNTED_TOGETHER = 80
 _MELTED_TOGETHER = 36
+_CORES_PER_TINY_SPLIT = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,24 +22,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, by its first column; larger scans are left alone."""
+    """Share out, by its first column, a scan that would leave most cores idle.
+
+    Spark plans so few splits only when each has a few megabytes, so a large scan is never shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     row_key = scan.columns[0]
-    return scan.repartition(cores, row_key) if scan.select(row_key).rdd.getNumPartitions() <= cores else scan
+    is_tiny = scan.select(row_key).rdd.getNumPartitions() * _CORES_PER_TINY_SPLIT <= cores
+    return scan.repartition(cores, row_key) if is_tiny else scan
 
 
-def melted_groups(frame: DataFrame, expressions: Sequence[str]) -> list[DataFrame]:
-    """The non-null results of SQL expressions of one type, as (series_no, value) rows per group."""
+def melted_groups(
+    frame: DataFrame, expressions: Sequence[str], keep: Sequence[str] = (), with_nulls: bool = False
+) -> list[DataFrame]:
+    """The results of SQL expressions of one type, as (series_no, value, *keep) rows per group."""
     return [
-        frame.selectExpr(f"posexplode({sql.array(expressions[start : start + _MELTED_TOGETHER])}) AS (place, value)")
-        .where("value IS NOT NULL")
-        .selectExpr(f"place + {start} AS series_no", "value")
-        for start in range(0, len(expressions), _MELTED_TOGETHER)
+        frame.selectExpr(*keep, f"posexplode({sql.array(expressions[at : at + _MELTED_TOGETHER])}) AS (place, value)")
+        .where("true" if with_nulls else "value IS NOT NULL")
+        .selectExpr(f"place + {at} AS series_no", "value", *keep)
+        for at in range(0, len(expressions), _MELTED_TOGETHER)
     ]
 
 
-def melt(frame: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    return union_all(melted_groups(frame, expressions))
+def melt(frame: DataFrame, expressions: Sequence[str], keep: Sequence[str] = (), with_nulls: bool = False) -> DataFrame:
+    return union_all(melted_groups(frame, expressions, keep, with_nulls))
 
 
 def count_missing(frame: DataFrame) -> tuple[int, dict[str, int]]:

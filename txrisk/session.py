@@ -14,18 +14,13 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Broadcast by measured size only: for two columns of a wide, sparse table the estimate is far too low.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # The JVM does not compile longer methods, and wide rows generate them easily.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams that never drop a late row keep a row of state per key, which belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to ``spark-submit``."""
@@ -35,9 +30,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     for key, value in SQL_DEFAULTS.items():
         if not configured.contains(key) and key not in (settings or {}):
             spark.conf.set(key, value)
+    guard_broadcasts(spark)
     return spark
 
 
+def guard_broadcasts(spark: SparkSession) -> None:
+    """Have a session broadcast by measured size only, unless its owner has set a threshold.
+
+    For two columns of a wide, sparse table, Spark's estimate is far too low.
+    """
+    if spark.conf.get(_BROADCAST_BY_ESTIMATE, None) is None:
+        spark.conf.set(_BROADCAST_BY_MEASURE, spark.conf.get(_BROADCAST_BY_MEASURE, "32m"))
+        spark.conf.set(_BROADCAST_BY_ESTIMATE, "-1")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent actions concurrently, started in the given order, and return their results.
 

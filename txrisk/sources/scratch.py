@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,9 +33,40 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def rolling_checkpoints() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that checkpoints and caches each state of a long loop.
+
+    Each call removes the checkpoint that the call before it wrote, and the end of the block removes the last.
+    """
+    held: list[DataFrame] = []
+
+    def release(own: DataFrame) -> None:
+        own.unpersist()
+        files.delete(own.sparkSession, own._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+    def store(frame: DataFrame) -> DataFrame:
+        held.append(checkpoint(frame).persist())
+        if len(held) > 1:
+            release(held.pop(0))
+        return held[0]
+
+    try:
+        yield store
+    finally:
+        for last in held:
+            release(last)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame now into Parquet, for readers that each want only some columns or rows."""
-    spark = frame.sparkSession
-    path = fresh_path(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return stage_all([frame])
+
+
+def stage_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stage one or more frames with the same columns, one after the other, and read them as one table."""
+    paths = []
+    for frame in frames:
+        paths.append(fresh_path(frame.sparkSession, "stage"))
+        frame.write.parquet(paths[-1])
+    return frame.sparkSession.read.schema(frame.schema).parquet(*paths)

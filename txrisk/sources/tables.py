@@ -9,22 +9,26 @@ import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.errors import MissingInputError
-from txrisk.session import run_together
+from txrisk.functions.sql import quoted
+from txrisk.session import guard_broadcasts, run_together
 from txrisk.sources import files, schemas
 from txrisk.sources.csv_files import read_csv
+from txrisk.sources.parts import part_folders, parts_of, write_parts
 from txrisk.sources.scratch import fresh_path
 
 COMMIT_MARK = "_COMMITTED"
+_PART_LIST = "_parts.json"
 _VERSIONS = "v[0-9]*-*"
 
 _log = logging.getLogger(__name__)
@@ -34,6 +38,7 @@ class Folder:
     """The tables and documents under one path. ``written`` lists what this object has written."""
 
     def __init__(self, spark: SparkSession, path: str):
+        guard_broadcasts(spark)
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.written: list[str] = []
@@ -49,13 +54,20 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """A table written here, or else ``<name>.parquet``, or else ``<name>.csv`` with a header line."""
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table written here, or else ``<name>.parquet``, or else ``<name>.csv`` with a header line.
+
+        Of a ``PartitionedTable``, only the given ``parts`` are opened, and bookkeeping columns are left out.
+        """
         path = self._find(name)
         if path is None:
             raise MissingInputError(f"no table '{name}' in {self.path}")
         if path.endswith(".csv"):
             return read_csv(self.spark, path, schemas.BY_TABLE[name])
+        if not path.endswith(".parquet") and files.exists(self.spark, f"{path}/{_PART_LIST}"):
+            listing = _read_listing(self.spark, path)
+            shown = [field for field in StructType.fromJson(listing["schema"]) if not field.name.startswith("_")]
+            return _scan_parts(self.spark, f"{self.path}/{name}", listing["parts"], StructType(shown), parts)
         return self.spark.read.parquet(path)
 
     def read_json(self, name: str) -> Any:
@@ -101,6 +113,78 @@ class Folder:
         return next((path for path in supplied if files.exists(self.spark, path)), None)
 
 
+class PartitionedTable:
+    """A table whose rows lie in numbered parts, by the expression ``part``, so that a change rewrites only some.
+
+    Each version lists the folder of every part, which for an untouched part lies in an earlier version.
+    Columns whose names start with an underscore are bookkeeping.
+    """
+
+    def __init__(self, folder: Folder, name: str, schema: StructType | str, part: Column):
+        self.name, self._folder, self._part = name, folder, part
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def exists(self) -> bool:
+        return bool(self._folder.versions(self.name))
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some parts; none before the first write."""
+        root = f"{self._folder.path}/{self.name}"
+        return _scan_parts(self._folder.spark, root, self._listing()["parts"], self._schema, parts)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the whole table. Rows are not shuffled, so each input split should span few parts."""
+        self._commit(rows, kept={}, gather=False, batch_no=None)
+
+    def replace(self, rows: DataFrame, parts: Collection[int], batch_no: int | None = None) -> None:
+        """Replace some parts by the rows, which must lie in them. A ``batch_no`` is applied only once in a row."""
+        listing = self._listing()
+        if (parts or not self.exists()) and (batch_no is None or batch_no != listing["batch_no"]):
+            kept = {number: folder for number, folder in listing["parts"].items() if int(number) not in parts}
+            self._commit(rows, kept, gather=True, batch_no=batch_no)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        parts: Collection[int] | None = None,
+        batch_no: int | None = None,
+    ) -> None:
+        """Replace the parts that the rows lie in by what ``combine`` makes of their stored rows and these."""
+        parts = parts_of(rows, self._part) if parts is None else parts
+        self.replace(combine(self.read(parts).unionByName(rows)), parts, batch_no)
+
+    def update_to(self, rows: DataFrame) -> None:
+        """Make the table equal to the distinct rows, rewriting only the parts whose checksum differs."""
+        row_hash = F.xxhash64(F.struct(*self._schema.names).cast("string"))
+        old, new = (set(side.groupBy(self._part).agg(F.bit_xor(row_hash)).collect()) for side in (self.read(), rows))
+        differing = {number for number, _ in old ^ new}
+        self.replace(rows.where(self._part.isin(differing)), differing)
+
+    def _listing(self) -> dict[str, Any]:
+        versions = self._folder.versions(self.name)
+        return _read_listing(self._folder.spark, versions[-1]) if versions else {"parts": {}, "batch_no": None}
+
+    def _commit(self, rows: DataFrame, kept: Mapping[str, str], gather: bool, batch_no: int | None) -> None:
+        spark = self._folder.spark
+        with self._folder.new_version(self.name) as version:
+            write_parts(rows.selectExpr(*map(quoted, self._schema.names)), self._part, version, gather)
+            own = {number: "/".join(path.split("/")[-2:]) for number, path in part_folders(spark, version).items()}
+            listing = {"schema": self._schema.jsonValue(), "parts": {**kept, **own}, "batch_no": batch_no}
+            files.create_text(spark, f"{version}/{_PART_LIST}", json.dumps(listing))
+
+
+def _read_listing(spark: SparkSession, version: str) -> dict[str, Any]:
+    return json.loads(files.read_text(spark, f"{version}/{_PART_LIST}"))
+
+
+def _scan_parts(
+    spark: SparkSession, root: str, folders: Mapping[str, str], schema: StructType, parts: Collection[int] | None
+) -> DataFrame:
+    wanted = (f"{root}/{folder}" for number, folder in folders.items() if parts is None or int(number) in parts)
+    return spark.read.schema(schema).parquet(*wanted)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Folder(spark, folder).read(name)
 
