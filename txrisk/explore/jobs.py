@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.explore import amounts, columns, fraud_rates
 from txrisk.explore.report import write_report
-from txrisk.ingest.snapshot import load_snapshot, missing_in_snapshot
+from txrisk.ingest.snapshot import load_headlines, load_snapshot, missing_in_snapshot
 from txrisk.sources.tables import output_folder, read_transactions
 
 
 def eda_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explore the snapshot: write the table behind every figure and return the key figures in one row."""
-    return write_report(load_snapshot(spark, input_dir), output_folder(spark, output_dir))
+    tables = load_snapshot(spark, input_dir), load_headlines(spark, input_dir)
+    return write_report(*tables, output_folder(spark, output_dir))
 
 
 def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:

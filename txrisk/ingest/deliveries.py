@@ -1,6 +1,6 @@
 """Delivered CSV files, held as one row per line: checking, typing and merging them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from txrisk.functions import csv_fields
+from txrisk.functions.times import transaction_date
 from txrisk.ingest.checks import FULL_EXTRACT, REQUIRED_COLUMNS, Bounds
 from txrisk.operators.joins import broadcast_if_small
+from txrisk.operators.wide import spread
 from txrisk.sources import schemas
+from txrisk.sources.parts import month_part, parts_of
 from txrisk.sources.schemas import KEY, LABEL, TIME
+from txrisk.sources.scratch import stage
+from txrisk.sources.tables import Folder, PartitionedTable
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 # Of two lines for one transaction, the later in this order wins.
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
+DELIVERY = "_delivery"
 
 _BYTES_PER_ID = 16
 
@@ -83,10 +89,21 @@ def typed_rows(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -
     return split.selectExpr(*keep, *csv_fields.typed_fields_sql("_fields", schema))
 
 
-def last_line(only: Column | None = None) -> Column:
-    """Aggregates to the last delivered line. Each task keeps one line per key before the shuffle."""
-    line = F.struct(*DELIVERY_ORDER, "line_text")
-    return F.max(line if only is None else F.when(only, line))
+def last_lines(classified: DataFrame) -> DataFrame:
+    """Each transaction's last good line, and its place in the deliveries. Tasks keep one line per key to shuffle."""
+    last = F.max(F.struct(F.struct(*DELIVERY_ORDER).alias(DELIVERY), "line_text"))
+    return accepted(classified).groupBy(KEY).agg(last.alias("last")).select(KEY, "last.*")
+
+
+def traced(schema: StructType) -> StructType:
+    """The schema with the bookkeeping column that says which line a row came from."""
+    return StructType([*schema]).add(DELIVERY, StructType([schemas.CSV_LINES[name] for name in DELIVERY_ORDER]))
+
+
+def quarantine(classified: DataFrame, output: Folder, name: str) -> None:
+    """Add the bad lines to a table of them, each once however often it comes."""
+    bad = rejected(classified)
+    PartitionedTable(output, name, bad.schema, month_part("delivered_at")).merge(bad, lambda lines: lines.distinct())
 
 
 def check_files(lines: DataFrame, bounds: Bounds = FULL_EXTRACT) -> DataFrame:
@@ -116,22 +133,34 @@ def check_files(lines: DataFrame, bounds: Bounds = FULL_EXTRACT) -> DataFrame:
     return files.withColumn("passed", passed.eqNullSafe(True))
 
 
-def last_changes(classified: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each transaction's last good line, with the ``action`` that it means for the stored table."""
-    return (
-        accepted(classified)
-        .groupBy(KEY)
-        .agg(last_line().alias("line"))
-        .join(stored.select(KEY, F.lit(UPDATED).alias("action")), KEY, "left")
-        .select(KEY, F.coalesce("action", F.lit(INSERTED)).alias("action"), "line.*")
-    )
-
-
-def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows without a change, and the changed and new rows.
+def upsert(classified: DataFrame, initial: Callable[[], DataFrame], output: Folder) -> DataFrame:
+    """Merge good lines into the folder's ``card_transactions``, which starts as ``initial``; return the changes.
 
-    Only corrected ids are matched, not new ones. They are usually few, and then no stored row is shuffled.
+    A stored row remembers the line that it came from and yields only to a later one, so files may be applied in
+    any order. Only the months that a changed row leaves or enters are rewritten.
     """
-    corrected = changes.where(F.col("action") == UPDATED).select(KEY)
-    kept = stored.join(broadcast_if_small(corrected, corrected.count() * _BYTES_PER_ID), KEY, "left_anti")
-    return kept.unionByName(typed_rows(changes, schemas.TRANSACTIONS))
+    month = month_part(transaction_date())
+    schema = traced(schemas.TRANSACTIONS)
+    table = PartitionedTable(output, "card_transactions", schema, month)
+    is_first = not table.exists()
+    stored = initial().withColumn(DELIVERY, F.lit(None).cast(schema[DELIVERY].dataType)) if is_first else table.read()
+
+    known = stored.select(KEY, F.col(DELIVERY).alias("stored_delivery"), month.alias("stored_month"))
+    action = F.when(F.col("stored_month").isNull(), INSERTED).otherwise(UPDATED)
+    changes = last_lines(classified).join(known, KEY, "left").withColumn("action", action)
+    changes = stage(changes.where(f"stored_delivery IS NULL OR {DELIVERY} >= stored_delivery"))
+    fresh = changes.where(f"NOT {DELIVERY} <=> stored_delivery")
+    new_rows = typed_rows(fresh, schemas.TRANSACTIONS, [DELIVERY])
+    corrected = fresh.where(F.col("action") == UPDATED)
+    # Only corrected ids are matched, not new ones. They are usually few, and then no stored row is joined by shuffle.
+    outdated = broadcast_if_small(corrected.select(KEY), corrected.count() * _BYTES_PER_ID)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.join(outdated, KEY, "left_anti").unionByName(new_rows)
+
+    if is_first:
+        table.write(merged(spread(stored)))
+    else:
+        months = parts_of(corrected, F.col("stored_month")) | parts_of(new_rows, month)
+        table.replace(merged(table.read(months)), months)
+    return changes.select(KEY, "action", f"{DELIVERY}.*", "line_text")

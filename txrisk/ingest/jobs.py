@@ -7,7 +7,7 @@ from txrisk.functions.missing import count_filled, present
 from txrisk.functions.sql import balanced_sum
 from txrisk.functions.times import CALENDAR_COLUMNS
 from txrisk.ingest import checks, deliveries, identity, labels, snapshot
-from txrisk.operators.wide import spread
+from txrisk.session import run_together
 from txrisk.sources.schemas import AMOUNT, KEY, LABEL, TIME
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder, output_folder, read_extracts, read_table, read_transactions, small_frame
@@ -120,20 +120,18 @@ def upsert_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Merge delivered transaction files into the transaction table; each id's last good line wins.
 
     Starts from the output folder's ``card_transactions`` or, the first time, from the input's, and
-    replaces the former in one step. Also writes ``transaction_changes`` and ``transaction_quarantine``.
+    replaces its changed months in one step. Also writes ``transaction_changes`` and ``transaction_quarantine``.
     Returns every merged transaction with what happened to it and the file that did it.
     """
     output = output_folder(spark, output_dir)
-    stored = read_transactions(spark, output.path if output.has("card_transactions") else input_dir)
     lines = read_table(spark, input_dir, "csv_lines")
     classified = checkpoint(deliveries.classify(lines, deliveries.TRANSACTION_FILES))
-    changes, _ = output.write_all(
-        {
-            "transaction_changes": deliveries.last_changes(classified, stored),
-            "transaction_quarantine": deliveries.rejected(classified).distinct(),
-        }
+    changes, _ = run_together(
+        spark,
+        lambda: deliveries.upsert(classified, lambda: read_transactions(spark, input_dir), output),
+        lambda: deliveries.quarantine(classified, output, "transaction_quarantine"),
     )
-    merged = output.write("card_transactions", deliveries.merge(spread(stored), changes))
+    changes, merged = output.write("transaction_changes", changes), output.read("card_transactions")
     return (
         merged.select(KEY, LABEL, TIME, present(AMOUNT).alias(AMOUNT), count_filled(merged.dtypes).alias("n_filled"))
         .join(changes.select(KEY, "action", "file_name"), KEY, "left")
@@ -144,13 +142,8 @@ def upsert_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
 def upsert_confirmed_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace labels by the latest analyst verdict or chargeback, so that retraining uses confirmed fraud.
 
-    Writes and returns ``labels``. Reports on unknown transactions go to ``orphan_reports``.
+    Updates and returns ``labels``, by these reports and all that earlier runs on the output folder saw.
+    Reports on unknown transactions wait in ``orphan_reports``.
     """
     transactions, reports = read_transactions(spark, input_dir), read_table(spark, input_dir, "label_reports")
-    confirmed, _ = output_folder(spark, output_dir).write_all(
-        {
-            "labels": labels.confirmed_labels(transactions, reports),
-            "orphan_reports": labels.orphans(transactions, reports),
-        }
-    )
-    return confirmed
+    return labels.upsert_labels(transactions, reports, output_folder(spark, output_dir))

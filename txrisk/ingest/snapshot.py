@@ -1,5 +1,6 @@
 """The snapshot: transactions with identity and calendar columns, minus the mostly empty columns."""
 
+import datetime
 from collections.abc import Collection, Mapping
 from fractions import Fraction
 
@@ -10,18 +11,23 @@ from pyspark.sql.types import NumericType
 from txrisk.errors import MissingInputError
 from txrisk.functions import sql
 from txrisk.functions.missing import nan_as_null, present_sql
-from txrisk.functions.times import CALENDAR_COLUMNS, transaction_date, with_calendar
+from txrisk.functions.times import CALENDAR_COLUMNS, offset_of, transaction_date, with_calendar
 from txrisk.ingest.checks import FULL_EXTRACT, Bounds, check_extracts, require_passed
 from txrisk.ingest.identity import check_join
+from txrisk.ingest.labels import LABELS, relabelled
 from txrisk.operators.wide import count_missing, spread
 from txrisk.session import run_together
-from txrisk.sources.schemas import KEY, LABEL, TIME
+from txrisk.sources.parts import month_number, month_part
+from txrisk.sources.schemas import AMOUNT, KEY, LABEL, TIME
 from txrisk.sources.scratch import stage
-from txrisk.sources.tables import Folder, read_extracts, small_frame
+from txrisk.sources.tables import Folder, PartitionedTable, read_extracts, small_frame
 
-SNAPSHOT = "snapshot"
+SNAPSHOT, HEADLINES = "snapshot", "headline_columns"
 MAX_MISSING_PCT = 50.0
 
+# The exploration shows these however sparse they are, so a narrow table beside the snapshot keeps them.
+HEADLINE_COLUMNS = (LABEL, AMOUNT, "product_cd", "card4", "card6", "p_emaildomain")
+
 _ROLES = {KEY: "key", LABEL: "label", TIME: "time"}
 
 
@@ -115,7 +121,7 @@ def write_snapshot(
     bounds: Bounds = FULL_EXTRACT,
     max_missing_pct: float = MAX_MISSING_PCT,
 ) -> DataFrame:
-    """Check the extracts, write the snapshot with its checks and metadata, and return it as read back."""
+    """Check the extracts, write the snapshot by month with its checks and metadata, and return it as read back."""
     transactions, identity = read_extracts(source.spark, source.path)
     checks = check_extracts(transactions, identity, bounds)
     output.write_json("raw_checks", [check._asdict() for check in checks])
@@ -125,7 +131,14 @@ def write_snapshot(
         lambda: _kept_columns(transactions, identity, max_missing_pct),
         lambda: check_join(transactions, identity),
     )
-    written = output.write(SNAPSHOT, _assemble(spread(transactions), identity, kept))
+    snapshot = _assemble(spread(transactions), identity, kept)
+    headlines = transactions.select([name for name in HEADLINE_COLUMNS if name in transactions.columns])
+    run_together(
+        source.spark,
+        lambda: PartitionedTable(output, SNAPSHOT, snapshot.schema, month_part(transaction_date())).write(snapshot),
+        lambda: output.write(HEADLINES, headlines),
+    )
+    written = output.read(SNAPSHOT)
     output.write_json("snapshot_metadata", describe(written).first().asDict())
     return written
 
@@ -148,6 +161,24 @@ def load_snapshot(spark: SparkSession, input_dir: str, text_only: bool = False)
     return stage(snapshot) if is_joined else snapshot
 
 
+def load_period(spark: SparkSession, input_dir: str, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The rows of a written snapshot from one day to another, both included. Other months are not opened."""
+    months = Folder(spark, input_dir).read(SNAPSHOT, range(month_number(first), month_number(last) + 1))
+    return months.where(F.col(TIME).between(offset_of(first), offset_of(last + datetime.timedelta(days=1)) - 1))
+
+
+def load_for_training(spark: SparkSession, input_dir: str, labels_dir: str | None) -> DataFrame:
+    """The snapshot, with the confirmed labels of ``labels_dir`` in place of its own if that is given."""
+    snapshot = load_snapshot(spark, input_dir)
+    return relabelled(snapshot, Folder(spark, labels_dir).read(LABELS)) if labels_dir else snapshot
+
+
+def load_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A table with the ``HEADLINE_COLUMNS`` of the rows that ``load_snapshot`` gives."""
+    folder = Folder(spark, input_dir)
+    return folder.read(next(filter(folder.has, (HEADLINES, SNAPSHOT)), "card_transactions"))
+
+
 def missing_in_snapshot(spark: SparkSession, input_dir: str) -> tuple[int, dict[str, int]]:
     """The snapshot's row count and missing counts. Raw extracts are scanned once, for audit and counts alike."""
     folder = Folder(spark, input_dir)
