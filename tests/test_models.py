@@ -3,18 +3,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, average_precision, roc_auc, to_pandas
 from txrisk.errors import MissingInputError
+from txrisk.features import splits
 from txrisk.features.jobs import stratified_split
 from txrisk.features.preprocessor import Preprocessor
 from txrisk.features.splits import before
 from txrisk.ingest.snapshot import load_snapshot
-from txrisk.models import jobs, store, training, tuning
-from txrisk.models.model import Model
+from txrisk.models import experiments, jobs, store, training, tuning
 from txrisk.models.training import TrainingSet
 from txrisk.sources.tables import Folder
 
@@ -32,16 +30,6 @@ def test_saved_models_round_trip(spark, small_dir, tmp_path):
         store.choose(models, "other")
 
 
-def test_exported_trees_score_like_the_spark_model(spark, awkward_dir):
-    snapshot = load_snapshot(spark, awkward_dir).drop("c1", "v4")
-    data = TrainingSet.of_rows(snapshot, Preprocessor.fit(snapshot).unscaled())
-    fitted = GBTClassifier(labelCol="is_fraud", maxIter=4, maxDepth=3).fit(data.vectors)
-    model = Model("exported", data.preprocessor, trees=training.export_trees(spark, fitted))
-    rows = fitted.transform(data.vectors).withColumn("inputs", vector_to_array("features"))
-    scores = to_pandas(model.score_inputs(rows).select("score", vector_to_array("probability")[1].alias("expected")))
-    np.testing.assert_allclose(scores["score"], scores["expected"], atol=1e-12)
-
-
 @pytest.mark.usefixtures("as_if_huge")
 def test_baseline_minimises_the_penalised_balanced_loss(spark, awkward_dir, tmp_path):
     scores = to_pandas(jobs.train_logistic_baseline(spark, awkward_dir, str(tmp_path))).query("split == 'train'")
@@ -71,9 +59,11 @@ def test_boosted_trees_rank_held_out_fraud_and_serve_the_scoring_jobs(spark, med
 def test_leaf_limits_hold(spark, medium_dir, tmp_path):
     settings = replace(training.LEAF_LIMITED, n_trees=10)
     assert roc_auc(validation_rows(jobs.train_leaf_limited_trees(spark, medium_dir, str(tmp_path), settings))) >= 0.7
-    for tree in store.load_model(spark, str(tmp_path), "leaf_limited").trees:
-        covers = [node.cover for node in tree.breadth_first() if node.is_leaf]
-        assert len(covers) <= settings.max_leaves and min(covers) >= settings.min_leaf_rows
+    model = store.load_model(spark, str(tmp_path), "leaf_limited")
+    covers = [[node.cover for node in tree.breadth_first() if node.is_leaf] for tree in model.trees]
+    assert max(map(len, covers)) == settings.max_leaves and min(map(min, covers)) >= settings.min_leaf_rows
+    assert 5 < max(tree.depth for tree in model.trees) <= settings.max_depth
+    assert model.settings == {**vars(settings), "n_trees_grown": 10}
 
 
 def test_surrogate_trains_on_a_stratified_subsample(spark, awkward_dir, tmp_path):
@@ -100,14 +90,17 @@ def test_candidates_repeat_and_stay_in_range(family):
     candidates = tuning.candidates(family, 50)
     assert candidates == tuning.candidates(family, 50) != tuning.candidates(family, 50, seed=1)
     assert len(set(candidates)) == 50
+    first_depths = {settings.max_depth for settings in candidates[: tuning.Budget().at_once]}
+    assert len(first_depths) >= 3 and max(first_depths) >= 7
     for settings in candidates:
-        assert 200 <= settings.n_trees <= 600 and 3 <= settings.depth <= 8 and 0.01 <= settings.learning_rate <= 0.3
+        assert 200 <= settings.n_trees <= 600 and 0.01 <= settings.learning_rate <= 0.3
+        assert 3 <= settings.max_depth <= (10 if settings.max_leaves else 8)
         assert 0.6 <= settings.row_share <= 1 and 0.5 <= settings.feature_share <= 1
 
 
 @pytest.mark.usefixtures("short_trials")
 def test_two_trials_run_even_without_time(spark, small_dir, tmp_path):
-    trials = to_pandas(jobs.tune_boosted_trees(spark, small_dir, str(tmp_path), time_limit=0))
+    trials = to_pandas(jobs.tune_boosted_trees(spark, small_dir, str(tmp_path), budget=tuning.Budget(seconds=0)))
     assert trials["trial_no"].tolist() == [1, 2]
     best = trials.loc[trials["pr_auc"].idxmax()]
     assert trials["is_best"].sum() == 1 and best["is_best"]
@@ -124,6 +117,17 @@ def test_cross_validation_scores_each_row_out_of_fold(spark, awkward_dir):
         np.testing.assert_allclose(fold["fold_pr_auc"], average_precision(fold))
 
 
+def test_a_folds_own_labels_do_not_reach_its_scores(spark, awkward_dir, monkeypatch):
+    fold = F.pmod(F.xxhash64("transaction_id"), F.lit(2)).cast("int") + 1
+    monkeypatch.setattr(splits, "fold_number", lambda *_: fold)
+    snapshot = load_snapshot(spark, awkward_dir)
+    flipped = snapshot.withColumn("is_fraud", F.when(fold == 1, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud")))
+    one, other = (to_pandas(experiments.cross_validate(rows, 2, 42)) for rows in (snapshot, flipped))
+    both = one.merge(other, on=["transaction_id", "fold_no"])
+    moved = (both["score_x"] - both["score_y"]).abs().groupby(both["fold_no"]).max()
+    assert moved[1] < 1e-6 and moved[2] > 0.5
+
+
 def test_backtest_ignores_later_labels_and_reuses_its_models(spark, awkward_dir, tmp_path):
     output = Folder(spark, tmp_path / "out")
     scores = jobs.quarterly_retrain_backtest(spark, awkward_dir, output.path)

@@ -93,25 +93,36 @@ def roc_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def ranking_bounds(tallies: DataFrame, by: Sequence[str], max_width: float) -> DataFrame:
-    """Intervals that hold the exact average precision and ROC-AUC, from a histogram of bounded size.
+def score_bins(tallies: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+    """A histogram of bounded size: per group and ``bin``, the tallies' sums and their ``low`` and ``high`` score."""
+    score = F.col("score")
+    log_odds = F.coalesce(F.log(score) - F.log1p(-score), (score - 0.5) * 2 * _MAX_LOG_ODDS)
+    bin_no = F.floor(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)) * _BINS_PER_LOG_ODDS)
+    return sum_bins(tallies.withColumns({"bin": bin_no, "low": score, "high": score}), by)
+
+
+def sum_bins(bins: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+    """Merge histograms."""
+    sums = (F.sum(name).alias(name) for name in ("frauds", "legits"))
+    return bins.groupBy(*by, "bin").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def ranking_bounds(tallies: DataFrame, by: Sequence[str], max_width: float, bins: DataFrame | None = None) -> DataFrame:
+    """Intervals that hold the exact average precision and ROC-AUC, from the tallies' histogram.
 
     Only the order inside a bin is unknown: the bounds put its frauds last and first. A bin with a
     single score is exact. A group whose bounds come out wider than ``max_width`` is computed exactly.
+    If the histogram is given as ``bins``, the tallies are read only for such groups.
     """
-    score, frauds, legits, tp, fp = map(F.col, ("score", "frauds", "legits", "tp", "fp"))
-    log_odds = F.coalesce(F.log(score) - F.log1p(-score), (score - 0.5) * 2 * _MAX_LOG_ODDS)
+    frauds, legits, tp, fp = map(F.col, ("frauds", "legits", "tp", "fp"))
     from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    bins = (
-        tallies.groupBy(*by, F.floor(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)) * _BINS_PER_LOG_ODDS).alias("bin"))
-        .agg(F.sum(frauds).alias("frauds"), F.sum(legits).alias("legits"), (F.min(score) < F.max(score)).alias("mixed"))
-        .withColumns(
-            {
-                "tp": F.sum(frauds).over(from_top),
-                "fp": F.sum(legits).over(from_top),
-                "legits_total": F.sum(legits).over(Window.partitionBy(*by)),
-            }
-        )
+    bins = (score_bins(tallies, by) if bins is None else sum_bins(bins, by)).withColumns(
+        {
+            "mixed": F.col("low") < F.col("high"),
+            "tp": F.sum(frauds).over(from_top),
+            "fp": F.sum(legits).over(from_top),
+            "legits_total": F.sum(legits).over(Window.partitionBy(*by)),
+        }
     )
 
     def if_mixed(bound: Column | float, exact: Column | float) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.evaluation import curves, report, thresholds
 from txrisk.evaluation.scores import MODEL, read_tallies
+from txrisk.evaluation.thresholds import Objective
 from txrisk.features.splits import fold_number
 from txrisk.functions.decisions import LIVE_POLICY, Policy
 from txrisk.functions.draws import SEED
@@ -25,8 +26,9 @@ def _points(spark: SparkSession, input_dir: str) -> DataFrame:
     return curves.curve_points(read_tallies(spark, input_dir), [MODEL])
 
 
-def _operating_points(spark: SparkSession, input_dir: str) -> DataFrame:
-    return thresholds.operating_points(thresholds.tuning_sweep(read_tallies(spark, input_dir), [MODEL]), [MODEL])
+def _operating_points(spark: SparkSession, input_dir: str, objective: Objective) -> DataFrame:
+    swept = thresholds.tuning_sweep(read_tallies(spark, input_dir), [MODEL])
+    return thresholds.operating_points(swept, [MODEL], objective=objective)
 
 
 def model_report(
@@ -72,22 +74,22 @@ def threshold_sweep(spark: SparkSession, input_dir: str, steps: int = thresholds
     return thresholds.sweep(read_tallies(spark, input_dir), [MODEL], steps).drop("accuracy")
 
 
-def best_f2_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
+def best_f2_threshold(spark: SparkSession, input_dir: str, objective: Objective = Objective()) -> DataFrame:
     """Tune the review threshold for F2, and show what it gains over the default of 0.5."""
-    return _operating_points(spark, input_dir).select(
+    return _operating_points(spark, input_dir, objective).select(
         MODEL,
         *(f"tuned.{name}" for name in ("threshold", "f2", "precision", "recall")),
         *(F.col("default")[name].alias(f"default_{name}") for name in ("f2", "recall")),
     )
 
 
-def hard_block_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
+def hard_block_threshold(spark: SparkSession, input_dir: str, objective: Objective = Objective()) -> DataFrame:
     """Find the highest and the lowest threshold at which at least 80% of flagged transactions are fraud."""
 
     def recall(point: str) -> Column:
         return F.coalesce(F.col(point)["recall"], F.lit(0.0))
 
-    return _operating_points(spark, input_dir).select(
+    return _operating_points(spark, input_dir, objective).select(
         MODEL,
         F.col("highest_block").isNotNull().alias("is_met"),
         thresholds.block_threshold("highest_block").alias("threshold"),

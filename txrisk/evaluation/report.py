@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from txrisk.evaluation import thresholds
 from txrisk.evaluation.curves import curve_points, ranking_metrics
 from txrisk.evaluation.scores import MODEL
+from txrisk.evaluation.thresholds import Objective
 from txrisk.sources.tables import Folder
 
 METRICS = ("tp", "fp", "tn", "fn", "pr_auc", "roc_auc", "f2", "recall", "precision", "accuracy")
 
 
-def scorecards(points: DataFrame, name: str = MODEL, listed: Sequence[str] = ()) -> DataFrame:
+def scorecards(
+    points: DataFrame, name: str = MODEL, listed: Sequence[str] = (), objective: Objective = Objective()
+) -> DataFrame:
     """From ``curve_points``, one row per model: ranking metrics, both thresholds, and the rest at the tuned one.
 
     ``is_best`` marks the highest average precision; on ties the first ``listed``, then the smallest name.
     """
-    operating = thresholds.operating_points(thresholds.tuning_sweep(points, [name]), [name])
+    operating = thresholds.operating_points(thresholds.tuning_sweep(points, [name]), [name], objective=objective)
     operating = operating.select(name, "tuned.*", thresholds.block_threshold().alias("hard_block_threshold"))
     place_in_list = F.array_position(F.lit(list(listed)).cast("array<string>"), F.col(name))
     by_merit = Window.orderBy(F.col("pr_auc").desc_nulls_last(), place_in_list, name)
@@ -41,10 +44,12 @@ def rounded(figures: Mapping[str, Any]) -> dict[str, Any]:
     return {name: round(value, 4) if isinstance(value, float) else value for name, value in figures.items()}
 
 
-def write_model_report(tallies: DataFrame, output: Folder, baseline: str) -> DataFrame:
+def write_model_report(
+    tallies: DataFrame, output: Folder, baseline: str, objective: Objective = Objective()
+) -> DataFrame:
     """Write and return ``model_comparison``, and write the best model's ``model_card``."""
     baseline_pr_auc = over_all_models(F.max(F.when(F.col(MODEL) == baseline, F.col("pr_auc"))))
-    comparison = scorecards(curve_points(tallies, [MODEL])).select(
+    comparison = scorecards(curve_points(tallies, [MODEL]), objective=objective).select(
         MODEL,
         F.col("threshold").alias("f2_threshold"),
         "hard_block_threshold",

@@ -1,26 +1,32 @@
 """Confusion counts at many thresholds from one pass over the scores. A row is flagged if score >= threshold."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import sql
-from txrisk.functions.rates import confusion_rates
+from txrisk.functions.rates import confusion_rates, f_beta
 
 LOWEST, HIGHEST = 0.01, 0.99
 DEFAULT_THRESHOLD = 0.5
 TUNING_STEPS = 100
 CHART_STEPS = 150
 
-# The precision that justifies declining a payment without review.
-BLOCK_PRECISION = 0.8
-
 COUNTS = ("tp", "fp", "fn", "tn")
 RATES = ("precision", "recall", "f2", "accuracy")
 
 
+@dataclass(frozen=True)
+class Objective:
+    """Review starts at the threshold with the best F-``beta``; declining needs a precision of ``block_precision``."""
+
+    beta: float = 2.0
+    block_precision: float = 0.8
+
+
 def grid(steps: int) -> list[float]:
     return np.linspace(LOWEST, HIGHEST, steps).tolist()
 
@@ -65,18 +71,20 @@ def tuning_sweep(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     return sweep(tallies, by, TUNING_STEPS, also_at=[DEFAULT_THRESHOLD])
 
 
-def operating_points(swept: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
+def operating_points(
+    swept: DataFrame, by: Sequence[str], *extra: Column, objective: Objective = Objective()
+) -> DataFrame:
     """Per group of a ``tuning_sweep``: any ``extra`` aggregates, and four structs of threshold, counts and rates.
 
     * ``default``: at 0.5.
-    * ``tuned``: the grid's best F2, the lowest threshold on ties; the default if F2 is 0 everywhere.
+    * ``tuned``: the grid's best F-beta, the lowest threshold on ties; the default if that is 0 everywhere.
     * ``highest_block``, ``lowest_block``: the outermost thresholds that are precise enough to block, or null.
     """
     point = F.struct("threshold", *COUNTS, *RATES)
     on_grid = F.col("step_no").isNotNull()
     default = F.max(F.when(~on_grid, point))
-    merit = F.when(on_grid & (F.col("f2") > 0), F.struct("f2", -F.col("threshold")))
-    precise = F.when(on_grid & (F.col("precision") >= BLOCK_PRECISION), point)
+    merit = F.when(on_grid & (F.col("tp") > 0), F.struct(f_beta(objective.beta), -F.col("threshold")))
+    precise = F.when(on_grid & (F.col("precision") >= objective.block_precision), point)
     return swept.groupBy(*by).agg(
         default.alias("default"),
         F.coalesce(F.max_by(point, merit), default).alias("tuned"),

@@ -1,4 +1,7 @@
-"""Explanation jobs. The saved models lie beside the input tables unless ``models_dir`` says otherwise."""
+"""Explanation jobs. The saved models lie beside the input tables unless ``models_dir`` says otherwise.
+
+Without a ``model_name``, a job takes the folder's selected model, else 'full', else the surrogate.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +10,15 @@ from txrisk.explain import attributions, local
 from txrisk.functions.decisions import BLOCKED, FLAGGED
 from txrisk.models import scoring
 from txrisk.models.model import Model
-from txrisk.models.store import FULL, LINEAR, SURROGATE, load_model
+from txrisk.models.store import LINEAR, load_serving_model
 from txrisk.sources.schemas import KEY, LABEL
 from txrisk.sources.scratch import checkpoint
-from txrisk.sources.tables import output_folder, read_table, read_transactions
+from txrisk.sources.tables import output_folder, read_table
 
 
-def _inputs(spark: SparkSession, input_dir: str, models_dir: str | None, model_name: str) -> tuple[DataFrame, Model]:
-    model = load_model(spark, models_dir or input_dir, model_name)
-    transactions = read_transactions(spark, input_dir)
+def _inputs(spark: SparkSession, input_dir: str, models_dir: str | None, name: str | None) -> tuple[DataFrame, Model]:
+    model = load_serving_model(spark, models_dir or input_dir, name)
+    transactions = scoring.rows_to_score(spark, input_dir, model)
     keep = [KEY, LABEL] if LABEL in transactions.columns else [KEY]
     return scoring.model_inputs(transactions, model, keep), model
 
@@ -25,7 +28,7 @@ def explain_model(
     input_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    model_name: str = FULL,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Attribute every transaction's margin to the features, and return the twenty that matter most.
 
@@ -36,7 +39,7 @@ def explain_model(
 
 
 def tree_attributions(
-    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Split every transaction's tree-model margin into one exact Shapley value per feature."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
@@ -51,7 +54,7 @@ def linear_attributions(
 
 
 def attributions_by_outcome(
-    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Average each feature's attribution over caught frauds, missed frauds, false alarms and the rest."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
@@ -59,7 +62,7 @@ def attributions_by_outcome(
 
 
 def beeswarm_points(
-    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Pair each attribution of the twenty most important features with how high the feature's value is."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
@@ -68,7 +71,7 @@ def beeswarm_points(
 
 
 def top_fraud_waterfall(
-    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Explain the highest-scoring fraud by its fifteen largest contributions."""
     return attributions.waterfall(*_inputs(spark, input_dir, models_dir, model_name))
@@ -79,7 +82,7 @@ def review_queue_reasons(
     input_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    model_name: str = FULL,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Give every flagged or blocked transaction its twelve main reasons. Writes ``review_queue`` and ``declines``."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)
@@ -98,18 +101,14 @@ def predict_requests(
     input_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    model_name: str = FULL,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Answer scoring requests in bulk: validate, complete from defaults, score, decide and give twelve reasons.
 
-    Falls back to the surrogate if the named model is not saved. Writes ``decisions``.
+    Writes ``decisions``.
     """
-    model = load_model(spark, models_dir or input_dir, model_name, SURROGATE)
-    answers = scoring.answer_requests(scoring.first_receipts(read_table(spark, input_dir, "score_requests")), model)
-    main = attributions.strongest("phi", attributions.N_REASONS)
-    names = F.transform(main, lambda number: attributions.feature_name(model, number))
-    reasons = F.when(F.col("score").isNotNull(), names).alias("reasons")
-    explained = attributions.attribute(answers, model).select(scoring.REQUEST_ID, "score", "decision", reasons)
+    model = load_serving_model(spark, models_dir or input_dir, model_name)
+    explained = attributions.explained_answers(read_table(spark, input_dir, "score_requests"), model)
     return output_folder(spark, output_dir).write("decisions", explained)
 
 
@@ -118,7 +117,7 @@ def explain_false_positive(
     input_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    model_name: str = FULL,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Pick one instructive false alarm and give the fifteen largest weights of a local approximation.
 
@@ -130,7 +129,7 @@ def explain_false_positive(
 
 
 def explain_all_false_positives(
-    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str = FULL
+    spark: SparkSession, input_dir: str, models_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Give every false alarm the fifteen largest weights of a local approximation, to find what misleads the model."""
     rows, model = _inputs(spark, input_dir, models_dir, model_name)

@@ -1,6 +1,6 @@
 """Fill values, scaling and category codes: fitted on training rows, applied to any table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -51,7 +51,7 @@ class Feature:
 
     def filled_sql(self) -> str:
         """The raw value, or the fill value if it is missing or the column is not given."""
-        value = _number_sql(self.name) if self.is_numeric else _text_sql(self.name)
+        value = number_sql(self.name) if self.is_numeric else text_sql(self.name)
         fill = sql.number(self.fill_number) if self.is_numeric else sql.text(self.fill_text)
         return f"coalesce({value}, {fill})" if self.is_given else fill
 
@@ -78,13 +78,13 @@ class Preprocessor:
     codes: DataFrame | None = None
 
     @classmethod
-    def fit(cls, training_rows: DataFrame) -> "Preprocessor":
-        """Fit on every feature column: numeric ones first, then text."""
+    def fit(cls, training_rows: DataFrame, fills_only: bool = False) -> "Preprocessor":
+        """Fit on every feature column: numeric ones first, then text. ``fills_only`` leaves the categories out."""
         numeric, text = feature_columns(training_rows)
         numbers, (texts, codes) = run_together(
             training_rows.sparkSession,
             lambda: _fit_numbers(training_rows, numeric),
-            lambda: _fit_texts(training_rows, text),
+            lambda: _fit_texts(training_rows, text, fills_only),
         )
         return cls((*numbers, *texts), codes)
 
@@ -107,6 +107,14 @@ class Preprocessor:
         features = (replace(feature, is_given=feature.name in names) for feature in self.features)
         return replace(self, features=tuple(features))
 
+    def with_fills(self, numbers: Mapping[str, float], texts: Mapping[str, str]) -> "Preprocessor":
+        """The same with other fill values for the named features."""
+        features = (
+            replace(f, fill_number=numbers.get(f.name, f.fill_number), fill_text=texts.get(f.name, f.fill_text))
+            for f in self.features
+        )
+        return replace(self, features=tuple(features))
+
     def with_codes(self, frame: DataFrame) -> DataFrame:
         """Join in the codes that ``inputs_sql`` needs from the code table. The first column must be a row key."""
         for feature in self.features:
@@ -173,11 +181,11 @@ class Preprocessor:
         return cls.from_rows(saved.read("features").collect(), codes)
 
 
-def _number_sql(name: str) -> str:
+def number_sql(name: str) -> str:
     return f"nanvl(double({sql.quoted(name)}), NULL)"
 
 
-def _text_sql(name: str) -> str:
+def text_sql(name: str) -> str:
     return f"string({sql.quoted(name)})"
 
 
@@ -188,7 +196,7 @@ def _sizes() -> tuple[Column, Column]:
 def _fit_numbers(rows: DataFrame, names: Sequence[str]) -> list[Feature]:
     """Exact medians, and the mean and deviation that each column has once its gaps hold the median."""
     # The last series is never missing, and so counts the rows.
-    columns = Distributions(rows, [*map(_number_sql, names), "0D"] if names else [])
+    columns = Distributions(rows, [*map(number_sql, names), "0D"] if names else [])
     features = []
     for number, (name, (median,)) in enumerate(zip(names, columns.quantiles([0.5]))):
         if median is None:
@@ -202,16 +210,19 @@ def _fit_numbers(rows: DataFrame, names: Sequence[str]) -> list[Feature]:
     return features
 
 
-def _fit_texts(rows: DataFrame, names: Sequence[str]) -> tuple[list[Feature], DataFrame | None]:
+def _fit_texts(rows: DataFrame, names: Sequence[str], fills_only: bool) -> tuple[list[Feature], DataFrame | None]:
     """Modes and sorted categories. Only lists that were counted and found short are collected."""
     if not names:
         return [], None
     # The last series is never missing, and so shows whether there are any rows.
-    values = melt(rows, [*map(_text_sql, names), "''"])
+    values = melt(rows, [*map(text_sql, names), "''"])
     counts = checkpoint(values.groupBy("series_no", F.col("value").alias("category")).count())
     mode = F.min(F.struct(-F.col("count"), "category"))["category"].alias("mode")
     found = {row.series_no: row for row in counts.groupBy("series_no").agg(mode, *_sizes()).collect()}
     has_rows = found.pop(len(names), None) is not None
+    if fills_only:
+        modes = (found[number].mode if number in found else "" for number in range(len(names)))
+        return [Feature(name, False, fill_text=mode) for name, mode in zip(names, modes)], None
 
     limit = INLINE_CATEGORIES.of(rows.sparkSession)
     lists = {no: [] for no, size in found.items() if size.n_categories <= limit and size.n_bytes <= _MAX_LIST_BYTES}

@@ -19,7 +19,7 @@ from txrisk.functions.times import offset_of
 from txrisk.operators.quantiles import Distributions
 from txrisk.sources.schemas import KEY, LABEL, TIME
 
-TRAIN, VALIDATION = "train", "validation"
+TRAIN, VALIDATION, UNUSED = "train", "validation", "unused"
 VALIDATION_SHARE = 0.2
 
 # Jobs that split by date train on the transactions before this day.

@@ -36,6 +36,10 @@ class Model:
     def kind(self) -> str:
         return "trees" if self.trees else "linear"
 
+    @property
+    def thresholds(self) -> dict[str, float]:
+        return {"f2_threshold": self.f2_threshold, "hard_block_threshold": self.hard_block_threshold}
+
     def margin(self, inputs: str = "inputs") -> Column:
         """The margin of an array column of inputs.
 

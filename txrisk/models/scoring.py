@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import sql
 from txrisk.functions.decisions import probability
-from txrisk.functions.missing import present
+from txrisk.functions.missing import nan_as_null, present
 from txrisk.functions.times import CALENDAR_COLUMNS, DAY_NAMES, with_calendar
+from txrisk.ingest.snapshot import SNAPSHOT
 from txrisk.models.model import Model
 from txrisk.operators.ordering import top_rows
 from txrisk.operators.wide import spread
-from txrisk.sources.schemas import AMOUNT, KEY, LABEL, SCORE_REQUESTS, TIME
+from txrisk.sources.schemas import AMOUNT, IDENTITY, KEY, LABEL, SCORE_REQUESTS, TIME
+from txrisk.sources.tables import Folder
 
 INVALID = "invalid"
 REQUEST_ID = "request_id"
@@ -23,8 +25,21 @@ AMOUNT_RANGE = (0.01, 20_000.0)
 HOUR_RANGE = (0, 23)
 
 
+def rows_to_score(spark: SparkSession, input_dir: str, *models: Model) -> DataFrame:
+    """A folder's transactions with any identity signals that the models use; without them, its snapshot."""
+    folder = Folder(spark, input_dir)
+    if folder.has(SNAPSHOT) and not folder.has("card_transactions"):
+        return folder.read(SNAPSHOT)
+    transactions = folder.read("card_transactions")
+    used = {name for model in models for name in model.preprocessor.names}
+    if signals := [name for name in IDENTITY.names if name in used and name not in transactions.columns]:
+        return transactions.join(nan_as_null(folder.read("tx_identity"), [KEY, *signals]).distinct(), KEY, "left")
+    return transactions
+
+
 def _raw_features(transactions: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    features = (name for model in models for name in model.preprocessor.names if name not in CALENDAR_COLUMNS)
+    given = (feature.name for model in models for feature in model.preprocessor.features if feature.is_given)
+    features = (name for name in given if name not in CALENDAR_COLUMNS)
     return with_calendar(spread(transactions.selectExpr(*map(sql.quoted, dict.fromkeys([*keep, TIME, *features])))))
 
 

@@ -15,7 +15,7 @@ from txrisk.features.preprocessor import Preprocessor
 from txrisk.features.splits import Draw
 from txrisk.models import tuning
 from txrisk.models.model import Model
-from txrisk.models.store import save_models
+from txrisk.models.store import save_models, select_model
 from txrisk.models.training import TrainingSet, fit_logistic
 from txrisk.operators.wide import union_all
 from txrisk.session import run_together
@@ -25,7 +25,6 @@ from txrisk.sources.tables import Folder
 
 LOGISTIC = "logistic"
 VALIDATION_SCORES = "validation_scores"
-BEST_MODEL = "best_model"
 
 
 @dataclass(frozen=True)
@@ -57,8 +56,12 @@ def named_scores(model: Model, inputs: DataFrame, name: str = MODEL) -> DataFram
 
 def scorecard(model: Model, validation_rows: DataFrame) -> dict:
     """A model's tuned thresholds and its metrics on validation rows; the default thresholds without any."""
-    scores = named_scores(model, model.preprocessor.transform(validation_rows, [KEY, LABEL]))
-    card = scorecards(curves.curve_points(as_tallies(scores), [MODEL])).drop("is_best").first()
+    return scorecard_of_scores(model, model.score(validation_rows, [KEY, LABEL]))
+
+
+def scorecard_of_scores(model: Model, scores: DataFrame) -> dict:
+    tallies = as_tallies(scores.withColumn(MODEL, F.lit(model.name)))
+    card = scorecards(curves.curve_points(tallies, [MODEL])).drop("is_best").first()
     defaults = {"threshold": model.f2_threshold, "hard_block_threshold": model.hard_block_threshold}
     return card.asDict() if card else defaults
 
@@ -67,7 +70,9 @@ def with_thresholds(model: Model, card: dict | Row) -> Model:
     return replace(model, f2_threshold=card["threshold"], hard_block_threshold=card["hard_block_threshold"])
 
 
-def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budget: tuning.Budget) -> DataFrame:
+def train_and_select(
+    snapshot: DataFrame, validation: Draw, output: Folder, budget: tuning.Budget, objective: thresholds.Objective
+) -> DataFrame:
     """Train the baseline and tune both tree families side by side; save all three and name the best."""
     if not sum(validation.n_drawn):
         raise DataQualityError(f"{sum(validation.n_rows)} transactions leave no validation rows to select a model on")
@@ -90,7 +95,7 @@ def train_and_select(snapshot: DataFrame, validation: Draw, output: Folder, budg
     )
     scores = union_all(map(named_scores, models, (scaled.validation, unscaled.validation, unscaled.validation)))
     points = curves.curve_points(as_tallies(output.write(VALIDATION_SCORES, scores)), [MODEL])
-    comparison = scorecards(points, listed=[model.name for model in models]).select(
+    comparison = scorecards(points, listed=[model.name for model in models], objective=objective).select(
         MODEL,
         F.lit(sum(scaled.training.class_counts)).cast("bigint").alias("n_train"),
         F.col("n_scored").alias("n_val"),
@@ -121,15 +126,6 @@ def _record_choice(models: Sequence[Model], cards: dict[str, Row], points: DataF
         lambda: output.write("threshold_sweep", sweep),
     )
     output.write_json("model_results", [rounded(cards[model.name].asDict()) for model in models])
-    output.write_json(
-        BEST_MODEL,
-        {
-            "model_name": best.name,
-            "location": location,
-            "f2_threshold": card.threshold,
-            "hard_block_threshold": card.hard_block_threshold,
-            "metrics": rounded({name: card[name] for name in METRICS}),
-            "features": best.preprocessor.feature_lists(),
-            "settings": {model.name: model.settings for model in models},
-        },
-    )
+    metrics = rounded({name: card[name] for name in METRICS})
+    settings = {model.name: model.settings for model in models}
+    select_model(output, with_thresholds(best, card), location=location, metrics=metrics, settings=settings)

@@ -5,9 +5,11 @@ that are too long for a row are kept in a fourth table, ``model_categories``, an
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from txrisk.operators.wide import union_all
 from txrisk.session import run_together
 from txrisk.sources.tables import Folder, small_frame
 
-MODELS = "models"
+MODELS, BEST_MODEL = "models", "best_model"
 FULL, SURROGATE, LINEAR = "full", "surrogate", "linear"
 
 _SCHEMAS = {
@@ -31,6 +33,8 @@ _SCHEMAS = {
     " left_no int, right_no int, leaf_value double, cover double",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def save_models(output: Folder, models: Sequence[Model]) -> str:
     """Add models to a folder, replacing those of the same name, and return where they are.
@@ -84,6 +88,22 @@ def load_model(spark: SparkSession, models_dir: str, *names: str) -> Model:
     return choose(load_models(spark, models_dir), *names)
 
 
+def select_model(output: Folder, model: Model, **facts: Any) -> None:
+    """Name one of a folder's saved models as the one to serve, in the document ``best_model``."""
+    features = model.preprocessor.feature_lists()
+    output.write_json(BEST_MODEL, {"model_name": model.name, **model.thresholds, "features": features, **facts})
+
+
+def load_serving_model(spark: SparkSession, models_dir: str, name: str | None = None) -> Model:
+    """The named model. Without a name: the selected one, else 'full', else the surrogate. Logs its choice."""
+    folder = Folder(spark, models_dir)
+    selected = [folder.read_json(BEST_MODEL)["model_name"]] if folder.has(BEST_MODEL) else []
+    model = load_model(spark, models_dir, *([name] if name else [*selected, FULL, SURROGATE]))
+    is_fallback = model.name == SURROGATE != name
+    _log.log(logging.WARNING if is_fallback else logging.INFO, "using model '%s' of %s", model.name, models_dir)
+    return model
+
+
 def _config_row(model: Model) -> tuple:
     thresholds = model.f2_threshold, model.hard_block_threshold
     return model.name, model.kind, model.base_margin, *thresholds, json.dumps(model.settings)

@@ -23,6 +23,10 @@ class Node(NamedTuple):
     def is_leaf(self) -> bool:
         return self.left is None
 
+    @property
+    def depth(self) -> int:
+        return 0 if self.is_leaf else 1 + max(self.left.depth, self.right.depth)
+
     def expected_value(self) -> float:
         """The mean leaf value of the training rows."""
         if self.is_leaf:
@@ -38,12 +42,17 @@ class Node(NamedTuple):
 
 
 def sum_of_leaves(trees: Sequence[Node], inputs: np.ndarray) -> np.ndarray:
-    """For each row of a matrix of inputs, the sum of the leaves that it reaches."""
-    columns = np.ascontiguousarray(inputs.T) if trees else None
-
-    def reached(node: Node) -> np.ndarray | float:
-        if node.is_leaf:
-            return node.value
-        return np.where(columns[node.feature_no] < node.split_at, reached(node.left), reached(node.right))
-
-    return sum(map(reached, trees), np.zeros(len(inputs)))
+    """For each row of a matrix of inputs, the sum of the leaves that it reaches. Rows descend a level at a time."""
+    n_rows, total = len(inputs), np.zeros(len(inputs))
+    cells, rows = inputs.T.ravel() if trees else None, np.arange(n_rows)
+    for tree in trees:
+        _, values, feature_nos, splits_at = map(np.array, zip(*(node[:4] for node in tree.breadth_first())))
+        # In breadth-first order, the children of the n-th split are the nodes 2n - 1 and 2n. A leaf leads to itself.
+        is_split = feature_nos >= 0
+        rights = np.where(is_split, 2 * is_split.cumsum(), np.arange(len(values)))
+        columns, splits_at = np.where(is_split, feature_nos * n_rows, 0), np.where(is_split, splits_at, -np.inf)
+        reached = np.zeros(n_rows, np.intp)
+        for _ in range(tree.depth):
+            reached = rights[reached] - (cells[columns[reached] + rows] < splits_at[reached])
+        total += values[reached]
+    return total
