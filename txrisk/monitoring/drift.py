@@ -20,9 +20,14 @@ def scoring_period(period: str) -> Column:
 def weekly_quality(tallies: DataFrame, policy: Policy) -> DataFrame:
     """Per model and week: ranking metrics, confusion counts and rates at the review threshold, and the alert."""
     by = [MODEL, WEEK]
-    tp, fp, fn, tn = map(F.col, thresholds.COUNTS)
     counts = thresholds.confusion_counts(policy.review_threshold)
-    return curves.ranking_metrics(curves.curve_points(tallies, by), by, *counts).withColumns(
+    return with_alerts(curves.ranking_metrics(curves.curve_points(tallies, by), by, *counts), policy)
+
+
+def with_alerts(weeks: DataFrame, policy: Policy) -> DataFrame:
+    """Add recall, false positive rate and the alert to rows with confusion counts and ``pr_auc``."""
+    tp, fp, fn, tn = map(F.col, thresholds.COUNTS)
+    return weeks.withColumns(
         {
             "recall": F.try_divide(tp, tp + fn),
             "fpr": F.try_divide(fp, fp + tn),

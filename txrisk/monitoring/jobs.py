@@ -1,12 +1,16 @@
-"""Monitoring jobs over ``score_log``."""
+"""Monitoring jobs over live scores, features and chargebacks."""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.evaluation.scores import MODEL, read_tallies
+from txrisk.features.splits import TRAINING_ENDS
 from txrisk.functions.decisions import LEGITIMATE, LIVE_POLICY, Policy, decision, outcome
 from txrisk.functions.missing import present
-from txrisk.monitoring import drift, reviews, segments
+from txrisk.ingest.snapshot import load_snapshot
+from txrisk.monitoring import chargebacks, drift, reviews, segments, stability
 from txrisk.sources.schemas import AMOUNT, CARD, KEY, LABEL
 from txrisk.sources.tables import read_table, read_transactions
 
@@ -52,3 +56,14 @@ def review_queue_sla(spark: SparkSession, input_dir: str, policy: Policy = LIVE_
     """Report the analysts' daily workload and how much of it is decided within the deadline."""
     queue = reviews.queue_entries(read_table(spark, input_dir, "score_log"), policy)
     return reviews.service_level(queue, reviews.analyst_verdicts(read_table(spark, input_dir, "label_reports")), policy)
+
+
+def feature_drift(spark: SparkSession, input_dir: str, training_ends: datetime.date = TRAINING_ENDS) -> DataFrame:
+    """Show week by week, without waiting for labels, how far each feature has moved from its training distribution."""
+    return stability.weekly_stability(load_snapshot(spark, input_dir), training_ends)
+
+
+def chargeback_losses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow how each month's chargeback rate and losses, fees included, build up in the weeks after payment."""
+    reports = read_table(spark, input_dir, "label_reports")
+    return chargebacks.loss_development(read_transactions(spark, input_dir), reports)
