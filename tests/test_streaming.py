@@ -3,24 +3,32 @@
 import datetime
 import os
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.helpers import assert_same_rows, defined_result, read_pandas, roc_auc, spark_settings, to_pandas
 from txrisk.models.store import load_model
-from txrisk.sources import schemas
-from txrisk.sources.tables import Folder
+from txrisk.sources import files, parts, schemas
+from txrisk.sources.tables import COMMIT_MARK, Folder
 from txrisk.streaming import jobs
 from txrisk.streaming.runner import BatchLog, Pace
 
 N_PARTS = 3
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr(parts, "IDS_PER_BUCKET", 128)
+
+
 class Feed:
     """An input folder in which the streamed tables arrive part by part; the others are there from the start."""
 
@@ -44,38 +52,43 @@ class Feed:
                 os.utime(table / f"{number}.parquet", (1e9 + number, 1e9 + number))
 
 
-def run_with_a_crash(spark, monkeypatch, job, feed: Feed, output: str, last_log: str):
-    """One part, then a run that dies just after writing the second part to ``last_log``, then the rest."""
-    pace, append = Pace(files_per_batch=1), BatchLog.append
+def run_with_a_crash(spark, monkeypatch, job, feed: Feed, output: str, last_table: str):
+    """One part, then a run that dies just after committing the second part to ``last_table``, then the rest."""
+    pace, create_text = Pace(files_per_batch=1), files.create_text
     assert job(spark, feed.path, output, pace=pace).isEmpty()
     feed.deliver(0)
     job(spark, feed.path, output, pace=pace)
     feed.deliver(*range(1, N_PARTS))
 
-    def append_and_die(log: BatchLog, batch_no: int, rows):
-        stored = append(log, batch_no, rows)
-        if log.name == last_log:
+    def commit_and_die(session, path: str, text: str) -> None:
+        create_text(session, path, text)
+        if path.startswith(f"{output}/{last_table}/") and path.endswith(COMMIT_MARK):
             raise InterruptedError
-        return stored
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(BatchLog, "append", append_and_die)
+        patch.setattr(files, "create_text", commit_and_die)
         job(spark, feed.path, output, pace=pace)
     return job(spark, feed.path, output, pace=pace)
 
 
+def logged(output: Folder, name: str, batch: str = "*") -> pd.DataFrame:
+    paths = Path(output.path).glob(f"{name}/batch-{batch}/**/*.parquet")
+    return pd.concat([pd.DataFrame(), *(pq.ParquetFile(path).read().to_pandas() for path in paths)], ignore_index=True)
+
+
 @pytest.fixture
 def check_stream(spark, monkeypatch, awkward_dir, tmp_path):
-    """Compares a crashed and resumed stream with its definition, and returns a reader of its logs."""
+    """Compares a crashed and resumed stream with its definition, and returns a reader of its tables and logs."""
     output = Folder(spark, tmp_path / "out")
 
-    def check(name: str, streamed: list[str], last_log: str):
-        feed = Feed(awkward_dir, tmp_path / "in", streamed)
+    def check(name: str, streamed: list[str], last_table: str, **options):
+        feed, job = Feed(awkward_dir, tmp_path / "in", streamed), partial(getattr(jobs, name), **options)
         with spark_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-            result = run_with_a_crash(spark, monkeypatch, getattr(jobs, name), feed, output.path, last_log)
+            result = run_with_a_crash(spark, monkeypatch, job, feed, output.path, last_table)
         assert_same_rows(result, defined_result(name, awkward_dir))
-        assert len(output.versions(f"{last_log}/batch-*")) == N_PARTS
-        return lambda log: to_pandas(spark.read.parquet(*output.versions(f"{log}/batch-*")))
+        assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]"))) == N_PARTS
+        assert not list(tmp_path.glob("out/checkpoints/*/state/*"))
+        return lambda table: to_pandas(output.read(table)) if output.has(table) else logged(output, table)
 
     return check
 
@@ -88,7 +101,18 @@ def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
     for before in (0, 1, 8, 9, 14):
         assert sorted(row.id for row in log.read(before).collect()) == list(range(before))
     assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 4
-    assert sorted(row.id for row in log.current(["parity"]).collect()) == [12, 13]
+
+
+def test_one_very_old_id_opens_only_its_own_bucket(spark, tmp_path):
+    log, ids = BatchLog(Folder(spark, tmp_path), "log", "id bigint", "id"), spark.range(-128, 2_000)
+    log.append(0, ids.where("id < 1950"))
+    batch = ids.where("id = 3 OR id >= 1940")
+    assert {path.split("/")[-2] for path in log.read(1, near=batch).inputFiles()} == {"part=0", "part=15"}
+    assert log.unseen(batch, ["id"], 1, near=batch).count() == 50
+    assert parts.stretches_of(ids.where("id IN (-1, 3, 700)"), "id", 100) == [(-100, 99), (700, 799)]
+    scattered = [(number, number) for number in (*range(0, 200, 2), 1_900)]
+    kept = {row.id for row in ids.where(parts.within("id", scattered)).collect()}
+    assert {number for number, _ in scattered} <= kept <= {*range(200), 1_900}
 
 
 def test_decisions(check_stream, awkward_dir):
@@ -110,7 +134,8 @@ def test_a_file_of_requests_sent_twice_adds_nothing(spark, small_dir, tmp_path):
         shutil.copyfile(f"{small_dir}/score_requests.parquet", arrivals / name)
         jobs.stream_predict_requests(spark, str(tmp_path), output.path, models_dir=small_dir)
     for log in ("decisions", "request_quarantine"):
-        assert [spark.read.parquet(path).isEmpty() for path in output.versions(f"{log}/batch-*")] == [False, True]
+        assert len(output.versions(f"{log}/batch-*")) == 2
+        assert [logged(output, log, f"*{number}").empty for number in (0, 1)] == [False, True]
 
 
 def test_velocity(check_stream):
@@ -118,8 +143,17 @@ def test_velocity(check_stream):
     assert read("request_velocity")["request_id"].is_unique
 
 
-def test_weekly_monitoring(check_stream):
-    check_stream("stream_weekly_monitoring", ["score_log"], "labelled_scores")
+@pytest.mark.parametrize("last_table", ["labelled_scores", "score_histograms"])
+def test_weekly_monitoring(check_stream, last_table):
+    check_stream("stream_weekly_monitoring", ["score_log"], last_table, max_error=0)
+
+
+def test_weekly_monitoring_from_histograms_keeps_its_error_bound(spark, medium_dir):
+    found = jobs.stream_weekly_monitoring(spark, medium_dir)
+    exact = defined_result("stream_weekly_monitoring", medium_dir)
+    assert_same_rows(found.drop("pr_auc", "alert"), exact.drop_columns(["pr_auc", "alert"]))
+    both = to_pandas(found).merge(exact.to_pandas(), on=["model_name", "week_start"])
+    np.testing.assert_allclose(both["pr_auc_x"], both["pr_auc_y"], atol=0.01)
 
 
 def test_review_verdicts(check_stream):
@@ -164,3 +198,25 @@ def test_online_correction_learns_a_new_pattern(spark, small_dir, tmp_path):
     assert_same_rows(run(), scores)
     corrected, saved = (load_model(spark, output, name) for name in ("corrected", "full"))
     assert len(corrected.trees) <= len(saved.trees) + 5 * N_PARTS
+
+    # Neither a file sent again nor an overruled verdict that comes late teaches anything.
+    overruled = [{**row, "report_id": -1 - row["report_id"], "is_fraud": 0} for row in reports]
+    awkward.write_table(tmp_path / "in/label_reports.parquet/late.parquet", schemas.LABEL_REPORTS, reports + overruled)
+    awkward.write_table(tmp_path / "in/label_reports.parquet/later.parquet", schemas.LABEL_REPORTS, overruled)
+    assert_same_rows(run(), scores)
+
+
+def test_online_correction_reads_neither_stored_labels_nor_other_days(spark, small_dir, tmp_path):
+    source, day = Folder(spark, small_dir), F.expr("transaction_dt div 86400")
+    transactions, reports = source.read("card_transactions"), source.read("label_reports")
+    judged_days = parts.parts_of(transactions.join(reports, "transaction_id", "left_semi"), day)
+    changed = {"is_fraud": 1 - F.col("is_fraud"), "c1": F.when(day.isin(judged_days), F.col("c1")).otherwise(99.0)}
+    transactions.withColumns(changed).write.parquet(f"{tmp_path}/card_transactions.parquet")
+    reports.write.parquet(f"{tmp_path}/label_reports.parquet")
+    judged = transactions.where(day.isin(judged_days)).select("transaction_id")
+    usual, altered = (
+        jobs.online_boosting_layer(spark, folder, models_dir=small_dir).join(judged, "transaction_id").drop("is_fraud")
+        for folder in (small_dir, str(tmp_path))
+    )
+    assert to_pandas(usual)["correction"].any() and judged.count() < transactions.count()
+    assert_same_rows(altered, usual)

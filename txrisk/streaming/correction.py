@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import probability
 from txrisk.functions.matrices import to_matrix
+from txrisk.functions.times import DAY, transaction_date
 from txrisk.ingest.labels import latest_verdicts
 from txrisk.models.model import Model
 from txrisk.models.scoring import model_inputs
 from txrisk.models.trees import Node
+from txrisk.sources import parts
 from txrisk.sources.schemas import KEY, LABEL, TIME
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder, small_frame
-from txrisk.streaming.runner import BatchLog, range_of
+from txrisk.streaming.runner import BatchLog
 
 CORRECTED = "corrected"
 STUMPS_PER_BATCH = 5
@@ -57,16 +59,22 @@ class Stump(NamedTuple):
 _SPLIT = "feature_no bigint, split_at double"
 _LEAVES = Stump._fields[2:]
 _STUMPS = ", ".join([_SPLIT, *(f"{name} double" for name in _LEAVES)])
+_VERDICTS = f"{KEY} bigint, reported_at timestamp_ntz, report_id bigint, {LABEL} int"
 
 
 class OnlineBooster:
-    """Learns from each batch of label reports and logs the new stumps as ``correction_stumps``."""
+    """Learns from each batch of label reports, and logs ``applied_verdicts`` and the new ``correction_stumps``.
+
+    A report that was applied before, or that a later one has overruled, teaches nothing. Stored labels are never
+    read, since a live system doesn't have them.
+    """
 
     def __init__(self, model: Model, transactions: DataFrame, output: Folder):
         self._model, self._transactions, self._spark = model, transactions, output.spark
         nodes = (node for tree in model.trees for node in tree.breadth_first() if not node.is_leaf)
         self._splits = sorted({(node.feature_no, node.split_at) for node in nodes})
         self._stumps = BatchLog(output, "correction_stumps", _STUMPS)
+        self._verdicts = BatchLog(output, "applied_verdicts", _VERDICTS, KEY)
 
     def corrected_model(self, before: int | None = None) -> Model:
         """The saved model with the stumps of all batches, or of those before one."""
@@ -75,7 +83,7 @@ class OnlineBooster:
         return replace(self._model, name=CORRECTED, trees=self._model.trees + stumps)
 
     def __call__(self, reports: DataFrame, batch_no: int) -> None:
-        rows = self._training_rows(checkpoint(latest_verdicts(reports)), self.corrected_model(before=batch_no))
+        rows = self._training_rows(self._verdicts.append(batch_no, self._news(reports, batch_no)), batch_no)
         is_fraud, score = F.col(LABEL) == 1, probability(F.col("margin"))
         missed, raised = rows.agg(F.sum(F.when(is_fraud, 1 - score)), F.sum(F.when(~is_fraud, score))).first()
         stumps = []
@@ -88,19 +96,27 @@ class OnlineBooster:
                 stumps.append(stump)
         self._stumps.append(batch_no, small_frame(self._spark, stumps, _STUMPS))
 
-    def _training_rows(self, verdicts: DataFrame, model: Model) -> DataFrame:
-        """The transactions with a verdict, and the unchallenged legitimate ones of the same period.
+    def _news(self, reports: DataFrame, batch_no: int) -> DataFrame:
+        """Each transaction's latest verdict in the batch, if it is later than every one applied before."""
+        applied = latest_verdicts(self._verdicts.read(batch_no, near=reports))
+        order = F.struct("reported_at", "report_id")
+        compared = latest_verdicts(reports).join(applied.select(KEY, order.alias("applied")), KEY, "left")
+        return compared.where(F.col("applied").isNull() | (order > F.col("applied")))
+
+    def _training_rows(self, news: DataFrame, batch_no: int) -> DataFrame:
+        """All payments of the days that the new verdicts concern. One without any verdict counts as legitimate.
 
         Verdicts alone would mislead: a payment with a low score is reported only if it was fraud.
         """
-        judged = self._transactions.where(range_of(verdicts, KEY)).join(verdicts, KEY, "left_semi")
-        period = model_inputs(self._transactions.where(range_of(judged, TIME)), model)
-        labelled = (
-            period.join(verdicts.select(KEY, F.col(LABEL).alias("verdict")), KEY, "left")
-            .where(f"verdict IS NOT NULL OR {LABEL} = 0")
-            .select(F.coalesce("verdict", LABEL).alias(LABEL), "inputs")
-        )
-        return checkpoint(labelled.withColumn("margin", model.margin()))
+        nearby = self._transactions.where(parts.within(KEY, parts.stretches_of(news, KEY, parts.IDS_PER_BUCKET)))
+        judged = checkpoint(nearby.join(news, KEY, "left_semi").select(TIME))
+        day = F.unix_date(transaction_date())
+        paid = self._transactions.where(parts.within(TIME, parts.stretches_of(judged, TIME, DAY)))
+        paid = paid.where(day.isin(parts.parts_of(judged, day)))
+        known = latest_verdicts(self._verdicts.read(batch_no + 1, near=paid)).select(KEY, LABEL)
+        model = self.corrected_model(before=batch_no)
+        labelled = model_inputs(paid, model, [KEY]).join(known, KEY, "left").fillna({LABEL: 0})
+        return checkpoint(labelled.select(LABEL, "inputs", model.margin().alias("margin")))
 
 
 def _best_stump(rows: DataFrame, splits: Sequence[tuple[int, float]]) -> Stump | None:

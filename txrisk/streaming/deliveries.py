@@ -1,64 +1,59 @@
 """One joined, corrected row per transaction, from CSV lines that arrive in any order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txrisk.functions.csv_fields import split_fields, typed_fields_sql
 from txrisk.functions.times import CALENDAR_COLUMNS, with_calendar
 from txrisk.ingest import deliveries
-from txrisk.ingest.deliveries import IDENTITY_FILES, TRANSACTION_FILES
+from txrisk.ingest.deliveries import DELIVERY, IDENTITY_FILES, TRANSACTION_FILES
+from txrisk.operators.ordering import top_rows
 from txrisk.operators.wide import union_all
 from txrisk.session import run_together
+from txrisk.sources.parts import id_bucket, parts_of
 from txrisk.sources.schemas import CSV_LINES, IDENTITY, KEY, TRANSACTIONS
 from txrisk.sources.scratch import checkpoint
-from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog, range_of
+from txrisk.sources.tables import Folder, PartitionedTable
 
-_KINDS = (TRANSACTION_FILES, IDENTITY_FILES)
 _DERIVED = ", ".join([*(f"{name} int" for name in CALENDAR_COLUMNS), "has_identity boolean"])
 
 
-def last_lines(lines: DataFrame) -> DataFrame:
-    """A streaming aggregate of each transaction's last good line of either kind.
+class DeliveryWriter:
+    """Merges each batch of lines into ``delivered_identity``, ``delivered_transactions`` and ``delivery_quarantine``.
 
-    A bad line is a group of its own, so that it passes through the same query to the quarantine.
+    The stream has no state. Each stored row remembers the line that it came from and yields only to a later one,
+    so a batch may be applied twice. Only the buckets of ids that a batch names are read and rewritten.
     """
-    classified = union_all(deliveries.classify(lines, kind).select(*CSV_LINES.names, KEY, "status") for kind in _KINDS)
-    is_ok = F.col("status") == deliveries.OK
-    group = F.when(is_ok, F.col(KEY)).alias(KEY), F.when(~is_ok, F.struct("file_name", "line_no")).alias("bad_line")
-    latest = (deliveries.last_line(kind.matches()).alias(kind.name) for kind in _KINDS)
-    return classified.groupBy("status", *group).agg(*latest)
-
-
-class DeliveryWriter:
-    """Upserts the updated groups of ``last_lines`` into ``delivered_transactions``; logs ``delivery_quarantine``."""
 
     def __init__(self, output: Folder):
-        self._spark = output.spark
-        columns = StructType([*TRANSACTIONS, *IDENTITY[1:], *StructType.fromDDL(_DERIVED)])
-        self.transactions = BatchLog(output, "delivered_transactions", columns)
-        self.quarantine = BatchLog(output, "delivery_quarantine", StructType([*CSV_LINES]).add("status", "string"))
-
-    def __call__(self, updates: DataFrame, batch_no: int) -> None:
-        updates = checkpoint(updates)
-        rows = (
-            deliveries.accepted(updates)
-            .where(F.col("transaction").isNotNull())
-            .select(*(split_fields(F.col(kind.name)["line_text"]).alias(kind.name) for kind in _KINDS))
-            .selectExpr(
-                *typed_fields_sql("transaction", TRANSACTIONS),
-                *typed_fields_sql("identity", IDENTITY)[1:],
-                "identity IS NOT NULL AS has_identity",
-            )
-        )
-        lines = updates.selectExpr("status", "coalesce(transaction, identity) AS line").select("status", "line.*")
-        bad = deliveries.rejected(lines)
-        bad = self.quarantine.unseen(bad, ["file_name", "line_no"], batch_no, within=range_of(bad, "delivered_at"))
+        self._output = output
+        joined = deliveries.traced(StructType([*TRANSACTIONS, *IDENTITY[1:], *StructType.fromDDL(_DERIVED)]))
+        self.transactions = PartitionedTable(output, "delivered_transactions", joined, id_bucket(KEY))
+        self._identity = PartitionedTable(output, "delivered_identity", deliveries.traced(IDENTITY), id_bucket(KEY))
+
+    def __call__(self, lines: DataFrame, batch_no: int) -> None:
+        kinds = (deliveries.classify(lines, kind) for kind in (TRANSACTION_FILES, IDENTITY_FILES))
+        classified = checkpoint(union_all(kind.select(*CSV_LINES.names, KEY, "status") for kind in kinds))
         run_together(
-            self._spark,
-            partial(self.transactions.append, batch_no, with_calendar(rows)),
-            partial(self.quarantine.append, batch_no, bad),
+            self._output.spark,
+            lambda: self._merge(classified),
+            lambda: deliveries.quarantine(classified, self._output, "delivery_quarantine"),
+        )
+
+    def _merge(self, classified: DataFrame) -> None:
+        transactions, identity = (
+            deliveries.typed_rows(deliveries.last_lines(classified.where(kind.matches())), kind.schema, [DELIVERY])
+            for kind in (TRANSACTION_FILES, IDENTITY_FILES)
         )
+        good = deliveries.accepted(classified)
+        self._identity.merge(identity, _latest, parts_of(good.where(IDENTITY_FILES.matches()), id_bucket(KEY)))
+
+        touched = parts_of(good, id_bucket(KEY))
+        stored = self.transactions.read(touched).selectExpr(*transactions.columns)
+        signals = self._identity.read(touched).drop(DELIVERY).withColumn("has_identity", F.lit(True))
+        joined = _latest(stored.union(transactions)).join(signals, KEY, "left").fillna({"has_identity": False})
+        self.transactions.replace(with_calendar(joined), touched)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return top_rows(rows, [KEY], [F.desc(DELIVERY)], 1)

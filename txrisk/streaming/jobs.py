@@ -7,11 +7,9 @@ and returns the result so far. Run it again on the same output folder to continu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.evaluation.scores import MODEL
 from txrisk.functions.decisions import LIVE_POLICY, Policy
-from txrisk.models.scoring import REQUEST_ID, score_side_by_side
-from txrisk.models.store import FULL, SURROGATE, load_model, save_models
-from txrisk.monitoring.drift import WEEK
+from txrisk.models.scoring import REQUEST_ID, rows_to_score, score_side_by_side
+from txrisk.models.store import load_serving_model, save_models
 from txrisk.sources.schemas import AMOUNT, CARD, KEY, LABEL, TIME
 from txrisk.sources.tables import output_folder, read_transactions
 from txrisk.streaming import correction, deliveries, monitors, requests
@@ -23,7 +21,7 @@ def stream_predict_requests(
     input_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    model_name: str = FULL,
+    model_name: str | None = None,
     policy: Policy = LIVE_POLICY,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
@@ -32,7 +30,7 @@ def stream_predict_requests(
     Requests that are invalid or came over a day after the payment are also written to a quarantine.
     """
     output = output_folder(spark, output_dir)
-    writer = requests.DecisionWriter(load_model(spark, models_dir or input_dir, model_name, SURROGATE), policy, output)
+    writer = requests.DecisionWriter(load_serving_model(spark, models_dir or input_dir, model_name), policy, output)
     run_stream(read_stream(spark, input_dir, "score_requests", pace), writer, output, "decisions", pace)
     return writer.decisions.read()
 
@@ -54,12 +52,13 @@ def stream_weekly_monitoring(
     output_dir: str | None = None,
     policy: Policy = LIVE_POLICY,
     pace: Pace = UNTIL_CAUGHT_UP,
+    max_error: float = monitors.MAX_PR_AUC_ERROR,
 ) -> DataFrame:
     """Keep each model's weekly error counts, rates, average precision and alert up to date as scores come in."""
     output = output_folder(spark, output_dir)
-    monitor = monitors.WeeklyMonitor(read_transactions(spark, input_dir), policy, output)
+    monitor = monitors.WeeklyMonitor(read_transactions(spark, input_dir), policy, output, max_error)
     run_stream(read_stream(spark, input_dir, "score_log", pace), monitor, output, "weekly_quality", pace)
-    return monitor.weeks.current([MODEL, WEEK])
+    return monitor.weeks.read()
 
 
 def stream_review_verdicts(
@@ -74,7 +73,7 @@ def stream_review_verdicts(
     tracker = monitors.ReviewTracker(policy, output)
     scores, reports = (read_stream(spark, input_dir, table, pace) for table in ("score_log", "label_reports"))
     run_stream(monitors.review_events(scores, reports, policy), tracker, output, "review_status", pace)
-    return tracker.statuses.current([KEY])
+    return tracker.statuses.read()
 
 
 def stream_ingest_deliveries(
@@ -83,10 +82,9 @@ def stream_ingest_deliveries(
     """Ingest transaction and identity files as they arrive, keeping one joined, corrected row per transaction."""
     output = output_folder(spark, output_dir)
     writer = deliveries.DeliveryWriter(output)
-    updates = deliveries.last_lines(read_stream(spark, input_dir, "csv_lines", pace))
-    run_stream(updates, writer, output, "delivered_transactions", pace, mode="update")
+    run_stream(read_stream(spark, input_dir, "csv_lines", pace), writer, output, "delivered_transactions", pace)
     shown = (KEY, LABEL, TIME, AMOUNT, "tx_hour", "tx_day_of_week", "has_identity", "device_type", "device_info")
-    return writer.transactions.current([KEY]).select(*shown)
+    return writer.transactions.read().select(*shown)
 
 
 def online_boosting_layer(
@@ -94,15 +92,15 @@ def online_boosting_layer(
     input_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    model_name: str = FULL,
+    model_name: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Adapt the saved model to newly confirmed labels with a few boosted stumps, without retraining it.
 
     Saves the result as model 'corrected'. Returns every transaction's score before and after, and its decision.
     """
-    output, transactions = output_folder(spark, output_dir), read_transactions(spark, input_dir)
-    saved = load_model(spark, models_dir or input_dir, model_name)
+    saved = load_serving_model(spark, models_dir or input_dir, model_name)
+    output, transactions = output_folder(spark, output_dir), rows_to_score(spark, input_dir, saved)
     booster = correction.OnlineBooster(saved, transactions, output)
     run_stream(read_stream(spark, input_dir, "label_reports", pace).drop("note"), booster, output, "correction", pace)
     models = [saved, booster.corrected_model()]

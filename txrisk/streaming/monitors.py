@@ -3,40 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.evaluation import curves
 from txrisk.evaluation.scores import MODEL, as_tallies, label_scores
-from txrisk.evaluation.thresholds import COUNTS
+from txrisk.evaluation.thresholds import COUNTS, confusion_counts
 from txrisk.functions.decisions import Policy
 from txrisk.functions.times import hours
 from txrisk.monitoring import reviews
-from txrisk.monitoring.drift import WEEK, scoring_period, weekly_quality
+from txrisk.monitoring.drift import WEEK, scoring_period, with_alerts
+from txrisk.sources import parts
 from txrisk.sources.schemas import KEY, LABEL
-from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog, range_of
+from txrisk.sources.tables import Folder, PartitionedTable
+from txrisk.streaming.runner import BatchLog
+
+MAX_PR_AUC_ERROR = 0.01
 
 
 class WeeklyMonitor:
-    """Logs each batch's new scores as ``labelled_scores`` and upserts their weeks into ``weekly_quality``.
+    """Logs each batch's new scores, adds them to their weeks' histograms, and upserts ``weekly_quality``.
+
+    Counts are exact. Average precision is the middle of the bounds that a histogram gives; only if these are
+    too wide for ``max_error``, as in a week with very few frauds, are that week's scores read again.
 
     Repeats are removed within the batch and then against the log. A streaming ``dropDuplicates`` would
     send all copies of a row to one task first.
     """
 
-    def __init__(self, transactions: DataFrame, policy: Policy, output: Folder):
-        self._transactions, self._policy = transactions, policy
+    def __init__(self, transactions: DataFrame, policy: Policy, output: Folder, max_error: float = MAX_PR_AUC_ERROR):
+        self._transactions, self._policy, self._max_error = transactions, policy, max_error
         week = f"{MODEL} string, {WEEK} date"
-        counts = ", ".join(f"{name} bigint" for name in COUNTS)
-        rates = "recall double, fpr double, pr_auc double"
-        self._scores = BatchLog(output, "labelled_scores", f"{week}, {KEY} bigint, score double, {LABEL} int")
-        self.weeks = BatchLog(output, "weekly_quality", f"{week}, {counts}, {rates}, alert boolean")
+        bins = "is_flagged boolean, bin bigint, frauds bigint, legits bigint, low double, high double"
+        quality = ", ".join([*(f"{name} bigint" for name in COUNTS), "recall double, fpr double, pr_auc double"])
+        self._scores = BatchLog(output, "labelled_scores", f"{week}, {KEY} bigint, score double, {LABEL} int", KEY)
+        self._histograms = PartitionedTable(output, "score_histograms", f"{week}, {bins}", F.unix_date(WEEK))
+        self.weeks = PartitionedTable(output, "weekly_quality", f"{week}, {quality}, alert boolean", F.unix_date(WEEK))
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        ids = range_of(batch, KEY)
-        labelled = label_scores(batch, self._transactions.where(ids), [scoring_period("week")])
-        added = self._scores.append(batch_no, self._scores.unseen(labelled, [KEY, MODEL], batch_no, within=ids))
+        nearby = self._transactions.where(parts.within(KEY, parts.stretches_of(batch, KEY, parts.IDS_PER_BUCKET)))
+        labelled = label_scores(batch, nearby, [scoring_period("week")])
+        added = self._scores.append(batch_no, self._scores.unseen(labelled, [KEY, MODEL], batch_no, near=batch))
+
+        by, threshold, changed = [MODEL, WEEK], self._policy.review_threshold, parts.parts_of(added, F.unix_date(WEEK))
+        new_bins = curves.score_bins(as_tallies(added), [*by, (F.col("score") >= threshold).alias("is_flagged")])
+        self._histograms.merge(new_bins, lambda bins: curves.sum_bins(bins, [*by, "is_flagged"]), changed, batch_no)
 
-        changed = [row[WEEK] for row in added.select(WEEK).distinct().collect()]
-        scores = self._scores.read(before=batch_no + 1).where(F.col(WEEK).isin(changed))
-        self.weeks.append(batch_no, weekly_quality(as_tallies(scores), self._policy))
+        bins = self._histograms.read(changed)
+        in_changed_week = F.col(WEEK).isin([F.date_from_unix_date(F.lit(day)) for day in changed])
+        history = as_tallies(self._scores.read(before=batch_no + 1).where(in_changed_week))
+        bounds = curves.ranking_bounds(history, by, 2 * self._max_error, bins)
+        counts = bins.withColumn("score", F.col("low")).groupBy(*by).agg(*confusion_counts(threshold))
+        weeks = counts.join(bounds, by).withColumn("pr_auc", F.expr("(pr_auc_low + pr_auc_high) / 2"))
+        self.weeks.replace(with_alerts(weeks, self._policy), changed)
 
 
 def review_events(score_log: DataFrame, reports: DataFrame, policy: Policy) -> DataFrame:
@@ -46,7 +62,7 @@ def review_events(score_log: DataFrame, reports: DataFrame, policy: Policy) -> D
 
 
 class ReviewTracker:
-    """Logs each batch of ``review_events`` and upserts the entries that it concerns into ``review_status``.
+    """Logs each batch of ``review_events`` and renews the buckets of ids that it concerns in ``review_status``.
 
     A stream-stream join would need a watermark to emit unmatched entries, and would drop late rows.
     """
@@ -55,17 +71,18 @@ class ReviewTracker:
         self._policy = policy
         entry = f"{KEY} bigint, score double, scored_at timestamp_ntz"
         verdict = "report_id bigint, reported_at timestamp_ntz"
-        self._events = BatchLog(output, "review_events", f"{entry}, {verdict}, {LABEL} int")
-        self.statuses = BatchLog(output, "review_status", f"{entry}, status string, {verdict}")
+        self._events = BatchLog(output, "review_events", f"{entry}, {verdict}, {LABEL} int", KEY)
+        columns = f"{entry}, status string, {verdict}"
+        self.statuses = PartitionedTable(output, "review_status", columns, parts.id_bucket(KEY))
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         added = self._events.append(batch_no, batch.distinct())
-        events = self._events.read(before=batch_no + 1).where(range_of(added, KEY))
-        entries = events.where("report_id IS NULL").select(KEY, "score", "scored_at")
-        queue = entries.join(added.select(KEY).distinct(), KEY)
+        events = self._events.read(before=batch_no + 1, near=added)
+        queue = events.where("report_id IS NULL").select(KEY, "score", "scored_at").distinct()
         matched = reviews.with_first_verdict(queue, events.where("report_id IS NOT NULL").drop("score", "scored_at"))
 
         in_time = F.col("reported_at") <= F.col("scored_at") + hours(self._policy.review_hours)
         status = F.when(in_time & (F.col(LABEL) == 1), "confirmed").when(in_time, "cleared").otherwise("overdue")
         timely = {name: F.when(in_time, F.col(name)) for name in ("report_id", "reported_at")}
-        self.statuses.append(batch_no, matched.withColumns({"status": status, **timely}))
+        buckets = parts.parts_of(added, parts.id_bucket(KEY))
+        self.statuses.replace(matched.withColumns({"status": status, **timely}), buckets)

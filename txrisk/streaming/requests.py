@@ -17,7 +17,7 @@ from txrisk.session import run_together
 from txrisk.sources.schemas import AMOUNT, CARD, SCORE_REQUESTS
 from txrisk.sources.scratch import checkpoint
 from txrisk.sources.tables import Folder
-from txrisk.streaming.runner import BatchLog, range_of
+from txrisk.streaming.runner import BatchLog
 
 MAX_DELAY_HOURS = 24
 VELOCITY_HOURS = (1, 24)
@@ -33,12 +33,12 @@ def _is_late() -> Column:
     return F.col("received_at") > F.col("requested_at") + hours(MAX_DELAY_HOURS)
 
 
-def _new_requests(batch: DataFrame, batch_no: int, log: BatchLog, ids: Column) -> DataFrame:
+def _new_requests(batch: DataFrame, batch_no: int, log: BatchLog) -> DataFrame:
     """The timely requests of a batch, without retries of each other or of earlier ones.
 
     ``dropDuplicates`` would keep any one of a batch's copies, and a watermark would forget old ids.
     """
-    return checkpoint(log.unseen(first_receipts(batch.where(~_is_late())), [REQUEST_ID], batch_no, within=ids))
+    return checkpoint(log.unseen(first_receipts(batch.where(~_is_late())), [REQUEST_ID], batch_no, near=batch))
 
 
 class DecisionWriter:
@@ -46,20 +46,20 @@ class DecisionWriter:
 
     def __init__(self, model: Model, policy: Policy, output: Folder):
         self._model, self._policy, self._spark = model, policy, output.spark
-        self.decisions = BatchLog(output, "decisions", _DECISIONS)
+        self.decisions = BatchLog(output, "decisions", _DECISIONS, REQUEST_ID)
         self.review_queue = BatchLog(output, "review_queue", _DECISIONS)
         self.declines = BatchLog(output, "declines", _DECISIONS)
-        self.quarantine = BatchLog(output, "request_quarantine", StructType([*SCORE_REQUESTS]).add("reason", "string"))
+        with_reason = StructType([*SCORE_REQUESTS]).add("reason", "string")
+        self.quarantine = BatchLog(output, "request_quarantine", with_reason, REQUEST_ID)
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        ids = range_of(batch, REQUEST_ID)
-        requests = _new_requests(batch, batch_no, self.decisions, ids)
+        requests = _new_requests(batch, batch_no, self.decisions)
         due = F.when(F.col("decision") == FLAGGED, F.col("received_at") + hours(self._policy.review_hours))
         answers = answer_requests(requests, self._model, ["requested_at", "received_at"]).withColumn("review_due", due)
         decided = self.decisions.append(batch_no, answers)
 
         late = batch.where(_is_late()).distinct().withColumn("reason", F.lit("late"))
-        late = self.quarantine.unseen(late, [REQUEST_ID, "received_at"], batch_no, within=ids)
+        late = self.quarantine.unseen(late, [REQUEST_ID, "received_at"], batch_no, near=batch)
         invalid = requests.where(~is_valid_request()).withColumn("reason", F.lit(INVALID))
         run_together(
             self._spark,
@@ -74,10 +74,10 @@ class VelocityWriter:
 
     def __init__(self, output: Folder):
         features = ", ".join(f"{name} {'bigint' if name.startswith('n_') else 'double'}" for name in VELOCITY_COLUMNS)
-        self.payments = BatchLog(output, "request_velocity", f"{_PAYMENTS}, {features}")
+        self.payments = BatchLog(output, "request_velocity", f"{_PAYMENTS}, {features}", REQUEST_ID)
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        requests = _new_requests(batch, batch_no, self.payments, range_of(batch, REQUEST_ID))
+        requests = _new_requests(batch, batch_no, self.payments)
         paid_micros = epoch_micros(F.col("requested_at"))
         payments = requests.withColumns({"paid_micros": paid_micros, **split_amount(F.col(AMOUNT))})
         carded = payments.where(F.col(CARD).isNotNull())

@@ -1,16 +1,15 @@
 """Reading tables as streams, and writing micro-batches exactly once."""
 
 from bisect import bisect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txrisk.errors import MissingInputError
-from txrisk.operators.ordering import top_rows
 from txrisk.sources import files, schemas
+from txrisk.sources.parts import id_bucket, part_folders, parts_of, write_parts
 from txrisk.sources.tables import Folder
 
 _MERGED_TOGETHER = 32
@@ -42,18 +41,12 @@ def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace) ->
 
 
 def run_stream(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    output: Folder,
-    name: str,
-    pace: Pace,
-    mode: str = "append",
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output: Folder, name: str, pace: Pace
 ) -> None:
     """Pass each micro-batch to the handler, starting after the last one that was completed in this folder."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output.path}/checkpoints/{name}")
+        stream.writeStream.option("checkpointLocation", f"{output.path}/checkpoints/{name}")
         .trigger(**trigger)
         .foreachBatch(handle_batch)
         .start()
@@ -70,46 +63,40 @@ class BatchLog:
     Spark hands the last batch over again after a crash. A batch that is already committed here is
     not written twice, and a half-written one is never read. Every 32 batches are also copied into one
     ``merged`` folder, and so are every 32 of those, so that reading a long log opens few folders.
+    With an ``id_column``, rows lie in buckets of ids, and a batch looks only into the buckets of its own.
     """
 
-    def __init__(self, output: Folder, name: str, schema: StructType | str):
+    def __init__(self, output: Folder, name: str, schema: StructType | str, id_column: str | None = None):
         self.name = name
         self._folder = output.child(name)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._bucket = id_bucket(id_column) if id_column else None
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        self._write_once(batch_no, 1, rows.selectExpr(*self._schema.names, f"{batch_no}L AS batch_no"))
+        self._write_once(batch_no, 1, rows.selectExpr(*self._schema.names))
         end, size = batch_no + 1, _MERGED_TOGETHER
         while end % size == 0:
             self._write_once(end - size, size, self._scan(self._covering(end - size, size, end)))
             size *= _MERGED_TOGETHER
-        return self._scan(self._covering(batch_no, 1, end)).drop("batch_no")
+        return self._scan(self._covering(batch_no, 1, end))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        return self._numbered_rows(self._count_batches() if before is None else before).drop("batch_no")
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_no: int, within: Column) -> DataFrame:
-        """The rows whose keys no earlier batch has logged. Only the part of the log ``within`` a range is read."""
-        return rows.join(self.read(before=batch_no).where(within).select(*keys), list(keys), "left_anti")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or of those before one; with ``near``, only from the buckets of its ids."""
+        n_batches, size = self._count_batches() if before is None else before, 1
+        while size < n_batches:
+            size *= _MERGED_TOGETHER
+        buckets = parts_of(near, self._bucket) if near is not None and n_batches else None
+        return self._scan(self._covering(0, size, n_batches), buckets)
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """The log as an upserted table: each key's row from the last batch that has one."""
-        n_batches = self._count_batches()
-        rows = self._numbered_rows(n_batches)
-        return (top_rows(rows, keys, [F.desc("batch_no")], 1) if n_batches > 1 else rows).drop("batch_no", "place")
+    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_no: int, near: DataFrame) -> DataFrame:
+        """The rows whose keys no earlier batch has logged. ``near`` must have all their ids."""
+        return rows.join(self.read(batch_no, near).select(*keys), list(keys), "left_anti")
 
     def _count_batches(self) -> int:
         """Batch numbers have no gaps, so the first missing one is found by bisection instead of a listing."""
         return bisect(range(10**9), False, key=lambda batch_no: not self._folder.versions(_folder_name(batch_no, 1)))
 
-    def _numbered_rows(self, n_batches: int) -> DataFrame:
-        size = 1
-        while size < n_batches:
-            size *= _MERGED_TOGETHER
-        return self._scan(self._covering(0, size, n_batches))
-
     def _covering(self, start: int, size: int, end: int) -> list[str]:
         """The fewest committed folders that hold ``size`` batches from ``start``, but none from ``end`` on."""
         whole = self._folder.versions(_folder_name(start, size)) if start + size <= end else []
@@ -119,20 +106,20 @@ class BatchLog:
         return [path for part in range(start, min(start + size, end), step) for path in self._covering(part, step, end)]
 
     def _write_once(self, start: int, size: int, rows: DataFrame) -> None:
-        if not self._folder.versions(_folder_name(start, size)):
-            self._folder.write(_folder_name(start, size), rows)
+        if self._folder.versions(_folder_name(start, size)):
+            return
+        with self._folder.new_version(_folder_name(start, size)) as path:
+            if self._bucket is None:
+                rows.write.parquet(path)
+            else:
+                write_parts(rows, self._bucket, path, gather=True)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self._folder.spark.read.schema(StructType([*self._schema]).add("batch_no", "long")).parquet(*paths)
+    def _scan(self, paths: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
+        spark = self._folder.spark
+        if self._bucket is not None:
+            paths = [folder for path in paths for folder in part_folders(spark, path, buckets).values()]
+        return spark.read.schema(self._schema).parquet(*paths)
 
 
 def _folder_name(start: int, size: int) -> str:
     return f"batch-{start:09d}" if size == 1 else f"merged-{start:09d}-{start + size - 1:09d}"
-
-
-def range_of(batch: DataFrame, column: str) -> Column:
-    """Whether a row's value lies in the batch's range. By this, Parquet statistics skip most of a long history."""
-    # The bounds travel as text, which keeps a timestamp clear of the time zones of Python and the session.
-    low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    dtype = batch.schema[column].dataType
-    return F.col(column).between(F.lit(low).cast(dtype), F.lit(high).cast(dtype))
