@@ -62,7 +62,8 @@ def _locate_in_whole(turns: Sequence[Turn], template: Template, rewritten_at: in
 
 def _text_span(turns: Sequence[Turn], number: int, formatted: str, template: Template) -> tuple[int, int] | None:
     """The part of ``formatted`` that depends on one turn's text, or None if none does."""
-    one, other = (template([*turns[:number], Turn(turns[number].role, text), *turns[number + 1 :]]) for text in _STAND_INS)
+    probes = (Turn(turns[number].role, text) for text in _STAND_INS)
+    one, other = (template([*turns[:number], probe, *turns[number + 1 :]]) for probe in probes)
     if one == other:
         return None
     start = _common_prefix(one[: _common_prefix(one, other)], formatted)

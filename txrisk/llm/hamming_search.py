@@ -169,7 +169,8 @@ def _search_wave(codes: DataFrame, queries: DataFrame, wave: range, n_query_bloc
         return copies.repartition(n_tasks, "code_block", "query_block").groupBy("code_block", "query_block")
 
     n_tasks = min(2 * len(wave) * n_query_blocks, int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    code_tiles = tiles(codes.where(F.col("code_block").between(wave[0], wave[-1])), "query_block", range(n_query_blocks))
+    in_wave = codes.where(F.col("code_block").between(wave[0], wave[-1]))
+    code_tiles = tiles(in_wave, "query_block", range(n_query_blocks))
     return code_tiles.cogroup(tiles(queries, "code_block", wave)).applyInArrow(search, _HITS)
 
 

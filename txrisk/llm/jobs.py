@@ -32,7 +32,9 @@ def shard_documents(spark: SparkSession, input_dir: str, n_shards: int = 8, seed
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "position")
 
 
-def predict_languages(spark: SparkSession, input_dir: str, order: int = 4, texts_per_language: int = 1_000) -> DataFrame:
+def predict_languages(
+    spark: SparkSession, input_dir: str, order: int = 4, texts_per_language: int = 1_000
+) -> DataFrame:
     """Predict every document's language with models that never saw the held-out fifth of them."""
     docs = read_table(spark, input_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % _HELD_OUT_ONE_IN == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.draws import SEED
 from txrisk.llm import ppm
-from txrisk.llm.rows import bounded_sample, boxed, column, text_of, unboxed, with_fields
+from txrisk.llm.rows import bounded_sample, boxed, column, share, text_of, unboxed, with_fields
 from txrisk.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -85,15 +85,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     if not languages:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
         return docs.drop(*unknown).withColumns(unknown)
-    trees = docs.sparkSession.sparkContext.broadcast([model[language] for language in languages])
+    trees = share(docs.sparkSession, [model[language] for language in languages])
 
     @F.arrow_udf("struct<lang_pred: string, score: double, bits_per_byte: double>")
     def judged(texts: pa.Array) -> pa.Array:
         bits = ppm.code_lengths(texts, trees.value)
         fewest = bits.min(axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        best = np.where(has_letter, bits.argmin(axis=1), len(languages))
         fields = {
-            "lang_pred": pa.array([*languages, UNDETERMINED]).take(np.where(has_letter, bits.argmin(1), len(languages))),
+            "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
             "score": pa.array(has_letter / np.exp2(fewest[:, None] - bits).sum(axis=1)),
             "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=~has_letter),
         }
@@ -109,12 +110,13 @@ def keep_known_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     min_score: float = 0.5,
-    max_bits_per_byte: float = 8.0,
+    max_bits_per_byte: float = 12.0,
 ) -> DataFrame:
     """The documents in one of the model's languages, with their columns; a null ``lang_col`` takes the prediction.
 
     A document goes if it has no letter (null and empty texts included), if no language reaches
-    ``min_score``, or if even the best needs more than ``max_bits_per_byte``, as for an unknown script.
+    ``min_score``, or if even the best needs more than ``max_bits_per_byte``. Prose like the training texts needs
+    2 to 3 bits, an unfamiliar vocabulary about 8, and an unknown script about 20.
     A model without languages has no evidence, and rejects only texts without a letter.
     """
     if not model:

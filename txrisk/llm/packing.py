@@ -97,7 +97,8 @@ def pack_pieces(
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("row_no", "descending")])
         bins, offsets = best_fit(pool["length"].to_numpy(), settings)
-        return pa.table({"row": pool["row"], "sequence_id": bins * n_pools + pool["pool"].to_numpy(), "offset": offsets})
+        sequence_ids = bins * n_pools + pool["pool"].to_numpy()
+        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([pools.schema["row"], *StructType.fromDDL("sequence_id bigint, offset bigint")])
     # An explicit count keeps adaptive execution from merging pools, which are small in bytes but not in work.

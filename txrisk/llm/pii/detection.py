@@ -41,7 +41,8 @@ def fit_detector(labelled: DataFrame, n_shards: int = 4) -> crf.Weights:
         weights = crf.train(graph, _token_labels(builder, graph, shard["spans"].to_pylist()), start)
         return pa.table({"unary": [weights.unary.ravel()], "pairwise": [weights.pairwise.ravel()]})
 
-    shards = labelled.select(text_of("text").alias("text"), "spans", F.pmod(F.xxhash64("text"), n_shards).alias("shard"))
+    shard_no = F.pmod(F.xxhash64("text"), n_shards).alias("shard")
+    shards = labelled.select(text_of("text").alias("text"), "spans", shard_no)
     grouped = shards.repartition(4 * n_shards, "shard").groupBy("shard")
     fitted = sorted(grouped.applyInArrow(fit, "unary array<double>, pairwise array<double>").collect())
     if not fitted:

@@ -61,8 +61,9 @@ _WORD_OR_NUMBER = rf"""[{_CAPITALS}0-9+(] (?<!\w.) (?:
   | (?P<number> [0-9]{{7,}}+
               | (?:(?<=[0-9])|[0-9]) [0-9]*+ (?: (?:[ .-]|[ ]?\(|\)[ ]?) [0-9]{{1,7}}+ (?!\w) )*+ ) (?!\w)
 )"""
+_HANDLE = r"(?<![\w.]) (?P<handle> [a-z]++ (?:[._]?[a-z0-9]++)++ )"
 _TOKEN = re.compile(_WORD_OR_NUMBER, re.VERBOSE)
-_TOKEN_OR_HANDLE = re.compile(rf"{_WORD_OR_NUMBER} | (?<![\w.]) (?P<handle> [a-z]++ (?:[._]?[a-z0-9]++)++ )", re.VERBOSE)
+_TOKEN_OR_HANDLE = re.compile(f"{_WORD_OR_NUMBER} | {_HANDLE}", re.VERBOSE)
 _NAME_PART = re.compile(r"[a-z]{3,}")
 _SUBSCRIBER_DIGITS = 7
 _CARD_END_DIGITS = 4
@@ -82,7 +83,7 @@ class GraphBuilder:
         self._tokens, self._edges = array("i"), array("i")
 
     def add(self, text: str, matched: Sequence[Span]) -> None:
-        """Add a text with its pattern matches."""
+        """Add a text with its pattern matches. A word that it also has in lower case is not tied to a mailbox."""
         mentions: dict[str, int] = {}
         anchors: dict[tuple[int, str], int] = {}
         for span in matched:
@@ -99,7 +100,7 @@ class GraphBuilder:
             first_mention = mentions.setdefault(key, token)
             if first_mention != token:
                 self._edges.extend((first_mention, token, SAME_TOKEN))
-            elif anchors or sort == "number":
+            elif sort != "word" or (anchors and key not in words):
                 self._link_similar(token, sort, key, anchors)
             if sort == "word":
                 if word_end == start - 1 and text[word_end] in " -":

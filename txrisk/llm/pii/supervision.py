@@ -36,7 +36,7 @@ def weakly_labelled(docs: DataFrame, *, text_col: str = "text", n_texts: int = 1
 
 def planted(text: str, draw: random.Random) -> tuple[str, list[Span]]:
     """The text with a few entities' mentions written between its words, and the spans of the personal ones."""
-    makers = draw.choices((_person, _person, _phone, _card, _role_mailbox, _look_alikes, _look_alikes), k=3)
+    makers = draw.choices((_person, _person, _phone, _card, _look_alikes, _look_alikes), k=3)
     mentions = [mention for make in makers for mention in make(draw)]
     draw.shuffle(mentions)
     words = text.split(" ")
@@ -94,13 +94,6 @@ def _card(draw: random.Random) -> list[Mention]:
     return [("", surface, "card") for surface in (draw.choice((number, number, dotted)), *variants)]
 
 
-def _role_mailbox(draw: random.Random) -> list[Mention]:
-    """An address whose mailbox is a common word, such as 'sales', and so names no one."""
-    word = _word(draw)
-    capitalised = draw.choices((word.title(), word.upper()), k=draw.randint(1, 3))
-    return [("", f"{word}@example.org", "email"), *(("", form, None) for form in (word, *capitalised))]
-
-
 def _look_alikes(draw: random.Random) -> list[Mention]:
     forms = (
         *(_digits(draw, draw.randint(1, 24)) for _ in range(3)),

@@ -4,11 +4,14 @@ Operators that pass a caller's columns through keep them boxed in one struct whi
 name can clash with a working column. A result column replaces an input column of the same name.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +84,16 @@ def _as_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.Reco
         yield pa.record_batch([list(values) for values in zip(*pending)], schema=schema)
 
 
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, so that executors need not have this package."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def row_key(frame: DataFrame, id_col: str) -> Column:
     """A never-null struct that orders rows by id, null last, and that only repeated rows share."""
     values = [column(name) for name in frame.columns]

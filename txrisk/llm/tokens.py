@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from txrisk.errors import MissingInputError
-from txrisk.llm.rows import column, map_rows, text_of
+from txrisk.llm.rows import column, map_rows, share, text_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -107,7 +107,7 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    encoder = share(docs.sparkSession, Encoder(tokenizer_path))
     texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     end = np.array([end_id], ID_TYPE)
 

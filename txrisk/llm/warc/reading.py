@@ -50,7 +50,7 @@ def records_of(items: DataFrame) -> DataFrame:
 def gaps_of(items: DataFrame) -> DataFrame:
     """The quarantine log: where each gap lies, which check failed, and its bytes."""
     gaps = items.where("gap_reason IS NOT NULL")
-    return gaps.select("file", "offset", "length", F.col("gap_reason").alias("reason"), F.col("payload").alias("content"))
+    return gaps.selectExpr("file", "offset", "length", "gap_reason AS reason", "payload AS content")
 
 
 def resolve_revisits(records: DataFrame, wanted: Mapping[str, str]) -> DataFrame:

@@ -85,14 +85,15 @@ def _read_record(data: bytes, start: int) -> tuple[int, list[Record]]:
     block_end = block_start + int(headers["content-length"])
     if not data.startswith(_BLANK_LINE, block_end):
         raise _Damaged("wrong content length")
-    block = payload = data[block_start:block_end]
-    if headers.get("content-type", "").startswith("application/http"):
-        payload = block.partition(_BLANK_LINE)[2]
-
-    if "warc-block-digest" in headers:
-        _verify(headers["warc-block-digest"], block, "wrong block digest")
-    elif "warc-payload-digest" in headers and headers["warc-type"] != "revisit" and "warc-truncated" not in headers:
-        _verify(headers["warc-payload-digest"], payload, "wrong payload digest")
+    block = data[block_start:block_end]
+    is_http = headers.get("content-type", "").startswith("application/http")
+    http_head, _, payload = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
+
+    _verify(headers.get("warc-block-digest", ""), block, "wrong block digest")
+    # The payload digest is that of the whole content as it was before any transfer encoding.
+    is_whole = headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
+    if is_whole and b"\ntransfer-encoding:" not in http_head.lower():
+        _verify(headers.get("warc-payload-digest", ""), payload, "wrong payload digest")
     end = block_end + len(_BLANK_LINE)
     return end, [Record(start, end - start, headers, payload)]
 
@@ -115,7 +116,7 @@ def _read_headers(data: bytes, start: int) -> tuple[dict[str, str], int]:
 
 
 def _verify(declared: str, content: bytes, reason: str) -> None:
-    """Check a digest in base 16 or 32. One by an unknown algorithm proves nothing, and passes."""
+    """Check a digest in base 16 or 32. A missing one, or one by an unknown algorithm, proves nothing, and passes."""
     algorithm, _, value = declared.lower().replace("-", "").partition(":")
     if algorithm in _DIGESTS:
         digest = hashlib.new(algorithm, content).digest()

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.rows import column, map_rows, text_of
@@ -65,7 +65,17 @@ def write_archives(
     writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="none", lineSep="\0")
     for part in files.matching(pages.sparkSession, f"{path}/part-*.txt"):
-        files.rename(pages.sparkSession, part, part.removesuffix(".txt") + ".warc.gz")
+        _publish(pages.sparkSession, part)
+
+
+def _publish(spark: SparkSession, part: str) -> None:
+    """Name a file just written as an archive, and drop the checksum file that a local write leaves beside it.
+
+    With that file, Hadoop would refuse a damaged archive whole. Each member has a checksum of its own.
+    """
+    folder, _, name = part.rpartition("/")
+    files.delete(spark, f"{folder}/.{name}.crc")
+    files.rename(spark, part, part.removesuffix(".txt") + ".warc.gz")
 
 
 def _as_line(member: bytes) -> bytes:
