@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the input folder, and works on all that the stage before
 it kept. Its result is written as Parquet and read again, so a lost executor costs part of one stage at most.
+
+Every stage takes whole texts of any length, nulls in any column and repeated rows; its docstring says what becomes
+of them. An empty table stays empty. All stages but the last return their input's columns, whatever the names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +18,43 @@ from txrisk.sources.tables import read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the labelled languages, null and letterless texts among them."""
+    """Drop the documents that are in none of the labelled languages, null and letterless texts among them.
+
+    A null ``lang`` takes the prediction, the first language by name on ties. Repeated rows stay or go together.
+    """
     return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of copies, near copies and repeated rows."""
+    """Keep one document, the one with the smallest id, of each group of copies, near copies and repeated rows.
+
+    Null, empty and blank texts form one group. Null ids come last, and equal ids go by a hash of the row.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. Every row stays, and clean texts are unchanged."""
+    """Replace personal data by placeholders and recount ``n_chars``. Every row stays, repeated or not.
+
+    Null, empty and clean texts are unchanged.
+    """
     weights = detection.fit_detector(supervision.weakly_labelled(docs))
     return detection.redact_personal_data(docs, weights).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: a document appears up to three times, or not at all."""
+    """Bring the sources to their target weights: a document appears up to three times, or not at all.
+
+    Null is a source of its own. Texts without words are never taken, and repeated rows count as one document.
+    """
     return mixing.mix_documents(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), start_col=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token pieces of every row, copies included, in sequences of 1,024 tokens; one row per piece."""
+    """Place the token pieces of every row, copies included, in sequences of 1,024 tokens; one row per piece.
+
+    A null or empty text is the end token alone. Pieces of equal length are placed in order of id.
+    """
     settings = packing.PackingSettings()
     pieces = tokens.token_pieces(docs, tokens.default_tokenizer_path(), max_tokens=settings.max_tokens, end_id=END_ID)
     return packing.plan_sequences(pieces, settings)
