@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, read_pandas, to_pandas
 from txrisk.features import jobs, splits
 from txrisk.features.preprocessor import Preprocessor
+from txrisk.features.velocity import card_velocity
 from txrisk.ingest.snapshot import load_snapshot
 from txrisk.sources.tables import Folder, read_transactions, small_frame
 
@@ -86,3 +87,11 @@ def test_defaults_are_the_validation_rows_medians_and_modes(spark, awkward_dir,
     document = Folder(spark, tmp_path).read_json("feature_defaults")
     assert document["medians"] == {row.feature: row.median_value for row in defaults if row.is_numeric}
     assert list(document["modes"]) == document["features"]["categorical"]
+
+
+def test_an_infinite_amount_counts_only_within_its_spans(spark):
+    paid = [(1, 7, 0, 2.5), (2, 7, 10, np.inf), (3, 7, 400, np.nan), (4, 7, 800, -np.inf), (5, 7, 5_000, 1.0)]
+    columns = "transaction_id bigint, card1 bigint, transaction_dt bigint, transaction_amt double"
+    spend = to_pandas(card_velocity(small_frame(spark, paid, columns)).orderBy("transaction_id"))
+    np.testing.assert_array_equal(spend["amount_5m"], [2.5, np.inf, 0, -np.inf, 1])
+    np.testing.assert_array_equal(spend["amount_1h"], [2.5, np.inf, np.inf, np.nan, 1])

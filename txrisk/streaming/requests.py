@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.functions.decisions import BLOCKED, FLAGGED, Policy
-from txrisk.functions.money import join_amount, split_amount
+from txrisk.functions.money import PARTS, join_amount, split_amount
 from txrisk.functions.times import HOUR, epoch_micros, hours
 from txrisk.models.model import Model
 from txrisk.models.scoring import INVALID, REQUEST_ID, answer_requests, first_receipts, is_valid_request
@@ -26,7 +26,7 @@ VELOCITY_COLUMNS = tuple(f"{measure}_{span}h" for measure in ("n", "amount") for
 
 _MICROS_PER_HOUR = HOUR * 1_000_000
 _DECISIONS = f"{REQUEST_ID} bigint, requested_at timestamp_ntz, score double, decision string, review_due timestamp_ntz"
-_PAYMENTS = f"{REQUEST_ID} bigint, {CARD} bigint, paid_micros bigint, dollars bigint, nanos bigint"
+_PAYMENTS = ", ".join(f"{name} bigint" for name in (REQUEST_ID, CARD, "paid_micros", *PARTS))
 
 
 def _is_late() -> Column:
@@ -95,7 +95,7 @@ def velocity_on_arrival(payments: DataFrame, history: DataFrame) -> DataFrame:
     payment is joined by one weightless marker per span, and all get the sums of what both arrived and
     was paid before them. ``history`` arrived before every new payment.
     """
-    weights = ("n", "dollars", "nanos")
+    weights = ("n", *PARTS)
     is_new, hours_back = F.col("received_at").isNotNull(), F.col("hours_back")
     points = (
         payments.unionByName(history, allowMissingColumns=True)
@@ -120,6 +120,6 @@ def velocity_on_arrival(payments: DataFrame, history: DataFrame) -> DataFrame:
         return F.sum(sign * (F.col(f"{name}_before") + F.col(name)))
 
     counts = [within("n", span) for span in VELOCITY_HOURS]
-    amounts = [join_amount(within("dollars", span), within("nanos", span)) for span in VELOCITY_HOURS]
+    amounts = [join_amount(*(within(part, span) for part in PARTS)) for span in VELOCITY_HOURS]
     features = (total.alias(name) for name, total in zip(VELOCITY_COLUMNS, counts + amounts))
     return summed.where(is_new).groupBy(REQUEST_ID).agg(*features)
