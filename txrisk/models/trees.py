@@ -1,6 +1,8 @@
 """Decision trees in the form that tasks evaluate on whole batches."""
 
+import json
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -41,18 +43,50 @@ class Node(NamedTuple):
         return nodes
 
 
+class _Flat(NamedTuple):
+    """The nodes of several trees in arrays. A left child stands just before the right one; a leaf leads to itself."""
+
+    roots: np.ndarray
+    rights: np.ndarray
+    feature_nos: np.ndarray
+    splits_at: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Node]) -> "_Flat":
+        roots, nodes = [], []
+        for tree in trees:
+            roots.append(len(nodes))
+            rights = count(len(nodes) + 2, 2)
+            for node in tree.breadth_first():
+                step = (len(nodes), 0, -np.inf) if node.is_leaf else (next(rights), node.feature_no, node.split_at)
+                nodes.append((*step, node.value))
+        return cls(np.array(roots), *map(np.array, zip(*nodes)))
+
+
 def sum_of_leaves(trees: Sequence[Node], inputs: np.ndarray) -> np.ndarray:
     """For each row of a matrix of inputs, the sum of the leaves that it reaches. Rows descend a level at a time."""
-    n_rows, total = len(inputs), np.zeros(len(inputs))
-    cells, rows = inputs.T.ravel() if trees else None, np.arange(n_rows)
-    for tree in trees:
-        _, values, feature_nos, splits_at = map(np.array, zip(*(node[:4] for node in tree.breadth_first())))
-        # In breadth-first order, the children of the n-th split are the nodes 2n - 1 and 2n. A leaf leads to itself.
-        is_split = feature_nos >= 0
-        rights = np.where(is_split, 2 * is_split.cumsum(), np.arange(len(values)))
-        columns, splits_at = np.where(is_split, feature_nos * n_rows, 0), np.where(is_split, splits_at, -np.inf)
-        reached = np.zeros(n_rows, np.intp)
+    total = np.zeros(len(inputs))
+    if not trees:
+        return total
+    flat, cells, rows = _Flat.of(trees), inputs.T.ravel(), np.arange(len(inputs))
+    columns = flat.feature_nos * len(inputs)
+    for tree, root in zip(trees, flat.roots):
+        reached = np.full(len(inputs), root)
         for _ in range(tree.depth):
-            reached = rights[reached] - (cells[columns[reached] + rows] < splits_at[reached])
-        total += values[reached]
+            reached = flat.rights[reached] - (cells[columns[reached] + rows] < flat.splits_at[reached])
+        total += flat.values[reached]
     return total
+
+
+def plus_leaves_sql(start: str, trees: Sequence[Node], inputs: str) -> str:
+    """``start`` plus ``sum_of_leaves`` as an expression of one shape whatever the trees, which are only its data."""
+    if not trees:
+        return start
+    roots, rights, feature_nos, splits_at, values = (
+        f"from_json('{json.dumps(part.tolist())}', 'array<{'double' if part.dtype.kind == 'f' else 'int'}>')"
+        for part in _Flat.of(trees)
+    )
+    descend = f"(node, level) -> {rights}[node] - int({inputs}[{feature_nos}[node]] < {splits_at}[node])"
+    leaf = f"aggregate(array_repeat(0, {max(tree.depth for tree in trees)}), root, {descend})"
+    return f"aggregate({roots}, {start}, (total, root) -> total + {values}[{leaf}])"
