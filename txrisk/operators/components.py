@@ -5,6 +5,7 @@ number of steps grows with the logarithm of a component's size, not with its dia
 of edges never grows. Before each step, every task contracts the edges that it holds, as a combiner.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A root gets no row of its own.
     """
-    edges = _contract_in_tasks(edges)
+    edges = checkpoint(edges.select("node", "other"))
+    # Full blocks contract the most, which saves steps.
+    n_blocks = math.ceil(edges.count() / ROWS_PER_KEY.of(edges.sparkSession))
+    edges = _contract_in_tasks(edges.coalesce(max(1, n_blocks)))
     while not _are_stars(edges):
         edges = _contract_in_tasks(_small_star(checkpoint(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")
