@@ -25,7 +25,7 @@ _UNITS_PER_BIT = 1 << 24
 _START = 0xFF
 _PADDING = 7
 
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
