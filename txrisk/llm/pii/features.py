@@ -89,7 +89,7 @@ class GraphBuilder:
         for span in matched:
             self._add_match(span, text[span.start : span.end], mentions, anchors)
 
-        words = set(text.replace(",", " ").replace(". ", " ").split())
+        words = _words_of(text)
         word_end = None
         for match in _open_tokens(text, matched):
             sort, surface, (start, end) = match.lastgroup, match[0], match.span()
@@ -169,6 +169,12 @@ def _open_tokens(text: str, matched: Sequence[Span]) -> Iterator[re.Match]:
     yield from pattern.finditer(text, position)
 
 
+def _words_of(text: str) -> set[str]:
+    for mark in (". ", ".\n", *",;:!?"):
+        text = text.replace(mark, " ")
+    return set(text.rstrip(".").split())
+
+
 def _shape(sort: str, surface: str, key: str, words: set[str]) -> str:
     """A word is common if its text also has it in lower case."""
     if sort == "word":
