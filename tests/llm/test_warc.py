@@ -1,19 +1,26 @@
 """The pages here, and the damage done to their archives, are made up for the tests."""
 
 import base64
+import codecs
 import gzip
 import hashlib
+import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import spark_settings
 from tests.llm.corpus import prose, with_clashes
+from txrisk.llm.definitions import ARCHIVED_PAGES
 from txrisk.llm.jobs import archive_pages, salvage_archives
-from txrisk.llm.warc.reading import resolve_revisits
-from txrisk.llm.warc.salvage import Gap, Record, scan
+from txrisk.llm.warc import salvage
+from txrisk.llm.warc.reading import resolve_revisits, scan_archives
+from txrisk.llm.warc.salvage import Gap, Record
 from txrisk.llm.warc.writing import record_bytes, write_archives
 from txrisk.sources.tables import Folder
 
@@ -28,6 +35,11 @@ def plain_record(number, payload):
 RECORDS = [plain_record(*item) for item in enumerate(PAYLOADS)]
 
 
+def scan(archive, chunk_bytes=1 << 20):
+    chunks = (archive[start : start + chunk_bytes] for start in range(0, len(archive), chunk_bytes))
+    return salvage.scan(chunks, len(archive))
+
+
 def payloads(archive):
     return [item.payload for item in scan(archive) if isinstance(item, Record)]
 
@@ -43,6 +55,7 @@ def test_damage_costs_only_the_records_that_it_touches(zipped, where, n_lost, ju
     assert untouched <= set(payloads(damaged)) <= set(PAYLOADS)
     items = list(scan(damaged))
     assert [0, *accumulate(item.length for item in items)] == [*(item.offset for item in items), len(damaged)]
+    assert list(scan(damaged, chunk_bytes=1 + n_lost % 40)) == items
 
 
 @pytest.mark.parametrize(
@@ -73,6 +86,52 @@ def test_archives_of_other_writers():
     assert payloads(plain_record(9, RECORDS[0])) == [RECORDS[0]] and payloads(b"") == []
 
 
+def test_members_within_members_are_read_but_not_without_end():
+    layers = list(accumulate(range(1_200), lambda inner, _: gzip.compress(inner), initial=RECORDS[0]))
+    assert payloads(layers[2]) == [PAYLOADS[0]]
+    gap, *_, last = scan(layers[-1] + RECORDS[1])
+    assert (gap.reason, last.payload) == ("gzip members nested too deeply", PAYLOADS[1])
+
+
+def test_memory_grows_neither_with_the_archive_nor_with_its_damage():
+    record, zeros = plain_record(1, b"x" * 100_000), bytes(100_000)
+    overlong = record.replace(b"Content-Length: ", b"Content-Length: 99999", 1)
+    chunks = [overlong, *[record] * 500, *[zeros] * 1_000, *[record] * 500]
+    lengths = Counter()
+    tracemalloc.start()
+    for item in salvage.scan(chunks, sum(map(len, chunks))):
+        lengths[type(item)] += item.length
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lengths == {Record: 1_000 * len(record), Gap: len(overlong) + 1_000 * len(zeros)}
+    assert peak < 6 * salvage.GAP_BYTES
+
+
+def test_spark_delivers_every_byte_of_a_file_in_order(spark, tmp_path):
+    rng, fragments = random.Random(0), [b"\x1f", b"\x8b", b"\x1f\x8b", b"WARC/", b"WAR", b"\r\n", b"\xff\x00"]
+    noise = b"".join(rng.choices(fragments, k=100_000))
+    contents = [b"", *fragments, *(noise + RECORDS[0] + gzip.compress(RECORDS[1]) + end for end in fragments)]
+    archives = {f"{number}{ending}": own for number, own in enumerate(contents) for ending in (".warc", ".warc.gz")}
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "marked.warc").write_bytes(codecs.BOM_UTF8 + RECORDS[2])
+    (tmp_path / "notes.txt").write_bytes(RECORDS[3])
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        rows = scan_archives(spark, str(tmp_path)).collect()
+    found = [(row.file.rpartition("/")[2], row.offset, row.length, row.payload) for row in rows]
+    archives["marked.warc"] = RECORDS[2]
+    expected = [(name, item.offset, item.length, item[-1]) for name, own in archives.items() for item in scan(own)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_archived_pages_match_their_definition(spark, medium_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{medium_dir}/pages.parquet").create_view("pages")
+        expected = database.sql(ARCHIVED_PAGES).fetchall()
+    assert Counter(archive_pages(spark, medium_dir).collect()) == Counter(expected)
+
+
 def test_round_trip_of_odd_pages(spark, tmp_path, as_if_huge):
     pages = [
         *((number, "http://example.org/é \r\nWARC-Type: x", "é" * 50) for number in range(90, 10, -1)),

@@ -1,6 +1,9 @@
 """Reading folders of WARC archives into tables of records and of quarantined gaps."""
 
+import codecs
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +11,59 @@ from pyspark.sql import functions as F
 from txrisk.llm.rows import boxed, column, map_rows, unboxed
 from txrisk.llm.warc.salvage import Gap, scan
 from txrisk.operators.joins import salted_join
+from txrisk.operators.wide import union_all
 
 _ITEMS = "file string, offset bigint, length bigint, headers map<string, string>, payload binary, gap_reason string"
 
+# The endings of archive names, each with the bytes that open a member or record in such a file.
+_OPENINGS = {".warc.gz": b"\x1f\x8b", ".warc": b"WARC/"}
 
-def scan_archives(spark: SparkSession, path: str, name_glob: str = "*.warc*") -> DataFrame:
+
+def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per sound record and per gap in the archives under ``path``; see ``records_of`` and ``gaps_of``.
 
-    Damage never fails the job, and costs only the records that it touches. Files may be plain or gzipped, and
-    an empty one has no rows. A task holds the bytes of a whole file, so keep files well below 2 GB.
+    Damage never fails the job, and costs only the records that it touches. Files end in ``.warc`` or ``.warc.gz``,
+    and an empty one has no rows. Each streams through a task that holds one member or record at a time, so memory
+    does not depend on file size. A byte order mark that opens a file is skipped, and offsets count from after it.
+    """
+    return union_all(_scan_files(spark, path, ending, opening) for ending, opening in _OPENINGS.items())
+
+
+def _scan_files(spark: SparkSession, path: str, ending: str, opening: bytes) -> DataFrame:
+    """Spark's text reader delivers the raw bytes, as lines that end where a member or record may begin.
+
+    Hadoop's pass-through codec keeps it from unpacking a file, which would fail at the first damage, and from
+    splitting one.
     """
 
-    def items(files: Iterator[tuple]) -> Iterator[tuple]:
-        for file, content in files:
-            for item in scan(content):
+    def items(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (file, n_bytes), lines in groupby(rows, itemgetter(0, 1)):
+            for item in scan(_rejoined(map(itemgetter(2), lines), opening, n_bytes), n_bytes):
                 if isinstance(item, Gap):
                     yield file, item.offset, item.length, None, item.content, item.reason
                 else:
                     yield file, item.offset, item.length, item.headers, item.payload, None
 
-    archives = spark.read.format("binaryFile").options(pathGlobFilter=name_glob, recursiveFileLookup=True).load(path)
-    return map_rows(archives.select("path", "content"), items, _ITEMS)
+    raw_bytes = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": ending,
+        # The same setting, as the shaded Hadoop client that ships with Spark spells it.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": ending,
+        "encoding": "ISO-8859-1",
+        "lineSep": opening.decode("ISO-8859-1"),
+    }
+    lines = spark.read.options(**raw_bytes).text(path, pathGlobFilter=f"*{ending}", recursiveFileLookup=True)
+    return map_rows(lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)"), items, _ITEMS)
+
+
+def _rejoined(lines: Iterator[bytes], separator: bytes, n_bytes: int) -> Iterator[bytes]:
+    """Put back the separators that the reader took out. Only the file's size tells whether it ended in one."""
+    for number, line in enumerate(lines):
+        chunk = separator + line if number else line
+        n_bytes -= len(chunk)
+        yield chunk
+    if n_bytes not in (0, len(codecs.BOM_UTF8)):
+        yield separator
 
 
 def records_of(items: DataFrame) -> DataFrame:

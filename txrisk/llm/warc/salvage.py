@@ -4,13 +4,15 @@ An archive is a run of gzip members or plain records. Each must pass every check
 checksum, the header syntax, the declared length with the blank lines after it, and the digests. After a
 failed check, the scan tries each later gzip signature or version line until one passes. What lay between
 is a gap. Every byte of the file thus belongs to a sound member, a sound record or a gap.
+
+The archive streams past, and only the member or record being checked is held, so a file may have any size.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
@@ -21,6 +23,13 @@ _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_HEADERS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 1 << 13
+_LONGEST_START = len(b"WARC/0.18\r\n")
+
+# An archive may have been gzipped again by mistake, but a crafted member can unpack to itself for ever.
+_MAX_NESTING = 4
+
+# A longer stretch of damage is logged as several gaps in a row.
+GAP_BYTES = 1 << 22
 
 
 class Record(NamedTuple):
@@ -45,47 +54,85 @@ class _Damaged(Exception):
     """A check failed."""
 
 
-def scan(data: bytes) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive, in file order."""
-    position, gap_start, reason = 0, None, ""
-    while position < len(data):
+class _Window:
+    """The bytes of a stream from ``offset`` on, as far as they have been asked for."""
+
+    def __init__(self, chunks: Iterable[bytes], n_bytes: int):
+        self.chunks, self.n_bytes = iter(chunks), n_bytes
+        self.data, self.offset = bytearray(), 0
+
+    def fill(self, size: int) -> bool:
+        """Read on until ``size`` bytes are held. If the stream is too short for that, nothing is read."""
+        if self.offset + size > self.n_bytes:
+            return False
+        while len(self.data) < size and (chunk := next(self.chunks, None)) is not None:
+            self.data += chunk
+        return len(self.data) >= size
+
+    def advance(self, size: int) -> None:
+        del self.data[:size]
+        self.offset += size
+
+
+def scan(chunks: Iterable[bytes], n_bytes: int, nesting: int = 0) -> Iterator[Record | Gap]:
+    """The records and gaps of an archive of ``n_bytes``, in file order, wherever it is cut into chunks."""
+    window, skipped, reason = _Window(chunks, n_bytes), bytearray(), None
+
+    def gaps(at_least: int) -> Iterator[Gap]:
+        while len(skipped) >= at_least:
+            content = bytes(skipped[:GAP_BYTES])
+            yield Gap(window.offset - len(skipped), len(content), reason, content)
+            del skipped[:GAP_BYTES]
+
+    while window.fill(1):
+        window.fill(min(_LONGEST_START, n_bytes - window.offset))
+        is_zipped = window.data.startswith(_GZIP_SIGNATURE)
         try:
-            end, items = (_read_member if data.startswith(_GZIP_SIGNATURE, position) else _read_record)(data, position)
+            length, items = _read_member(window, nesting) if is_zipped else _read_record(window)
         except _Damaged as damage:
-            if gap_start is None:
-                gap_start, reason = position, str(damage)
-            candidate = _POSSIBLE_START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
-            continue
-        if gap_start is not None:
-            yield Gap(gap_start, position - gap_start, reason, data[gap_start:position])
-        yield from items
-        position, gap_start = end, None
-    if gap_start is not None:
-        yield Gap(gap_start, len(data) - gap_start, reason, data[gap_start:])
-
-
-def _read_member(data: bytes, start: int) -> tuple[int, Iterator[Record | Gap]]:
+            reason, length = reason or str(damage), _next_possible_start(window.data)
+            skipped += window.data[:length]
+            window.advance(length)
+            yield from gaps(at_least=GAP_BYTES)
+        else:
+            yield from gaps(at_least=1)
+            yield from items
+            window.advance(length)
+            reason = None
+    yield from gaps(at_least=1)
+
+
+def _next_possible_start(data: bytearray) -> int:
+    """Without a whole signature or version line in sight, the last few bytes may still be the beginning of one."""
+    candidate = _POSSIBLE_START.search(data, 1)
+    return candidate.start() if candidate else max(1, len(data) - _LONGEST_START + 1)
+
+
+def _read_member(window: _Window, nesting: int) -> tuple[int, Iterator[Record | Gap]]:
     """A member may hold any number of records. They, and any gaps among them, are placed at the member."""
-    inflater, parts, end = zlib.decompressobj(wbits=31), [], start
+    if nesting >= _MAX_NESTING:
+        raise _Damaged("gzip members nested too deeply")
+    inflater, parts, end = zlib.decompressobj(wbits=31), [], 0
     try:
-        while not inflater.eof and end < len(data):
-            parts.append(inflater.decompress(data[end : end + _INFLATE_STEP]))
-            end = min(end + _INFLATE_STEP, len(data))
+        while not inflater.eof and window.fill(end + 1):
+            parts.append(inflater.decompress(window.data[end : end + _INFLATE_STEP]))
+            end = min(end + _INFLATE_STEP, len(window.data))
     except zlib.error as error:
         raise _Damaged("corrupt gzip member") from error
     if not inflater.eof:
         raise _Damaged("truncated gzip member")
-    end -= len(inflater.unused_data)
-    return end, (item._replace(offset=start, length=end - start) for item in scan(b"".join(parts)))
+    offset, length = window.offset, end - len(inflater.unused_data)
+    inner = scan(parts, sum(map(len, parts)), nesting + 1)
+    return length, (item._replace(offset=offset, length=length) for item in inner)
 
 
-def _read_record(data: bytes, start: int) -> tuple[int, list[Record]]:
-    headers, block_start = _read_headers(data, start)
+def _read_record(window: _Window) -> tuple[int, list[Record]]:
+    headers, block_start = _read_headers(window)
     block_end = block_start + int(headers["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    length = block_end + len(_BLANK_LINE)
+    if not (window.fill(length) and window.data.startswith(_BLANK_LINE, block_end)):
         raise _Damaged("wrong content length")
-    block = data[block_start:block_end]
+    block = bytes(window.data[block_start:block_end])
     is_http = headers.get("content-type", "").startswith("application/http")
     http_head, _, payload = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
 
@@ -94,15 +141,20 @@ def _read_record(data: bytes, start: int) -> tuple[int, list[Record]]:
     is_whole = headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
     if is_whole and b"\ntransfer-encoding:" not in http_head.lower():
         _verify(headers.get("warc-payload-digest", ""), payload, "wrong payload digest")
-    end = block_end + len(_BLANK_LINE)
-    return end, [Record(start, end - start, headers, payload)]
+    return length, [Record(window.offset, length, headers, payload)]
 
 
-def _read_headers(data: bytes, start: int) -> tuple[dict[str, str], int]:
-    line = _VERSION_LINE.match(data, start)
+def _read_headers(window: _Window) -> tuple[dict[str, str], int]:
+    data = window.data
+    line = _VERSION_LINE.match(data)
     if not line:
         raise _Damaged("no version line")
     headers, position = {}, line.end()
+    searched = 0
+    while data.find(_BLANK_LINE, searched) < 0:
+        searched = len(data) - len(_BLANK_LINE)
+        if not window.fill(len(data) + 1):
+            raise _Damaged("malformed header")
     while line := _HEADER_LINE.match(data, position):
         name, position = line[1].decode().lower(), line.end()
         # A header that breaks off runs into the next record's, which must not be taken for its rest.

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.rows import column, map_rows, text_of
 from txrisk.operators.joins import look_up
+from txrisk.session import run_together
 from txrisk.sources import files
 from txrisk.sources.scratch import stage
 
@@ -22,6 +24,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _ORIGINAL_ROW_BYTES = 112
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -64,8 +67,9 @@ def write_archives(
     lines = map_rows(rows.select("page_id", "url", "payload", "digest", "original_id"), members, "line binary")
     writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="none", lineSep="\0")
-    for part in files.matching(pages.sparkSession, f"{path}/part-*.txt"):
-        _publish(pages.sparkSession, part)
+    spark = pages.sparkSession
+    renames = (partial(_publish, spark, part) for part in files.matching(spark, f"{path}/part-*.txt"))
+    run_together(spark, *renames, at_once=_RENAMES_AT_ONCE)
 
 
 def _publish(spark: SparkSession, part: str) -> None:
