@@ -33,9 +33,9 @@ def test_odd_rows_get_water_filled_targets(odd_docs, as_if_huge):
     weights = cycled_weights(odd_docs, (5, 2, 1))
     assert dict(weights.collect()) == {"Books": 5, "news": 2, "web": 1, "éditions": 5, None: 2}
     plan, sizes = plan_mix(odd_docs, weights).collect(), Counter()
-    for row in set(ODD_ROWS):
+    for row in ODD_ROWS:
         sizes[row.source] += size_of(row.text)
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r.doc_id, size_of(r.text)) for r in set(ODD_ROWS))
+    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r.doc_id, size_of(r.text)) for r in ODD_ROWS)
     assert {row.source: row.source_size for row in plan} == sizes
     expected = targets_by_the_book(sizes, dict(weights.collect()), sizes.total())
     assert {row.source: row.target for row in plan} == pytest.approx(expected)
@@ -46,7 +46,7 @@ def test_odd_rows_get_water_filled_targets(odd_docs, as_if_huge):
 def test_schedule_is_that_of_a_fair_queue(spark, small_dir, as_if_huge):
     docs = read_table(spark, small_dir, "documents").repartition(5)
     plan = plan_mix(docs, cycled_weights(docs, (3, 1)), MixSettings(budget_share=1.2, seed=9))
-    tickets = F.array(*(F.xxhash64(F.lit(9), F.lit(epoch), "doc_id") for epoch in (1, 2, 3)))
+    tickets = F.array(*(F.expr(f"xxhash64(9, {epoch}, doc_id, 0L)") for epoch in (1, 2, 3)))
     rows = plan.withColumn("tickets", tickets).collect()
 
     served, finishes = Counter(), []
@@ -67,11 +67,20 @@ def test_a_budget_beyond_the_supply_takes_every_weighted_document_in_every_epoch
     given = [("web", 1.0), ("web", 2.0), (None, 1.0), ("éditions", 1.0), ("news", 0.0)]
     weights = spark.createDataFrame(given, WEIGHTS)
     mixed = mix_documents(odd_docs, weights, MixSettings(budget_share=9, max_epochs=2)).collect()
-    wanted = {row: 2 for row in ODD_ROWS if row.source in ("web", "éditions", None) and size_of(row.text)}
+    wanted = Counter(row for row in 2 * ODD_ROWS if row.source in ("web", "éditions", None) and size_of(row.text))
     assert Counter(row[:5] for row in mixed) == wanted and keeps_clashes(mixed)
     assert len({row.mix_start for row in mixed}) == len(mixed)
 
 
+def test_repeats_of_one_row_are_shuffled_among_the_other_rows(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr("txrisk.llm.mixing._REPEATS_PER_BLOCK", 7)
+    docs = spark.range(300).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "'two words' AS text", "'web' AS source")
+    mixed = to_pandas(mix_documents(docs, cycled_weights(docs, (1,)))).sort_values("mix_start")
+    assert mixed["mix_start"].tolist() == list(range(0, 600, 2))
+    repeats_per_third = (mixed["doc_id"] == -1).to_numpy().reshape(3, -1).sum(axis=1)
+    assert repeats_per_third.sum() == 100 and repeats_per_third.min() >= 20
+
+
 def test_empty_and_wordless_tables(odd_docs, no_docs):
     assert mix_documents(no_docs, cycled_weights(no_docs, (1,))).isEmpty()
     blank = odd_docs.where("doc_id BETWEEN 100 AND 102")

@@ -21,6 +21,10 @@ from txrisk.sources.scratch import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _TARGET_ROW_BYTES = 96
+_REPEATS_PER_BLOCK = 1 << 16
+
+# Together these tell any two rows apart.
+_ROW = ["key", "repeat_no"]
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,8 @@ def plan_mix(
     ``max_epochs`` times its source; the excess goes to the others. Documents are taken whole, however long.
 
     Null is a source like any other. A source without a positive weight gets nothing, and several weights
-    of one source add up. A null, empty or blank text has size 0 and is never taken. Repeated rows are one
-    document; rows that only share an id, or lack one, are not. Equal finish times go by id. Other columns
+    of one source add up. A null, empty or blank text has size 0 and is never taken. Every row is a document
+    of its own, also one that is repeated, shares an id or lacks one. Equal finish times go by id. Other columns
     never clash, and an empty table gives an empty plan.
     """
     sized = docs.select(
@@ -70,17 +74,17 @@ def plan_mix(
         _queue_of(column(source_col)),
         F.regexp_count(text_of(text_col), F.lit(_WORD)).cast("bigint").alias("size"),
     )
-    sized = stage(sized.groupBy("key", "queue", "size").agg(F.count("*").alias("n_rows")))
+    sized = stage(_numbered_repeats(sized))
     sources = stage(sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
     row_bytes = _TARGET_ROW_BYTES + F.coalesce(F.octet_length("queue.source"), F.lit(0))
     all_words, sources_bytes = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum(row_bytes)).first())
 
     budget = settings.budget_share * all_words
     targets = stage(_targets(sources, weights, budget, settings.max_epochs))
-    targeted = look_up(sized.withColumn("scatter", F.col("key.content")), targets, ["queue"], "scatter", sources_bytes)
-    starts = _schedule(targeted, budget, settings).groupBy("key").agg(F.collect_list("start").alias("starts"))
+    targeted = look_up(sized.withColumn("scatter", F.xxhash64(*_ROW)), targets, ["queue"], "scatter", sources_bytes)
+    starts = _schedule(targeted, budget, settings).groupBy(*_ROW).agg(F.collect_list("start").alias("starts"))
     starts_of_doc = F.array_sort(F.coalesce("starts", F.array()))
-    return targeted.join(starts, "key", "left").select(
+    return targeted.join(starts, _ROW, "left").select(
         F.col("key.id").alias("doc_id"),
         "queue.source",
         "size",
@@ -110,6 +114,15 @@ def mix_documents(
     return unboxed(copies, start_col) if start_col else unboxed(copies)
 
 
+def _numbered_repeats(sized: DataFrame) -> DataFrame:
+    """Add ``n_rows`` and ``repeat_no``. Equal rows are counted, then unfolded in blocks, so no task gets them all."""
+    counted = sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows"))
+    block_starts = F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(_REPEATS_PER_BLOCK))
+    blocks = counted.withColumn("repeat_no", F.explode(block_starts)).repartition(*_ROW)
+    block_end = F.least(F.col("repeat_no") + _REPEATS_PER_BLOCK, F.col("n_rows"))
+    return blocks.withColumn("repeat_no", F.explode(F.sequence("repeat_no", block_end - 1)))
+
+
 def _queue_of(source: Column) -> Column:
     """The source in a struct, in which null joins like any other value."""
     return F.struct(source.cast("string").alias("source")).alias("queue")
@@ -134,15 +147,16 @@ def _targets(sources: DataFrame, weights: DataFrame, budget: float, max_epochs:
 
 
 def _schedule(targeted: DataFrame, budget: float, settings: MixSettings) -> DataFrame:
-    """(key, start) of every copy within the budget. The last one is taken if most of it fits."""
+    """(key, repeat_no, start) of every copy within the budget. The last one is taken if most of it fits."""
     n_epochs = F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(settings.max_epochs)).cast("int")
+    in_place_of_id = F.when(F.col("key.unnamed"), F.col("key.content"))
     copies = (
         targeted.where("size > 0 AND target > 0")
-        .select("queue", "key", "size", "target", F.explode(F.sequence(F.lit(1), n_epochs)).alias("epoch"))
-        .withColumn("ticket", F.xxhash64(F.lit(settings.seed), "epoch", "key.id"))
+        .select("queue", *_ROW, "size", "target", F.explode(F.sequence(F.lit(1), n_epochs)).alias("epoch"))
+        .withColumn("ticket", F.xxhash64(F.lit(settings.seed), "epoch", "key.id", in_place_of_id, "repeat_no"))
     )
-    queued = running_totals(copies, ["queue"], ["epoch", "ticket", "key"], ["size"])
-    timed = queued.select("key", "epoch", "size", (F.col("size_so_far") / F.col("target")).alias("finish"))
-    merged = running_totals(timed, [], ["finish", "key", "epoch"], ["size"])
+    queued = running_totals(copies, ["queue"], ["epoch", "ticket", *_ROW], ["size"])
+    timed = queued.select(*_ROW, "epoch", "size", (F.col("size_so_far") / F.col("target")).alias("finish"))
+    merged = running_totals(timed, [], ["finish", *_ROW, "epoch"], ["size"])
     within_budget = merged.where(F.col("size_so_far") - F.col("size") / 2 <= budget)
-    return within_budget.select("key", (F.col("size_so_far") - F.col("size")).alias("start"))
+    return within_budget.select(*_ROW, (F.col("size_so_far") - F.col("size")).alias("start"))

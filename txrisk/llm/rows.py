@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.errors import DataQualityError
 from txrisk.functions import sql
+from txrisk.operators.joins import salted_join
 from txrisk.operators.ordering import top_rows
 from txrisk.sources.scratch import stage
 from txrisk.sources.tables import small_frame
@@ -102,19 +103,21 @@ def row_key(frame: DataFrame, id_col: str) -> Column:
 
 
 def join_once(frame: DataFrame, id_col: str, decisions: DataFrame) -> DataFrame:
-    """The boxed rows that ``decisions`` names, each once, beside its columns.
+    """Each of the ``decisions`` once, beside the boxed row that it names, however often that row occurs.
 
-    ``decisions`` has one row per ``key`` from ``row_key``, and in ``n_rows`` how often that row occurs.
-    It is written first, so that adaptive execution may split the join where a row occurs very often.
+    ``decisions`` has a ``key`` from ``row_key``, and in ``n_rows`` how often that row occurs. Keys are
+    written first, so that adaptive execution may split a join where a row occurs very often.
     Only such rows pay for the removal of repeats.
     """
-    decisions = stage(decisions)
+    decisions = stage(decisions.withColumn("scatter", F.monotonically_increasing_id()))
     rows = boxed(frame, key=row_key(frame, id_col))
     joined = rows.join(decisions.where("n_rows = 1").hint("shuffle_hash"), "key")
     repeated = decisions.where("n_rows > 1")
-    if repeated.isEmpty():
-        return joined
-    return joined.unionByName(rows.join(repeated.hint("shuffle_hash"), "key").dropDuplicates(["key"]))
+    if not repeated.isEmpty():
+        keys = stage(repeated.select("key").distinct())
+        originals = rows.join(keys.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+        joined = joined.unionByName(salted_join(repeated, originals, ["key"], scatter_by="scatter"))
+    return joined.drop("scatter")
 
 
 def row_numbers(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
