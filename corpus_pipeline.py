@@ -7,14 +7,21 @@ Every stage takes whole texts of any length, nulls in any column and repeated ro
 of them. An empty table stays empty. All stages but the last return their input's columns, whatever the names.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.cli import main
 from txrisk.llm import language, mixing, packing, simhash, tokens
 from txrisk.llm.jobs import END_ID, SOURCE_WEIGHTS
 from txrisk.llm.pii import detection, supervision
-from txrisk.sources.scratch import stage
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import output_folder, read_table
+
+PACKING = packing.PackingSettings()
+
+# The document that lists the finished stages of the latest run, each with its row count.
+PROGRESS = "progress"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: a document appears up to three times, or not at all.
 
-    Null is a source of its own. Texts without words are never taken, and repeated rows count as one document.
+    Null is a source of its own. Texts without words are never taken, and each repeated row is a document.
     """
     return mixing.mix_documents(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), start_col=None)
 
@@ -55,9 +62,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end token alone. Pieces of equal length are placed in order of id.
     """
-    settings = packing.PackingSettings()
-    pieces = tokens.token_pieces(docs, tokens.default_tokenizer_path(), max_tokens=settings.max_tokens, end_id=END_ID)
-    return packing.plan_sequences(pieces, settings)
+    return packing.plan_sequences(_token_pieces(docs), PACKING)
+
+
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    return tokens.token_pieces(docs, tokens.default_tokenizer_path(), max_tokens=PACKING.max_tokens, end_id=END_ID)
 
 
 STAGES = [
@@ -69,9 +78,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the placed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the placed pieces.
+
+    Each stage writes a table of its name. With ``resume``, those that the latest run into ``output_dir``
+    finished are read instead of computed.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    finished = output.read_json(PROGRESS) if resume and output.has(PROGRESS) else {}
+    output.write_json(PROGRESS, finished)
+    for name, step in STAGES:
+        if name not in finished:
+            finished[name] = output.write(name, step(spark, docs, sf_dir)).count()
+            output.write_json(PROGRESS, finished)
+        docs = output.read(name)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False) -> DataFrame:
+    """Run all stages, then fill the planned ``sequences`` with the token ids of the redacted, mixed documents."""
+    plan, output = run(spark, sf_dir, output_dir, resume), output_folder(spark, output_dir)
+    return output.write("sequences", packing.build_sequences(_token_pieces(output.read("source_mixing")), plan))
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run, "write_sequences": write_sequences}))
