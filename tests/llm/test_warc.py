@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 import tracemalloc
+import zlib
 from collections import Counter
 from itertools import accumulate
 
@@ -107,6 +108,50 @@ def test_memory_grows_neither_with_the_archive_nor_with_its_damage():
     assert peak < 6 * salvage.GAP_BYTES
 
 
+def noisy_records(n_records, payload_bytes):
+    noise = [random.Random(number).randbytes(payload_bytes // 2).hex().encode() for number in range(n_records)]
+    return noise, [plain_record(*item) for item in enumerate(noise)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(where=st.floats(0.1, 0.999), is_followed=st.booleans())
+def test_a_shared_member_that_breaks_off_keeps_its_earlier_records_and_the_next_member(where, is_followed):
+    noise, records = noisy_records(60, 1_000)
+    whole = gzip.compress(b"".join(records), mtime=0)
+    cut = whole[: int(where * len(whole))]
+    archive = cut + gzip.compress(b"".join(RECORDS), mtime=0) * is_followed
+    # The inflater gives up a whole step of 8 KiB when it runs into the next member.
+    n_unpacked = len(zlib.decompressobj(31).decompress(cut[: len(cut) - is_followed * len(cut) % 8_192]))
+    n_whole = sum(end <= n_unpacked for end in accumulate(map(len, records)))
+    found = payloads(archive)
+    n_found = len(found) - len(PAYLOADS) * is_followed
+    assert n_found >= n_whole and found == noise[:n_found] + PAYLOADS * is_followed
+    items = list(scan(archive))
+    *_, gap = (item for item in items if isinstance(item, Gap))
+    assert gap.reason.endswith("gzip member") and gap.content == cut[gap.offset :]
+    assert list(scan(archive, chunk_bytes=777)) == items
+
+
+def test_records_without_a_digest_stand_or_fall_with_their_members_checksum():
+    noise, records = noisy_records(60, 1_000)
+    records[0] = records[0].replace(b"WARC-Block-Digest", b"Comment")
+    whole = gzip.compress(b"".join(records))
+    assert sorted(payloads(whole)) == sorted(noise)
+    broken = whole[:-8] + bytes(8)
+    *sound, gap = scan(broken)
+    assert [record.payload for record in sound] == noise[1 : 1 + len(sound)] and len(sound) > 40
+    assert gap == Gap(0, len(broken), "corrupt gzip member", broken)
+
+
+def test_a_file_gzipped_as_a_whole_streams_too():
+    whole = gzip.compress(b"".join(noisy_records(400, 50_000)[1]), compresslevel=1)
+    tracemalloc.start()
+    kinds = Counter(map(type, scan(whole, chunk_bytes=1 << 16)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == {Record: 400} and peak < len(whole) / 10
+
+
 def test_spark_delivers_every_byte_of_a_file_in_order(spark, tmp_path):
     rng, fragments = random.Random(0), [b"\x1f", b"\x8b", b"\x1f\x8b", b"WARC/", b"WAR", b"\r\n", b"\xff\x00"]
     noise = b"".join(rng.choices(fragments, k=100_000))

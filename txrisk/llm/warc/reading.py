@@ -98,8 +98,7 @@ def resolve_revisits(records: DataFrame, wanted: Mapping[str, str]) -> DataFrame
     is_revisit = F.col("row.record_type") == "revisit"
     originals = rows.where(~is_revisit)
     by_id = originals.select(F.col("row.record_id").alias("link"), *wanted).dropDuplicates(["link"])
-    revisits = rows.where(is_revisit).select(
-        "row", F.col("row.original_id").alias("link"), F.xxhash64("row.file", "row.offset").alias("scatter")
-    )
+    scatter = F.xxhash64("row.file", "row.offset", "row.record_id").alias("scatter")
+    revisits = rows.where(is_revisit).select("row", F.col("row.original_id").alias("link"), scatter)
     resolved = salted_join(revisits, by_id, ["link"], "scatter", "left").select(*rows.columns)
     return unboxed(originals.unionByName(resolved), *wanted)

@@ -5,14 +5,17 @@ checksum, the header syntax, the declared length with the blank lines after it,
 failed check, the scan tries each later gzip signature or version line until one passes. What lay between
 is a gap. Every byte of the file thus belongs to a sound member, a sound record or a gap.
 
-The archive streams past, and only the member or record being checked is held, so a file may have any size.
+The archive streams past, and only the record being checked is held, so a file may have any size. That goes for
+a file gzipped as a whole too, as far as it is sound and its records carry block digests.
 """
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
@@ -28,6 +31,9 @@ _LONGEST_START = len(b"WARC/0.18\r\n")
 # An archive may have been gzipped again by mistake, but a crafted member can unpack to itself for ever.
 _MAX_NESTING = 4
 
+# Damage to a member of one record can leave that record and a gap. More items mean that records share the member.
+_SHARED_FROM_ITEMS = 3
+
 # A longer stretch of damage is logged as several gaps in a row.
 GAP_BYTES = 1 << 22
 
@@ -50,6 +56,13 @@ class Gap(NamedTuple):
     content: bytes
 
 
+class _Settled(NamedTuple):
+    """Items that are final, and how many bytes at the front of the window need no second look."""
+
+    length: int
+    items: list[Record | Gap]
+
+
 class _Damaged(Exception):
     """A check failed."""
 
@@ -57,7 +70,7 @@ class _Damaged(Exception):
 class _Window:
     """The bytes of a stream from ``offset`` on, as far as they have been asked for."""
 
-    def __init__(self, chunks: Iterable[bytes], n_bytes: int):
+    def __init__(self, chunks: Iterable[bytes], n_bytes: float):
         self.chunks, self.n_bytes = iter(chunks), n_bytes
         self.data, self.offset = bytearray(), 0
 
@@ -69,13 +82,44 @@ class _Window:
             self.data += chunk
         return len(self.data) >= size
 
+    def peek(self, position: int, size: int) -> bytearray:
+        """Up to ``size`` bytes from a position in the stream."""
+        start = position - self.offset
+        self.fill(min(start + size, self.n_bytes - self.offset))
+        return self.data[start : start + size]
+
     def advance(self, size: int) -> None:
         del self.data[:size]
         self.offset += size
 
 
-def scan(chunks: Iterable[bytes], n_bytes: int, nesting: int = 0) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive of ``n_bytes``, in file order, wherever it is cut into chunks."""
+class _Member:
+    """The gzip member at the front of a window. Its latest step took the bytes from ``step_start`` up to ``end``."""
+
+    def __init__(self, window: _Window):
+        self.window, self.failure = window, None
+        self.start = self.step_start = self.end = window.offset
+
+    def content(self) -> Iterator[bytes]:
+        """The unpacked bytes, a step at a time. If they break off, ``failure`` says why."""
+        inflater = zlib.decompressobj(wbits=31)
+        while not inflater.eof and (step := self.window.peek(self.end, _INFLATE_STEP)):
+            try:
+                unpacked = inflater.decompress(step)
+            except zlib.error:
+                self.failure = "corrupt gzip member"
+                return
+            self.step_start, self.end = self.end, self.end + len(step) - len(inflater.unused_data)
+            yield unpacked
+        if not inflater.eof:
+            self.failure = "truncated gzip member"
+
+    def placed(self, items: list[Record | Gap]) -> list[Record | Gap]:
+        return [item._replace(offset=self.start, length=self.end - self.start) for item in items]
+
+
+def scan(chunks: Iterable[bytes], n_bytes: float, nesting: int = 0) -> Iterator[Record | Gap]:
+    """The records and gaps of an archive of at most ``n_bytes``, by offset, wherever it is cut into chunks."""
     window, skipped, reason = _Window(chunks, n_bytes), bytearray(), None
 
     def gaps(at_least: int) -> Iterator[Gap]:
@@ -85,20 +129,18 @@ def scan(chunks: Iterable[bytes], n_bytes: int, nesting: int = 0) -> Iterator[Re
             del skipped[:GAP_BYTES]
 
     while window.fill(1):
-        window.fill(min(_LONGEST_START, n_bytes - window.offset))
-        is_zipped = window.data.startswith(_GZIP_SIGNATURE)
+        is_zipped = window.peek(window.offset, _LONGEST_START).startswith(_GZIP_SIGNATURE)
         try:
-            length, items = _read_member(window, nesting) if is_zipped else _read_record(window)
+            for length, items in _read_member(window, nesting) if is_zipped else [_read_record(window)]:
+                yield from gaps(at_least=1)
+                yield from items
+                window.advance(length)
+                reason = None
         except _Damaged as damage:
             reason, length = reason or str(damage), _next_possible_start(window.data)
             skipped += window.data[:length]
             window.advance(length)
             yield from gaps(at_least=GAP_BYTES)
-        else:
-            yield from gaps(at_least=1)
-            yield from items
-            window.advance(length)
-            reason = None
     yield from gaps(at_least=1)
 
 
@@ -108,25 +150,32 @@ def _next_possible_start(data: bytearray) -> int:
     return candidate.start() if candidate else max(1, len(data) - _LONGEST_START + 1)
 
 
-def _read_member(window: _Window, nesting: int) -> tuple[int, Iterator[Record | Gap]]:
-    """A member may hold any number of records. They, and any gaps among them, are placed at the member."""
+def _read_member(window: _Window, nesting: int) -> Iterator[_Settled]:
+    """The records and gaps in a member, placed at as much of the member as had been read when they were settled.
+
+    They wait for its checksum. But if records share the member, only those without a block digest do, so that
+    memory stays bounded and a download that broke off keeps what came before the break. The search after damage
+    starts at the step in which the last such record ended, because the next member may begin there.
+    """
     if nesting >= _MAX_NESTING:
         raise _Damaged("gzip members nested too deeply")
-    inflater, parts, end = zlib.decompressobj(wbits=31), [], 0
-    try:
-        while not inflater.eof and window.fill(end + 1):
-            parts.append(inflater.decompress(window.data[end : end + _INFLATE_STEP]))
-            end = min(end + _INFLATE_STEP, len(window.data))
-    except zlib.error as error:
-        raise _Damaged("corrupt gzip member") from error
-    if not inflater.eof:
-        raise _Damaged("truncated gzip member")
-    offset, length = window.offset, end - len(inflater.unused_data)
-    inner = scan(parts, sum(map(len, parts)), nesting + 1)
-    return length, (item._replace(offset=offset, length=length) for item in inner)
-
-
-def _read_record(window: _Window) -> tuple[int, list[Record]]:
+    member, waiting = _Member(window), []
+    found = ((item, member.step_start) for item in scan(member.content(), math.inf, nesting + 1))
+    opening = list(islice(found, _SHARED_FROM_ITEMS))
+    for item, step_start in chain(opening, found):
+        is_record = isinstance(item, Record)
+        # What a failure cuts short belongs to the member's own gap.
+        stands_alone = _has_block_digest(item) if is_record else not member.failure
+        if stands_alone and len(opening) == _SHARED_FROM_ITEMS:
+            yield _Settled(step_start - window.offset if is_record and not waiting else 0, member.placed([item]))
+        else:
+            waiting.append(item)
+    if member.failure:
+        raise _Damaged(member.failure)
+    yield _Settled(member.end - window.offset, member.placed(waiting))
+
+
+def _read_record(window: _Window) -> _Settled:
     headers, block_start = _read_headers(window)
     block_end = block_start + int(headers["content-length"])
     length = block_end + len(_BLANK_LINE)
@@ -141,7 +190,7 @@ def _read_record(window: _Window) -> tuple[int, list[Record]]:
     is_whole = headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
     if is_whole and b"\ntransfer-encoding:" not in http_head.lower():
         _verify(headers.get("warc-payload-digest", ""), payload, "wrong payload digest")
-    return length, [Record(window.offset, length, headers, payload)]
+    return _Settled(length, [Record(window.offset, length, headers, payload)])
 
 
 def _read_headers(window: _Window) -> tuple[dict[str, str], int]:
@@ -167,9 +216,18 @@ def _read_headers(window: _Window) -> tuple[dict[str, str], int]:
     return headers, position + 2
 
 
+def _split_digest(declared: str) -> tuple[str, str]:
+    algorithm, _, value = declared.lower().replace("-", "").partition(":")
+    return algorithm, value
+
+
+def _has_block_digest(record: Record) -> bool:
+    return _split_digest(record.headers.get("warc-block-digest", ""))[0] in _DIGESTS
+
+
 def _verify(declared: str, content: bytes, reason: str) -> None:
     """Check a digest in base 16 or 32. A missing one, or one by an unknown algorithm, proves nothing, and passes."""
-    algorithm, _, value = declared.lower().replace("-", "").partition(":")
+    algorithm, value = _split_digest(declared)
     if algorithm in _DIGESTS:
         digest = hashlib.new(algorithm, content).digest()
         if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
