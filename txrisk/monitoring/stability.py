@@ -5,8 +5,12 @@ a table, so a feature may have any number of values.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,20 +77,40 @@ def _count_cells(snapshot: DataFrame, numeric: Sequence[str], text: Sequence[str
     """(feature_no, week_start, bin, n, n_train). A bin is a text, or the number of edges below a number, or null."""
     numbers = [*map(number_sql, numeric)]
     rows = snapshot.withColumns({WEEK: period_start(transaction_date(), "week"), "is_train": is_train})
-    edges = sql.array(sql.number(edge) for own in _decile_edges(snapshot.where(is_train), numbers) for edge in own)
-    edges_below = " + ".join(f"int(value > edges[series_no * {N_BINS - 1} + {no}])" for no in range(N_BINS - 1))
-
-    def counted(expressions: Sequence[str], first_no: int, bin_sql: str) -> DataFrame:
-        return (
-            melt(rows, expressions, keep=[WEEK, "is_train"], with_nulls=True)
-            .selectExpr("*", f"{edges} AS edges")
-            .groupBy((F.col("series_no") + first_no).alias("feature_no"), WEEK, F.expr(bin_sql).alias("bin"))
-            .agg(F.count("*").alias("n"), F.count_if("is_train").alias("n_train"))
-            .withColumn("bin", F.col("bin").cast("string"))
-        )
-
-    kinds = ((numbers, 0, edges_below), ([*map(text_sql, text)], len(numeric), "value"))
-    return union_all(counted(*kind) for kind in kinds if kind[0])
+    kinds = []
+    if numbers:
+        count = partial(_count_numbers, edges=np.array(_decile_edges(snapshot.where(is_train), numbers)))
+        columns = rows.selectExpr(WEEK, "is_train", *(f"{value} AS number_{no}" for no, value in enumerate(numbers)))
+        counts = columns.mapInArrow(count, f"feature_no bigint, {WEEK} date, is_train boolean, bin bigint, n bigint")
+        kinds.append(counts.withColumn("bin", F.col("bin").cast("string")))
+    if text:
+        values = melt(rows, [*map(text_sql, text)], keep=[WEEK, "is_train"], with_nulls=True)
+        feature_no = f"series_no + {len(numeric)} AS feature_no"
+        kinds.append(values.selectExpr(feature_no, WEEK, "is_train", "value AS bin", "1L AS n"))
+    cells = union_all(kinds).groupBy(F.col("feature_no").cast("int").alias("feature_no"), WEEK, "bin")
+    return cells.agg(_sum("n"), F.sum(F.when(F.col("is_train"), F.col("n")).otherwise(0)).alias("n_train"))
+
+
+def _count_numbers(batches: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's (feature_no, week_start, is_train, bin, n), from columns (week_start, is_train, *numbers)."""
+    periods = defaultdict(lambda: np.zeros((len(edges), N_BINS + 1), np.int64))
+    for batch in batches:
+        weeks = batch[WEEK].dictionary_encode(null_encoding="encode")
+        is_train = batch["is_train"].fill_null(False).to_numpy(zero_copy_only=False)
+        offsets = (2 * weeks.indices.to_numpy().astype(np.intp) + is_train) * (N_BINS + 1)
+        counts = np.empty((len(edges), len(weeks.dictionary), 2, N_BINS + 1), np.int64)
+        for own_counts, own_edges, column in zip(counts, edges, batch.columns[2:]):
+            values = column.to_numpy(zero_copy_only=False)
+            bins = (values > own_edges[:, None]).sum(axis=0, dtype=np.uint8) + np.isnan(values) * np.uint8(N_BINS)
+            own_counts.flat = np.bincount(offsets + bins, minlength=own_counts.size)
+        for place, week in enumerate(weeks.dictionary.to_pylist()):
+            periods[week, False] += counts[:, place, 0]
+            periods[week, True] += counts[:, place, 1]
+    for (week, is_train), counts in periods.items():
+        features, bins = counts.nonzero()
+        period = pa.array([week] * len(bins), pa.date32()), pa.array([is_train] * len(bins), pa.bool_())
+        fields = [pa.array(features), *period, pa.array(bins, mask=bins == N_BINS), pa.array(counts[features, bins])]
+        yield pa.record_batch(fields, ["feature_no", WEEK, "is_train", "bin", "n"])
 
 
 def _decile_edges(training_rows: DataFrame, series: Sequence[str]) -> list[list[float]]:
