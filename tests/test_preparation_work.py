@@ -1,12 +1,17 @@
 """How much work and space it takes to prepare rows for a model, and that shortcuts change no input."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from txrisk.features.preprocessor import Preprocessor
+from txrisk.models import experiments
 from txrisk.models.model import Model
 from txrisk.models.training import TrainingSet
 from txrisk.operators.packed import Block
+from txrisk.sources.scratch import shared_root
 
 KEEP = ["transaction_id", "is_fraud"]
 
@@ -25,6 +30,10 @@ def rows(spark):
     )
 
 
+def stored_files(spark) -> set[Path]:
+    return set(Path(urlparse(shared_root(spark)).path).rglob("part-*"))
+
+
 def stored_inputs(data: TrainingSet) -> dict[int, list[float]]:
     blocks = [Block.unpacked(*row) for row in data.blocks.collect()]
     return {key: own for scalars, matrix in blocks for key, own in zip(scalars[0].to_pylist(), matrix.tolist())}
@@ -42,3 +51,17 @@ def test_batches_are_filled_and_scaled_at_once_to_exactly_the_same_inputs(rows,
         assert dict(scores.collect()) == dict(model.score_inputs(expected).select(KEEP[0], "score").collect())
         scores.explain("formatted")
         assert repr(fitted.features[0].spread)[:10] not in capsys.readouterr().out
+
+
+def test_cross_validation_stores_one_training_set_at_a_time(spark, rows, monkeypatch):
+    fitted, fit_logistic, n_stored = Preprocessor.fit(rows), experiments.fit_logistic, []
+    before = stored_files(spark)
+
+    def counting_fit(*args):
+        n_stored.append(len({path.parent for path in stored_files(spark) - before}))
+        return fit_logistic(*args)
+
+    monkeypatch.setattr(Preprocessor, "fit", lambda _: fitted)
+    monkeypatch.setattr(experiments, "fit_logistic", counting_fit)
+    assert experiments.cross_validate(rows, 3, 42).where("score BETWEEN 0 AND 1").count() == 240
+    assert n_stored == [1, 1, 1]
