@@ -10,6 +10,7 @@ from txrisk.features.preprocessor import Preprocessor
 from txrisk.models import experiments
 from txrisk.models.model import Model
 from txrisk.models.training import TrainingSet
+from txrisk.operators import quantiles
 from txrisk.operators.packed import Block
 from txrisk.sources.scratch import shared_root
 
@@ -30,6 +31,19 @@ def rows(spark):
     )
 
 
+@pytest.fixture
+def sent_to_tasks(rows, monkeypatch) -> list[list[str]]:
+    """The column types of each frame that is handed to ``mapInArrow``."""
+    sent, map_in_arrow = [], type(rows).mapInArrow
+
+    def recording(frame, *args):
+        sent.append([dtype for _, dtype in frame.dtypes])
+        return map_in_arrow(frame, *args)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recording)
+    return sent
+
+
 def stored_files(spark) -> set[Path]:
     return set(Path(urlparse(shared_root(spark)).path).rglob("part-*"))
 
@@ -65,3 +79,13 @@ def test_cross_validation_stores_one_training_set_at_a_time(spark, rows, monkeyp
     monkeypatch.setattr(experiments, "fit_logistic", counting_fit)
     assert experiments.cross_validate(rows, 3, 42).where("score BETWEEN 0 AND 1").count() == 240
     assert n_stored == [1, 1, 1]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_many_numbers_are_fitted_from_one_array_like_few_from_their_columns(rows, sent_to_tasks, monkeypatch):
+    numbers = rows.selectExpr(*KEEP, "transaction_amt", "card1", "double(NULL) AS empty", "2.5D AS constant")
+    few = Preprocessor.fit(numbers)
+    monkeypatch.setattr(quantiles, "_MANY_SERIES", 2)
+    many = Preprocessor.fit(numbers)
+    assert sent_to_tasks == [["array<double>"]]
+    np.testing.assert_allclose(many.completion(), few.completion(), rtol=1e-12)
