@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from txrisk.features.preprocessor import Preprocessor
-from txrisk.models import experiments
+from txrisk.models import experiments, jobs
 from txrisk.models.model import Model
-from txrisk.models.training import TrainingSet
+from txrisk.models.training import TrainingSet, TreeSettings
 from txrisk.operators import quantiles
 from txrisk.operators.packed import Block
 from txrisk.sources.scratch import shared_root
@@ -89,3 +89,10 @@ def test_many_numbers_are_fitted_from_one_array_like_few_from_their_columns(rows
     many = Preprocessor.fit(numbers)
     assert sent_to_tasks == [["array<double>"]]
     np.testing.assert_allclose(many.completion(), few.completion(), rtol=1e-12)
+
+
+def test_the_feature_trial_keeps_no_copy_of_its_validation_inputs(spark, rows, awkward_dir, monkeypatch):
+    checkpoint, stored = type(rows).checkpoint, []
+    monkeypatch.setattr(type(rows), "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
+    uplift = jobs.velocity_link_uplift(spark, awkward_dir, settings=TreeSettings(n_trees=2)).collect()
+    assert [row.roc_auc > 0.5 for row in uplift] == [True, True] and "inputs" not in stored
