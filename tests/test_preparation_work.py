@@ -5,10 +5,12 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.features.preprocessor import Preprocessor
 from txrisk.models import experiments, jobs
 from txrisk.models.model import Model
+from txrisk.models.selection import Holdout
 from txrisk.models.training import TrainingSet, TreeSettings
 from txrisk.operators import quantiles
 from txrisk.operators.packed import Block
@@ -96,3 +98,13 @@ def test_the_feature_trial_keeps_no_copy_of_its_validation_inputs(spark, rows, a
     monkeypatch.setattr(type(rows), "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
     uplift = jobs.velocity_link_uplift(spark, awkward_dir, settings=TreeSettings(n_trees=2)).collect()
     assert [row.roc_auc > 0.5 for row in uplift] == [True, True] and "inputs" not in stored
+
+
+def test_standardised_inputs_come_from_the_unscaled_ones_without_another_scan(spark, rows):
+    fitted, n_read = Preprocessor.fit(rows), spark.sparkContext.accumulator(0)
+    counted = rows.where(F.udf(lambda _: n_read.add(1) or True, "boolean")("transaction_id"))
+    unscaled = Holdout.prepare(counted, counted, fitted.unscaled())
+    n_before, scaled = n_read.value, unscaled.standardised(fitted)
+    expected = dict(fitted.transform(rows, KEEP[:1]).collect())
+    assert stored_inputs(scaled.training) == dict(scaled.validation.drop("is_fraud").collect()) == expected
+    assert n_read.value == n_before > 0
