@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from txrisk.explain.local import explain_cases
 from txrisk.features.preprocessor import Preprocessor
 from txrisk.models import experiments, jobs
 from txrisk.models.model import Model
@@ -108,3 +109,12 @@ def test_standardised_inputs_come_from_the_unscaled_ones_without_another_scan(sp
     expected = dict(fitted.transform(rows, KEEP[:1]).collect())
     assert stored_inputs(scaled.training) == dict(scaled.validation.drop("is_fraud").collect()) == expected
     assert n_read.value == n_before > 0
+
+
+def test_local_explanations_take_quartiles_without_splitting_the_inputs_into_columns(rows, sent_to_tasks, monkeypatch):
+    model = Model("model", Preprocessor.fit(rows), 0.0, (0.5, -0.2, 0.01, 0.1))
+    inputs = model.preprocessor.transform(rows, KEEP)
+    case = model.score_inputs(inputs.where("transaction_id = 9"))
+    few = explain_cases(case, inputs, model).collect()
+    monkeypatch.setattr(quantiles, "_MANY_SERIES", 2)
+    assert explain_cases(case, inputs, model).collect() == few and sent_to_tasks == [["array<double>"]]
